@@ -32,12 +32,15 @@ def decode_codes(codes: DataFrame, areas: DataFrame, strict: bool = True) -> Dat
 def resolve_codes(cases: DataFrame, codes: DataFrame, areas: DataFrame, strict: bool = True) -> DataFrame:
     """Attach area id, name and region to every case row through its code.
 
-    With ``strict`` an unknown code, or a code naming an unknown area, fails the job; the
-    check sits inside ``area_id``, which every later grouping uses.  Only codes that
-    occur in ``cases`` are checked.
+    Two lookups, code to name and name to area, each against a single table, so the
+    planner checks each side's real size before choosing a broadcast.  With ``strict`` an
+    unknown code, or a code naming an unknown area, fails the job; the check sits inside
+    ``area_id``, which every later grouping uses.  Only codes that occur in ``cases`` are
+    checked.
     """
-    decoded = decode_codes(codes, areas, strict=False).withColumnRenamed("area_name", "_code_name")
-    joined = cases.join(decoded, on="iso_code", how="left")
+    named = cases.join(codes.select("iso_code", F.col("area_name").alias("_code_name")), on="iso_code", how="left")
+    dim = areas.select(F.col("area_name").alias("_code_name"), "area_id", "region_id", "region_name")
+    joined = named.join(dim, on="_code_name", how="left")
     area_id = F.col("area_id")
     if strict:
         message = F.when(

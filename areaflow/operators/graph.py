@@ -1,7 +1,7 @@
 """Graph algorithms over edge DataFrames: connected components and weighted PageRank.
 
-Both iterate joins and aggregations on Spark, cut the lineage with ``checkpoint()`` into
-the session's checkpoint folder every few rounds, and only bring single numbers (a
+Both iterate joins and aggregations on Spark, cut the lineage every few rounds by writing
+the current state to the shared folder, and only bring single numbers (a
 convergence measure) back to the driver.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areaflow.session import ensure_checkpoint_dir
+from areaflow.session import materialize
 
 
 def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -40,11 +40,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
     O(log^2 n) rounds whatever the graph's diameter.  At convergence every edge joins a
     node to its component's minimum.  Returns (``node``, ``component``, ``size``).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = _canonical(edges, src, dst).checkpoint()
+    e = materialize(_canonical(edges, src, dst), "components")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = materialize(_small_star(_large_star(e)), "components")
         diff = (
             nxt.select("u", "v", F.lit(1).alias("_a"))
             .join(e.select("u", "v", F.lit(1).alias("_b")), ["u", "v"], "full_outer")
@@ -77,16 +75,16 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     global sum.  ``block`` iterations run as one plan between checkpoints; iteration stops
     when the largest relative change over a block falls below ``tol``.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    nodes = e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id"))).distinct().checkpoint()
+    nodes = materialize(e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id"))).distinct(),
+                        "pagerank_nodes")
     e = e.where(F.col("w") != 0)
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    links = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint()
+    links = materialize(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")),
+                        "pagerank_links")
     n = nodes.count()
     base = (1.0 - damping) / n
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("score")).checkpoint()
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("score"))
     done = 0
     while done < max_iter:
         start = ranks
@@ -97,7 +95,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             ranks = nodes.join(inflow.withColumnRenamed("dst", "id"), "id", "left").select(
                 "id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")
             )
-        ranks = ranks.checkpoint()
+        ranks = materialize(ranks, "pagerank_ranks")
         done += block
         change = (
             ranks.join(start.withColumnRenamed("score", "_old"), "id")

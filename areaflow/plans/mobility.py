@@ -55,9 +55,20 @@ def mobility_long_from(panel: DataFrame, trips: DataFrame) -> DataFrame:
     return flows.attach_inflows(destinations, inflows).select(*MOBILITY_COLUMNS)
 
 
+def shared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel written once to the shared folder, for jobs that read it more than once.
+
+    Its two uses prune it to different columns, so Spark cannot reuse one exchange for
+    both; writing it once computes it once and cuts its lineage.
+    """
+    from areaflow.session import materialize
+
+    return materialize(inputs.panel(spark, data_dir), "panel")
+
+
 def mobility_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long mobility table, unordered and unpublished."""
-    return mobility_long_from(inputs.panel(spark, data_dir), inputs.table(spark, data_dir, "trips"))
+    return mobility_long_from(shared_panel(spark, data_dir), inputs.table(spark, data_dir, "trips"))
 
 
 def mobility_incidence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -86,11 +97,13 @@ def mobility_matrix_hot(spark: SparkSession, data_dir: str, area_ids=range(1, 9)
     Origins are numbered ``o1``, ``o2``, ... in code-point order of their names.  A
     repeated (date, origin, destination) trip fails the job.
     """
+    from areaflow.sources.text import read_delimited
+
     origins = hot_origins(spark, data_dir, area_ids)
-    wide = matrix_hot_from(mobility_long(spark, data_dir), origins).orderBy("area_name", "date")
+    wide = matrix_hot_from(mobility_long(spark, data_dir), origins)
     path = out_dir or inputs.scratch_path(spark, "mobility_matrix_hot")
     write_delimited(wide, path)
-    return wide
+    return read_delimited(spark, path, wide.schema).orderBy("area_name", "date")
 
 
 def mobility_matrix_full(spark: SparkSession, data_dir: str, max_origins: int = 5000) -> DataFrame:
@@ -110,11 +123,20 @@ def mobility_matrix_full(spark: SparkSession, data_dir: str, max_origins: int =
     return flows.pivot_origins(mobility_long_from(panel, trips), origins).orderBy("area_name", "date")
 
 
-def coverage_from(mobility: DataFrame) -> DataFrame:
+def coverage_from(mobility: DataFrame, materialize: bool = False) -> DataFrame:
+    """Rows per destination area, the exact median of those counts and a flag.
+
+    The counts hold one row per area; with ``materialize`` they are written to the shared
+    folder once so the median and the listing do not recompute the mobility table.
+    """
     counts = (
         mobility.select("date", "area_id", "area_name").distinct()
         .groupBy("area_name").agg(F.count(F.lit(1)).alias("rows"))
     )
+    if materialize:
+        from areaflow.session import materialize as write_once
+
+        counts = write_once(counts, "coverage")
     median = counts.agg(F.median("rows").cast("double")).scalar()
     return counts.select(
         "area_name", "rows", median.alias("median_rows"),
@@ -130,7 +152,7 @@ def log_coverage(report: DataFrame, log: logging.Logger = LOG) -> None:
 
 def coverage_report(spark: SparkSession, data_dir: str, log: bool = True) -> DataFrame:
     """Matrix rows per destination area, their exact median and a flag for areas off it."""
-    report = coverage_from(mobility_long(spark, data_dir))
+    report = coverage_from(mobility_long(spark, data_dir), materialize=log)
     if log:
         log_coverage(report)
     return report

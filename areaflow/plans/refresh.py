@@ -69,6 +69,6 @@ def refresh_outputs(spark: SparkSession, data_dir: str, root: str | None = None,
     panel = read_latest(spark, root, "area_panel")
     step("mobility", lambda: mobility.mobility_long_from(panel, inputs.table(spark, data_dir, "trips")))
     step("localities", lambda: locality.locality_table(spark, data_dir))
-    mobility.log_coverage(mobility.coverage_from(read_latest(spark, root, "mobility")), log)
+    mobility.log_coverage(mobility.coverage_from(read_latest(spark, root, "mobility"), materialize=True), log)
     rows = [Row(output=name, rows=int(counts[name])) for name, _ in OUTPUTS]
     return spark.createDataFrame(rows, RESULT_SCHEMA)

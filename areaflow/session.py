@@ -37,3 +37,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder when only the conf names it."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/lineage")
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet below the shared folder and return the written table.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan only once (an eager
+    checkpoint of an unpersisted plan computes it twice) and survives executor loss,
+    because the files live in the shared folder.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/scratch/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
