@@ -22,7 +22,7 @@ def _loads(note: str | None) -> list[str]:
 
 def _daily(spark: SparkSession, data_dir: str, feed: DataFrame) -> DataFrame:
     resolved = resolve_codes(feed, inputs.table(spark, data_dir, "area_codes"), inputs.table(spark, data_dir, "areas"))
-    return consolidate(resolved.repartition("area_id"), ["cases_new_pcr"],
+    return consolidate(resolved, ["cases_new_pcr"],
                        carry=("area_name", "region_id", "region_name")).withColumnRenamed("cases_new_pcr", "cases_new")
 
 

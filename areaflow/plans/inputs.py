@@ -54,12 +54,12 @@ def build_panel(daily: DataFrame, pop: DataFrame, windows=(7, 14), per: int = 10
 def panel_with_population(spark: SparkSession, data_dir: str, value: str = "cases_new_pcr",
                           year: int = 2019) -> DataFrame:
     """The area panel plus its ``population`` column, from the counts column ``value``."""
-    # One shuffle by area serves the daily aggregation, the population join and every
-    # window: rows are nearly unique per (area, day), so map-side combining saves little.
-    feed = resolved_feed(spark, data_dir).repartition("area_id")
-    daily = consolidate(feed, [value], carry=("area_name", "region_id", "region_name")).withColumnRenamed(
-        value, "cases_new"
-    )
+    # Two shuffles on purpose: the daily aggregation combines repeated rows map-side, so
+    # even an area holding a large share of the feed reaches the window shuffle as at most
+    # one row per day.
+    daily = consolidate(
+        resolved_feed(spark, data_dir), [value], carry=("area_name", "region_id", "region_name")
+    ).withColumnRenamed(value, "cases_new")
     return build_panel(daily, population(spark, data_dir, year))
 
 

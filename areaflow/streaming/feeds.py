@@ -18,13 +18,13 @@ from areaflow.streaming.tables import upsert
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``data_dir`` (``name.parquet`` or
-    ``name*.parquet``), a few files per micro-batch, with a declared schema."""
+    """Stream table ``name`` of ``data_dir``, a few files per micro-batch, with a declared
+    schema.  Deliveries are ``name.parquet`` or ``name<suffix>.parquet``, each a file or a
+    folder of part files; new deliveries are picked up on the next run."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
+        .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
     )
 
 
@@ -139,30 +139,40 @@ def stream_weekly_region_cases(spark: SparkSession, data_dir: str, root: str | N
     return read_latest(spark, home, "weekly").select("region_id", "week_end", "cases_pcr", "report_rows")
 
 
-def stream_area_incidence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+AREA_BUCKETS = 64
+
+
+def stream_area_incidence(spark: SparkSession, data_dir: str, root: str | None = None,
+                          buckets: int = AREA_BUCKETS) -> DataFrame:
     """Keep the area panel current from the streamed feed.
 
-    Each micro-batch is stored, then the panel of every area it touches is rebuilt from
-    all stored rows of those areas, since one late row changes every later cumulative,
-    growth and window value of its area.  Other areas are left as they are.
+    Each micro-batch is resolved to areas (unknown codes fail, as in the batch panel) and
+    stored partitioned by a hash bucket of the area.  The panel of every area the batch
+    touches is then rebuilt from the stored rows of its bucket only, since one late row
+    changes every later cumulative, growth and window value of its area; other areas keep
+    their stored rows.  Replaying a batch rewrites its own folder and is skipped by the
+    panel's commit tag.
     """
+    from areaflow.operators.dimensions import consolidate, resolve_codes
+    from areaflow.sources.text import bind_case_feed
+
     home = stream_home(spark, "area_incidence", data_dir, root)
     pop = inputs.population(spark, data_dir)
-    areas = inputs.table(spark, data_dir, "areas")
     src = stream_table(spark, data_dir, "case_reports", CASE_REPORTS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        from areaflow.operators.dimensions import consolidate, resolve_codes
-        from areaflow.sources.text import bind_case_feed
-
         s = batch.sparkSession
+        resolved = resolve_codes(
+            bind_case_feed(batch), inputs.table(s, data_dir, "area_codes"), inputs.table(s, data_dir, "areas")
+        ).withColumn("bucket", F.pmod(F.xxhash64("area_id"), F.lit(buckets)))
         stored = f"{home}/feed/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(stored)
-        feed = s.read.parquet(f"{home}/feed").drop("batch_id")
-        touched = s.read.parquet(stored).select("iso_code").distinct()
-        resolved = resolve_codes(bind_case_feed(feed), inputs.table(s, data_dir, "area_codes"), areas)
-        affected = resolve_codes(touched, inputs.table(s, data_dir, "area_codes"), areas).select("area_id").distinct()
-        rows = resolved.join(affected, "area_id", "left_semi").repartition("area_id")
+        resolved.write.mode("overwrite").partitionBy("bucket").parquet(stored)
+        mine = s.read.parquet(stored)
+        touched = sorted(r[0] for r in mine.select("bucket").distinct().collect())
+        if not touched:
+            return
+        affected = mine.select("area_id").distinct()
+        rows = s.read.parquet(f"{home}/feed").where(F.col("bucket").isin(touched)).join(affected, "area_id", "left_semi")
         daily = consolidate(rows, ["cases_new_pcr"], carry=("area_name", "region_id", "region_name"))
         panel = inputs.build_panel(daily.withColumnRenamed("cases_new_pcr", "cases_new"), pop).select(*PANEL_COLUMNS)
         upsert(s, home, "panel", panel, ["area_id"], f"batch={batch_id}")
