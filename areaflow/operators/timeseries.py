@@ -74,22 +74,25 @@ def weekly_mean(df: DataFrame, keys, metrics, date: str = "date", label=()) -> D
     """Plain mean of each metric per key and Monday-to-Sunday week, labelled by its Sunday.
 
     Every row weighs the same: the mean is not weighted and not a mean of sub-group means.
+    ``label`` columns depend on the key only and are carried as their minimum.
     """
-    return with_week_end(df, date).groupBy(*keys, *label, "week_end").agg(
-        *[F.avg(F.col(m).cast("double")).alias(m) for m in metrics]
+    return with_week_end(df, date).groupBy(*keys, "week_end").agg(
+        *[F.min(c).alias(c) for c in label],
+        *[F.avg(F.col(m).cast("double")).alias(m) for m in metrics],
     )
 
 
 def fill_empty_weeks(weekly: DataFrame, keys, metrics, label=(), week: str = "week_end") -> DataFrame:
     """Add a null-metric row for each empty week between a key's first and last week.
 
-    The calendar per key is generated from its own span, so its size is bounded by the
-    number of weeks, not by the data.
+    One pass: each key's weekly rows (at most one per week, so bounded by the calendar) are
+    gathered into a map, and the key's calendar is generated from its first to its last
+    week and looked up in it.
     """
-    spans = weekly.groupBy(*keys).agg(
+    per_key = weekly.groupBy(*keys).agg(
         *[F.min(c).alias(c) for c in label],
+        F.map_from_entries(F.collect_list(F.struct(F.col(week), F.struct(*metrics)))).alias("_rows"),
         F.sequence(F.min(week), F.max(week), F.expr("INTERVAL 7 DAYS")).alias("_weeks"),
     )
-    calendar = spans.select(*keys, *label, F.explode("_weeks").alias(week))
-    values = weekly.select(*keys, week, *metrics)
-    return calendar.join(values, on=[*keys, week], how="left").select(*keys, *label, week, *metrics)
+    filled = per_key.select(*keys, *label, F.explode("_weeks").alias(week), "_rows")
+    return filled.select(*keys, *label, week, *[F.col("_rows")[F.col(week)][m].alias(m) for m in metrics])

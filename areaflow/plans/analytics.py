@@ -32,30 +32,34 @@ def peak_incidence_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_incidence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of each area by 14-row incidence per day, within its region and nationally.
 
-    Ranks are computed over the distinct incidence values of a day, not over its areas:
-    the number of distinct values is bounded by the range of incidence, while a day's areas
-    grow with the data, so no task ever gathers a whole day.
+    Ranks are computed over the distinct incidence values of a day (with how many areas
+    hold each), not over its areas: the number of distinct values is bounded by the range
+    of incidence, while a day's areas grow with the data, so no task gathers a whole day.
+    The panel is written once and read by the three branches.
     """
-    p = inputs.panel(spark, data_dir).select("area_id", "date", "region_id", "incidence_14")
+    from areaflow.plans.mobility import shared_panel
+
+    p = shared_panel(spark, data_dir).select("area_id", "date", "region_id", "incidence_14")
     desc = F.col("incidence_14").desc_nulls_last()
-    overall = p.select("date", "incidence_14").distinct().withColumn(
-        "overall_rank", F.dense_rank().over(Window.partitionBy("date").orderBy(desc))
+    by_day = Window.partitionBy("date")
+    overall = p.groupBy("date", "incidence_14").agg(F.count(F.lit(1)).alias("_n")).select(
+        "date", "incidence_14",
+        F.dense_rank().over(by_day.orderBy(desc)).alias("overall_rank"),
+        F.sum("_n").over(by_day).alias("areas_that_day"),
     )
     regional = p.select("region_id", "date", "incidence_14").distinct().withColumn(
         "region_rank", F.dense_rank().over(Window.partitionBy("region_id", "date").orderBy(desc))
     )
-    per_day = p.groupBy("date").agg(F.count(F.lit(1)).alias("areas_that_day"))
     out = (
         p.alias("p")
         .join(overall.alias("o"), (F.col("p.date") == F.col("o.date"))
               & F.col("p.incidence_14").eqNullSafe(F.col("o.incidence_14")))
         .join(regional.alias("r"), (F.col("p.date") == F.col("r.date")) & (F.col("p.region_id") == F.col("r.region_id"))
               & F.col("p.incidence_14").eqNullSafe(F.col("r.incidence_14")))
-        .join(per_day.alias("d"), F.col("p.date") == F.col("d.date"))
     )
     return out.select(
         "p.area_id", "p.date", "p.region_id", "p.incidence_14",
-        F.col("region_rank").cast("int"), F.col("overall_rank").cast("int"), "areas_that_day",
+        F.col("region_rank").cast("int"), F.col("overall_rank").cast("int"), F.col("areas_that_day").cast("long"),
     )
 
 

@@ -111,9 +111,7 @@ def metric_series(spark: SparkSession, data_dir: str, metrics=PANEL_METRICS) ->
 
 def regional_weekly_from(p: DataFrame) -> DataFrame:
     """Weekly regional means of the five metrics, with empty weeks kept as null rows."""
-    weekly = weekly_mean(p, ["region_id"], PANEL_METRICS)
-    names = p.groupBy("region_id").agg(F.min("region_name").alias("region_name"))
-    weekly = weekly.join(names, on="region_id", how="inner")
+    weekly = weekly_mean(p, ["region_id"], PANEL_METRICS, label=["region_name"])
     return fill_empty_weeks(weekly, ["region_id"], PANEL_METRICS, label=["region_name"])
 
 

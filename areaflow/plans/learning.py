@@ -38,7 +38,7 @@ def incidence_forecast(spark: SparkSession, data_dir: str, split_date: str = "20
     A Huber-loss linear model, trained on Spark over rows dated before ``split_date``,
     predicts the change from today's incidence; rows from ``split_date`` on are scored.
     """
-    panel = inputs.panel(spark, data_dir)
+    panel = mobility.shared_panel(spark, data_dir)
     exposure = mobility.inbound_exposure(spark, data_dir)
     rows = forecast_rows(panel, exposure, horizon).where(F.col("label").isNotNull())
     rows = rows.withColumn("delta", F.col("label").cast("double") - F.col("incidence_14"))
