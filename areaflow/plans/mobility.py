@@ -247,7 +247,7 @@ def trip_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -
     d = area_daily_mobility(spark, data_dir)
     w = Window.partitionBy("area_id", F.dayofweek("date"))
     d = d.withColumn("mean", F.avg("inbound").over(w)).withColumn("std", F.stddev_pop("inbound").over(w))
-    d = d.withColumn("z", (F.col("inbound") - F.col("mean")) / F.col("std"))
+    d = d.withColumn("z", F.when(F.col("std") > 0, (F.col("inbound") - F.col("mean")) / F.col("std")))
     return d.where((F.col("std") > 0) & (F.abs(F.col("z")) > threshold)).select(
         "area_id", "date", "inbound", "mean", "std", "z"
     )

@@ -204,3 +204,11 @@ def test_localities(spark, table_dir):
     assert any('"MultiPolygon"' in r["geometry"] for r in rows)
     kinds = {(r["locality_code"], r["kind"]) for r in locality.locality_name_mismatch(spark, folder).collect()}
     assert kinds == {("01001", "case_or_blank")}
+
+
+def test_anomalies_skip_constant_weekdays(spark, table_dir):
+    # Every area has the same inbound trips each day, so every weekday's spread is 0.
+    table_dir("areas", [(1, "A", 1, "R"), (2, "B", 1, "R")])
+    days = [D(2020, 3, 1) + dt.timedelta(days=i) for i in range(21)]
+    folder = table_dir("trips", [(d, "A", "B", 1, 2, 5.0) for d in days])
+    assert mobility.trip_anomalies(spark, folder).count() == 0
