@@ -130,3 +130,31 @@ def pivot_origins(mobility: DataFrame, origins: list[str], labels: list[str] | N
         F.coalesce(check.cast("date"), F.col("date")).alias("date"),
         *[c for c in out_cols if c != "date"],
     ).select(*out_cols)
+
+
+def pivot_all_origins(mobility: DataFrame, origins: list[str]) -> DataFrame:
+    """Wide matrix over a long list of origins, using Spark's pivot.
+
+    Spark's pivot keeps one array slot per origin and updates one slot per input row, so
+    hundreds of origins cost no more per row than a few.  Every origin is pivoted, including
+    its row count, so a repeated (date, origin, destination) anywhere fails the job.
+    Column groups are named ``<origin>_flux``, ``<origin>_incidence_14``,
+    ``<origin>_incidence_7``.
+    """
+    rows = per_origin(mobility)
+    fixed = list(DESTINATION_COLUMNS)
+    wide = rows.groupBy(*fixed).pivot("origin_name", origins).agg(
+        F.max("_n").alias("n"), *[F.max(f"_o_{m}").alias(m) for m in MATRIX_METRICS]
+    )
+    width = 1 + len(MATRIX_METRICS)
+    # Positional names first: origin names may hold dots or backticks.
+    wide = wide.toDF(*[f"_c{i}" for i in range(len(wide.columns))])
+    k = len(fixed)
+    counts = [F.col(f"_c{k + width * i}") for i in range(len(origins))]
+    max_n = F.greatest(*counts) if len(counts) > 1 else (counts[0] if counts else F.lit(1))
+    out = [F.coalesce(_no_repeats(max_n).cast("date"), F.col("_c0")).alias(fixed[0])]
+    out += [F.col(f"_c{i}").alias(fixed[i]) for i in range(1, k)]
+    for i, origin in enumerate(origins):
+        for j, m in enumerate(MATRIX_METRICS):
+            out.append(F.col(f"_c{k + width * i + 1 + j}").alias(f"{origin}_{m}"))
+    return wide.select(*out)

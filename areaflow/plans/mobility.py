@@ -113,14 +113,14 @@ def mobility_matrix_full(spark: SparkSession, data_dir: str, max_origins: int =
     with the number of areas, so the origin list is bounded by ``max_origins``; beyond it
     use the long table, which holds the same values.
     """
-    panel = inputs.panel(spark, data_dir)
+    panel = shared_panel(spark, data_dir)
     trips = inputs.table(spark, data_dir, "trips")
     origins_df = _origin_metrics(panel, trips).select("origin_name").distinct()
     n = origins_df.count()
     if n > max_origins:
         raise ValueError(f"{n} origins exceed max_origins={max_origins}; use the long mobility table")
     origins = sorted(r[0] for r in origins_df.collect())
-    return flows.pivot_origins(mobility_long_from(panel, trips), origins).orderBy("area_name", "date")
+    return flows.pivot_all_origins(mobility_long_from(panel, trips), origins).orderBy("area_name", "date")
 
 
 def coverage_from(mobility: DataFrame, materialize: bool = False) -> DataFrame:
@@ -328,3 +328,18 @@ def approx_distinct_origins(spark: SparkSession, data_dir: str, rsd: float = 0.0
     return trips.groupBy("destination_id", F.trunc("trip_date", "month").alias("month")).agg(
         F.approx_count_distinct("origin_id", rsd).cast("double").alias("origins_estimate")
     )
+
+
+def region_exposure_alerts(spark: SparkSession, data_dir: str, threshold: float = 250.0) -> DataFrame:
+    """Weeks in which the trip-weighted incidence arriving in a region from other regions
+    reaches ``threshold`` while the region's previous week with imports was below it.
+
+    The window runs per region over its weeks, a partition bounded by the calendar.
+    """
+    weekly = region_import_weekly(spark, data_dir)
+    w = Window.partitionBy("region_id").orderBy("week_end")
+    weekly = weekly.withColumn("previous_14", F.lag("weighted_incidence_14").over(w))
+    crossed = (F.col("weighted_incidence_14") >= threshold) & (F.col("previous_14") < threshold)
+    return weekly.where(crossed).select(
+        "region_id", "week_end", "weighted_incidence_14", "previous_14", "inbound_flux"
+    )

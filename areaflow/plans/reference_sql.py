@@ -530,3 +530,9 @@ mob AS (SELECT * FROM mob0), """ + _LOCALITY_CTES + """
 SELECT 'area_panel' AS output, (SELECT count(*) FROM panel) AS rows
 UNION ALL SELECT 'mobility', (SELECT count(*) FROM mob)
 UNION ALL SELECT 'localities', (SELECT count(*) FROM li)"""
+
+REGION_EXPOSURE_ALERTS_SQL = """
+SELECT region_id, week_end, weighted_incidence_14, previous_14, inbound_flux FROM (
+  SELECT *, lag(weighted_incidence_14) OVER (PARTITION BY region_id ORDER BY week_end) AS previous_14
+  FROM (""" + REGION_IMPORT_WEEKLY_SQL + """))
+WHERE weighted_incidence_14 >= 250 AND previous_14 < 250"""

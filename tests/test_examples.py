@@ -212,3 +212,22 @@ def test_anomalies_skip_constant_weekdays(spark, table_dir):
     days = [D(2020, 3, 1) + dt.timedelta(days=i) for i in range(21)]
     folder = table_dir("trips", [(d, "A", "B", 1, 2, 5.0) for d in days])
     assert mobility.trip_anomalies(spark, folder).count() == 0
+
+
+def test_full_matrix_equals_hot_matrix_on_shared_origins(spark, table_dir):
+    folder = _mobility_tables(table_dir)
+    full = {(r["date"], r["area_id"]): r for r in mobility.mobility_matrix_full(spark, folder).collect()}
+    hot = {(r["date"], r["area_id"]): r for r in mobility.mobility_matrix_hot(spark, folder, area_ids=[1, 2, 3]).collect()}
+    assert set(full) == set(hot)
+    for key, h in hot.items():
+        for k, name in enumerate(["A", "B", "C"], start=1):
+            for m in ("flux", "incidence_14", "incidence_7"):
+                assert full[key][f"{name}_{m}"] == h[f"o{k}_{m}"]
+
+
+def test_full_matrix_fails_on_repeated_edge(spark, table_dir):
+    folder = _mobility_tables(table_dir)
+    dup = spark.read.parquet(f"{folder}/trips.parquet").where(F.col("origin_name") == "C")
+    dup.write.mode("append").parquet(f"{folder}/trips.parquet")
+    with pytest.raises(PySparkException, match="more than once"):
+        mobility.mobility_matrix_full(spark, folder).collect()
