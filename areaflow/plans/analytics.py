@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import bisect
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
@@ -86,39 +83,43 @@ DOUBLING_SCHEMA = StructType([
 ])
 
 
-def _doubling(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one area: the latest earlier date whose total is at most half of each day's.
+def doubling_search():
+    """The per-area search run inside tasks: for each day, the latest earlier date whose
+    total is at most half of that day's.
 
     Keeps a stack of earlier rows with strictly increasing totals (a later row with a
     total no larger makes an older one irrelevant) and binary-searches it, so an area
-    costs O(n log n) instead of comparing every pair of days.
+    costs O(n log n) instead of comparing every pair of days.  Returned as a nested
+    function so it ships to the Python workers by value, needing only pandas there.
     """
-    pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-    acc = pdf["cases_acc"].tolist()
-    dates = pdf["date"].tolist()
-    stack_twice: list[int] = []
-    stack_idx: list[int] = []
-    half = []
-    for i, a in enumerate(acc):
-        pos = bisect.bisect_right(stack_twice, a)
-        half.append(stack_idx[pos - 1] if pos > 0 else None)
-        while stack_twice and stack_twice[-1] >= 2 * a:
-            stack_twice.pop()
-            stack_idx.pop()
-        stack_twice.append(2 * a)
-        stack_idx.append(i)
-    half_dates = [dates[j] if j is not None else None for j in half]
-    out = pd.DataFrame({
-        "area_id": pdf["area_id"],
-        "date": dates,
-        "cases_acc": acc,
-        "half_date": half_dates,
-    })
-    out["doubling_days"] = [
-        (d - h).days if h is not None else None for d, h in zip(dates, half_dates)
-    ]
-    out["doubling_days"] = out["doubling_days"].astype("Int32")
-    return out[out["cases_acc"] > 0]
+
+    def search(pdf):
+        import bisect
+
+        import pandas as pd
+
+        pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
+        acc = pdf["cases_acc"].tolist()
+        dates = pdf["date"].tolist()
+        stack_twice: list = []
+        stack_idx: list = []
+        half = []
+        for i, a in enumerate(acc):
+            pos = bisect.bisect_right(stack_twice, a)
+            half.append(stack_idx[pos - 1] if pos > 0 else None)
+            while stack_twice and stack_twice[-1] >= 2 * a:
+                stack_twice.pop()
+                stack_idx.pop()
+            stack_twice.append(2 * a)
+            stack_idx.append(i)
+        half_dates = [dates[j] if j is not None else None for j in half]
+        out = pd.DataFrame({"area_id": pdf["area_id"], "date": dates, "cases_acc": acc, "half_date": half_dates})
+        out["doubling_days"] = pd.array(
+            [(d - h).days if h is not None else None for d, h in zip(dates, half_dates)], dtype="Int32"
+        )
+        return out[out["cases_acc"] > 0]
+
+    return search
 
 
 def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,7 @@ def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
     Grouped by area, whose rows are bounded by the number of days in the panel.
     """
     p = inputs.panel(spark, data_dir).select("area_id", "date", "cases_acc")
-    return p.groupBy("area_id").applyInPandas(_doubling, DOUBLING_SCHEMA)
+    return p.groupBy("area_id").applyInPandas(doubling_search(), DOUBLING_SCHEMA)
 
 
 def outbreak_alerts(spark: SparkSession, data_dir: str, threshold: int = 250) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -143,22 +140,31 @@ def locality_weekly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("new_per_100k", scaled_rate("new_cases", "population"))
 
 
-def _strip_accents(s: str) -> str:
-    return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
+def name_difference():
+    """Classifier run inside tasks: case_or_blank when two spellings are equal after
+    trimming blanks and lower-casing, accent when also equal after removing accents
+    (NFD, combining marks dropped), else other.  A nested function, so it ships to the
+    Python workers by value."""
+
+    def classify(feed, census):
+        import unicodedata
+
+        import pandas as pd
 
+        def bare(s):
+            return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
 
-def name_difference(feed: pd.Series, census: pd.Series) -> pd.Series:
-    """Classify how two spellings differ: case_or_blank, accent or other."""
+        def kind(a, b):
+            a1, b1 = a.strip().lower(), b.strip().lower()
+            if a1 == b1:
+                return "case_or_blank"
+            if bare(a1) == bare(b1):
+                return "accent"
+            return "other"
 
-    def kind(a, b):
-        a1, b1 = a.strip().lower(), b.strip().lower()
-        if a1 == b1:
-            return "case_or_blank"
-        if _strip_accents(a1) == _strip_accents(b1):
-            return "accent"
-        return "other"
+        return pd.Series([kind(a, b) for a, b in zip(feed, census)], dtype=object)
 
-    return pd.Series([kind(a, b) for a, b in zip(feed, census)], dtype=object)
+    return classify
 
 
 def locality_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +183,7 @@ def locality_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("feed_name") != F.col("census_name"))
     return named.select(
         "locality_code", "feed_name", "census_name", "rows",
-        pandas_udf(name_difference, "string")("feed_name", "census_name").alias("kind"),
+        pandas_udf(name_difference(), "string")("feed_name", "census_name").alias("kind"),
     )
 
 

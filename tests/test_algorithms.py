@@ -135,7 +135,7 @@ def test_doubling_time_with_corrections(spark):
     p = spark.createDataFrame([(7, base + dt.timedelta(days=i), a) for i, a in enumerate(acc)],
                               "area_id long, date date, cases_acc long")
     got = {r["date"]: (r["half_date"], r["doubling_days"])
-           for r in p.groupBy("area_id").applyInPandas(analytics._doubling, analytics.DOUBLING_SCHEMA).collect()}
+           for r in p.groupBy("area_id").applyInPandas(analytics.doubling_search(), analytics.DOUBLING_SCHEMA).collect()}
     for i, a in enumerate(acc):
         day = base + dt.timedelta(days=i)
         if a <= 0:
