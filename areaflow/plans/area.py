@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areaflow.functions import pct_change, scaled_rate, week_ending
+from areaflow.functions import pct_change, week_ending
 from areaflow.operators.dimensions import census_table as _census_table
 from areaflow.operators.dimensions import decode_codes
 from areaflow.operators.timeseries import fill_empty_weeks, rolling_sum as _rolling_sum, running_total as _running

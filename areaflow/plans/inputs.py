@@ -78,9 +78,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     from areaflow.sources.publish import new_version
 
     return f"{shared_dir(spark)}/scratch/{label}-{new_version()}"
-
-
-def week_col(c: str = "date"):
-    from areaflow.functions import week_ending
-
-    return week_ending(F.col(c))
