@@ -52,3 +52,24 @@ def test_aliases_and_labels(spark):
     got = [r["code"] for r in feeds.canonicalize_codes(df, "code", {"NC": "NA"}).collect()]
     assert got == ["NA", "NA", "NCX"]
     assert feeds.labelled(df, {"n": "cases new (pcr)"}).columns == ["code", "cases new (pcr)"]
+
+
+def test_geojson_features_keep_geometry_text(spark, tmp_path):
+    import json
+
+    from areaflow.sources.features import read_geojson
+
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"COD_INE": "01000", "NAME": "a"},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [0, 1], [0, 0]]]}},
+        {"type": "Feature", "properties": {"COD_INE": "01001", "NAME": "b"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[[[0, 0], [2, 0], [0, 2], [0, 0]]]]}},
+        {"type": "Feature", "properties": {"COD_INE": "01002"}, "geometry": None},
+    ]}
+    path = tmp_path / "shapes.geojson"
+    path.write_text(json.dumps(doc, indent=2))
+    rows = {r["feature_key"]: r for r in read_geojson(spark, str(path), "COD_INE").collect()}
+    assert set(rows) == {"01000", "01001", "01002"}
+    assert json.loads(rows["01001"]["geometry"]) == doc["features"][1]["geometry"]
+    assert json.loads(rows["01000"]["geometry"])["type"] == "Polygon"
+    assert rows["01002"]["geometry"] is None
