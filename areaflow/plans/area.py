@@ -12,7 +12,7 @@ from areaflow.operators.timeseries import fill_empty_weeks, rolling_sum as _roll
 from areaflow.operators.timeseries import weekly_mean
 from areaflow.plans import inputs
 from areaflow.schemas import COUNT_COLUMNS, PANEL_COLUMNS
-from areaflow.sources.publish import publish, read_latest
+from areaflow.sources.publish import publish, read_version
 
 PANEL_METRICS = ("cases_new", "cases_acc", "cases_growth_pct", "incidence_7", "incidence_14")
 
@@ -92,8 +92,8 @@ def area_incidence(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     root = inputs.publish_root(spark, root)
     name = "area_panel" if value == "cases_new_pcr" else f"area_panel_{value}"
-    publish(inputs.panel(spark, data_dir, value), root, name)
-    return read_latest(spark, root, name).select(*PANEL_COLUMNS)
+    version = publish(inputs.panel(spark, data_dir, value), root, name)
+    return read_version(spark, root, name, version).select(*PANEL_COLUMNS)
 
 
 def area_incidence_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.functions import pandas_udf
 from areaflow.functions import ratio, scaled_rate, strict_date
 from areaflow.plans import inputs
 from areaflow.sources.features import map_features
-from areaflow.sources.publish import publish, read_latest
+from areaflow.sources.publish import publish, read_version
 
 SNAPSHOT_FORMAT = "dd/MM/yyyy"
 
@@ -78,8 +78,8 @@ def locality_incidence(spark: SparkSession, data_dir: str, root: str | None = No
                        code: str = PLACEHOLDER_CODE, name: str = PLACEHOLDER_NAME) -> DataFrame:
     """Publish the locality rates with placeholder rows as ``localities`` and return them."""
     root = inputs.publish_root(spark, root)
-    publish(locality_table(spark, data_dir, code, name), root, "localities")
-    return read_latest(spark, root, "localities").select(*LOCALITY_COLUMNS)
+    version = publish(locality_table(spark, data_dir, code, name), root, "localities")
+    return read_version(spark, root, "localities", version).select(*LOCALITY_COLUMNS)
 
 
 def map_layer_from(localities: DataFrame, shapes: DataFrame, metric: str = "cases") -> DataFrame:

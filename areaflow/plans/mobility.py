@@ -11,7 +11,7 @@ from areaflow.functions import week_ending
 from areaflow.operators import flows
 from areaflow.operators.ranking import top_k
 from areaflow.plans import inputs
-from areaflow.sources.publish import publish, read_latest
+from areaflow.sources.publish import publish, read_version
 from areaflow.sources.text import write_delimited
 
 LOG = logging.getLogger(__name__)
@@ -74,8 +74,8 @@ def mobility_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def mobility_incidence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the long mobility table as ``mobility`` and return it ordered by name and date."""
     root = inputs.publish_root(spark, root)
-    publish(mobility_long(spark, data_dir), root, "mobility")
-    return read_latest(spark, root, "mobility").orderBy("area_name", "date", "origin_name")
+    version = publish(mobility_long(spark, data_dir), root, "mobility")
+    return read_version(spark, root, "mobility", version).orderBy("area_name", "date", "origin_name")
 
 
 def hot_origins(spark: SparkSession, data_dir: str, area_ids=range(1, 9)) -> list[str]:
