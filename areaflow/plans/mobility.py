@@ -150,9 +150,28 @@ def log_coverage(report: DataFrame, log: logging.Logger = LOG) -> None:
         log.info("%s: %d %s", row["area_name"], row["rows"], "*" if row["flagged"] else "")
 
 
+def matrix_keys(panel: DataFrame, trips: DataFrame) -> DataFrame:
+    """The (date, area_id, area_name) rows of the mobility matrix, found by existence alone.
+
+    A destination-day has a matrix row when it has a panel row, a trip within itself and an
+    inbound trip from another area whose origin has a panel row that day.  Semi-joins and
+    distinct keys (combined map-side, so a hub destination collapses early) replace the
+    full pairing of every trip, which only counting would discard.
+    """
+    origin_keys = panel.select(F.col("area_name").alias("origin_name"), F.col("date").alias("trip_date"))
+    inbound = (
+        flows.between_areas(trips).join(origin_keys, ["origin_name", "trip_date"], "left_semi")
+        .select(F.col("destination_name").alias("area_name"), F.col("trip_date").alias("date")).distinct()
+    )
+    own = flows.within_areas(trips).select(F.col("origin_name").alias("area_name"), F.col("trip_date").alias("date"))
+    destinations = panel.select("date", "area_id", "area_name").join(own.distinct(), ["area_name", "date"], "left_semi")
+    return destinations.join(inbound, ["area_name", "date"], "left_semi").select("date", "area_id", "area_name")
+
+
 def coverage_report(spark: SparkSession, data_dir: str, log: bool = True) -> DataFrame:
     """Matrix rows per destination area, their exact median and a flag for areas off it."""
-    report = coverage_from(mobility_long(spark, data_dir), materialize=log)
+    keys = matrix_keys(inputs.panel(spark, data_dir), inputs.table(spark, data_dir, "trips"))
+    report = coverage_from(keys, materialize=log)
     if log:
         log_coverage(report)
     return report

@@ -79,3 +79,12 @@ def test_panel_ignores_input_order_and_partitioning(spark, sf):
     base = panel(feed)
     assert panel(feed.repartition(1)) == base
     assert panel(feed.orderBy(F.rand(7)).repartition(37)) == base
+
+
+def test_matrix_keys_equal_the_long_table_keys(spark, sf):
+    panel = inputs.panel(spark, sf)
+    trips = spark.read.parquet(f"{sf}/trips.parquet")
+    keys = mobility.matrix_keys(panel, trips)
+    long = mobility.mobility_long_from(panel, trips).select("date", "area_id", "area_name").distinct()
+    assert keys.count() == long.count() > 0
+    assert keys.exceptAll(long).count() == 0
