@@ -14,43 +14,52 @@ from areaflow.plans import inputs
 from areaflow.schemas import COUNT_COLUMNS
 
 
-def _count(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
+def _violations(keyed: DataFrame, table: str, rule: str) -> DataFrame:
+    """Sum the ``n`` column of per-key counts into one (table, rule, violations) row."""
+    return keyed.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
     )
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
-    """Violation counts per table and rule, one row per rule even when the count is 0."""
+    """Violation counts per table and rule, one row per rule even when the count is 0.
+
+    Row-level rules first count rows per key (code, name pair, locality), combined
+    map-side, and only those small keyed counts meet the dimension tables.
+    """
     def t(name: str) -> DataFrame:
         return inputs.table(spark, data_dir, name)
 
     cases, codes, areas, census, trips = t("case_reports"), t("area_codes"), t("areas"), t("area_census"), t("trips")
     names = areas.select("area_name").distinct()
+    one = F.count(F.lit(1)).alias("n")
+    per_code = cases.groupBy("iso_code").agg(one)
+    per_pair = trips.groupBy("origin_name", "destination_name").agg(one)
     checks = [
-        _count(cases.join(codes, "iso_code", "left_anti"), "case_reports", "unknown_code"),
-        _count(cases.where(F.try_to_date("report_date", "yyyy-MM-dd").isNull()), "case_reports", "bad_date"),
-        _count(codes.join(areas, "area_name", "left_anti"), "area_codes", "unknown_name"),
-        _count(areas.groupBy("area_id").count().where(F.col("count") > 1), "areas", "duplicate_id"),
-        _count(census_rows(census, year).where(~is_grouped_int("total")), "area_census", "bad_number"),
-        _count(
-            resolve_codes(cases.select("iso_code"), codes, areas, strict=False)
+        _violations(per_code.join(codes, "iso_code", "left_anti"), "case_reports", "unknown_code"),
+        _violations(cases.where(F.try_to_date("report_date", "yyyy-MM-dd").isNull()).agg(one), "case_reports", "bad_date"),
+        _violations(codes.join(areas, "area_name", "left_anti").agg(one), "area_codes", "unknown_name"),
+        _violations(areas.groupBy("area_id").count().where(F.col("count") > 1).agg(one), "areas", "duplicate_id"),
+        _violations(census_rows(census, year).where(~is_grouped_int("total")).agg(one), "area_census", "bad_number"),
+        _violations(
+            resolve_codes(per_code.select("iso_code"), codes, areas, strict=False)
             .where(F.col("area_id").isNotNull()).select("area_id").distinct()
-            .join(census_population(census, year), "area_id", "left_anti"),
+            .join(census_population(census, year), "area_id", "left_anti").agg(one),
             "areas", "missing_population",
         ),
-        _count(
-            trips.groupBy("trip_date", "origin_name", "destination_name").count().where(F.col("count") > 1),
+        _violations(
+            trips.groupBy("trip_date", "origin_name", "destination_name").count().where(F.col("count") > 1).agg(one),
             "trips", "duplicate_edge",
         ),
-        _count(
-            trips.join(names.select(F.col("area_name").alias("origin_name"), F.lit(1).alias("_o")), "origin_name", "left")
-            .join(names.select(F.col("area_name").alias("destination_name"), F.lit(1).alias("_d")), "destination_name", "left")
+        _violations(
+            per_pair.join(names.select(F.col("area_name").alias("origin_name"), F.lit(1).alias("_o")), "origin_name", "left")
+            .join(names.select(F.col("area_name").alias("destination_name"), F.lit(1).alias("_d")), "destination_name",
+                  "left")
             .where(F.col("_o").isNull() | F.col("_d").isNull()),
             "trips", "unknown_area",
         ),
-        _count(
-            t("locality_cases").join(t("locality_census"), "locality_code", "left_anti"),
+        _violations(
+            t("locality_cases").groupBy("locality_code").agg(one).join(t("locality_census"), "locality_code", "left_anti"),
             "locality_cases", "missing_census",
         ),
     ]

@@ -231,3 +231,25 @@ def test_full_matrix_fails_on_repeated_edge(spark, table_dir):
     dup.write.mode("append").parquet(f"{folder}/trips.parquet")
     with pytest.raises(PySparkException, match="more than once"):
         mobility.mobility_matrix_full(spark, folder).collect()
+
+
+def test_every_validation_rule_counts(spark, table_dir):
+    # Each table carries deliberately broken rows, made up for the test.
+    table_dir("areas", [(1, "A", 1, "R"), (2, "B", 1, "R"), (2, "B2", 1, "R"), (3, "C", 1, "R")])
+    table_dir("area_codes", [("A", "A"), ("B", "B"), ("C", "C"), ("X", "Nowhere")])
+    table_dir("area_census", [("000000001 A", "Total", 2019, "10"), ("000000002 B", "Total", 2019, "n/a"),
+                              ("000000002 B", "Total", 2019, ".."), ("Total", "Total", 2019, "x")])
+    table_dir("case_reports", [_row("A", "2020-03-01", 1), _row("A", "2020-03-01", 1), _row("B", "2020-03-01", 1),
+                               _row("C", "2020-3-02", 1), _row("ZZ", "2020-03-01", 1), _row("ZZ", "2020-03-02", 1)])
+    day = D(2020, 3, 1)
+    table_dir("trips", [(day, "A", "B", 1, 2, 1.0), (day, "A", "B", 1, 2, 2.0), (day, "A", "Q", 1, 9, 1.0),
+                        (day, "P", "Q", 8, 9, 1.0)])
+    table_dir("locality_census", [("001", "Uno", "Total", 2019, 10)])
+    folder = table_dir("locality_cases", [("07/06/2020", "001", "Uno", 1, 0, 1, 0), ("07/06/2020", "002", "Dos", 1, 0, 1, 0),
+                                          ("14/06/2020", "002", "Dos", 1, 0, 1, 0)])
+    got = {(r["table_name"], r["rule"]): r["violations"] for r in quality.validate_inputs(spark, folder).collect()}
+    assert got == {
+        ("case_reports", "unknown_code"): 2, ("case_reports", "bad_date"): 1, ("area_codes", "unknown_name"): 1,
+        ("areas", "duplicate_id"): 1, ("area_census", "bad_number"): 2, ("areas", "missing_population"): 2,
+        ("trips", "duplicate_edge"): 1, ("trips", "unknown_area"): 2, ("locality_cases", "missing_census"): 2,
+    }
