@@ -39,7 +39,7 @@ def incidence_forecast(spark: SparkSession, data_dir: str, split_date: str = "20
     predicts the change from today's incidence; rows from ``split_date`` on are scored.
     """
     panel = mobility.shared_panel(spark, data_dir)
-    exposure = mobility.inbound_exposure(spark, data_dir)
+    exposure = mobility.exposure_from(mobility.mobility_long_from(panel, inputs.table(spark, data_dir, "trips")))
     rows = forecast_rows(panel, exposure, horizon).where(F.col("label").isNotNull())
     rows = rows.withColumn("delta", F.col("label").cast("double") - F.col("incidence_14"))
     assembled = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features").transform(rows)

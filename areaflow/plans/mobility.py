@@ -115,11 +115,10 @@ def mobility_matrix_full(spark: SparkSession, data_dir: str, max_origins: int =
     """
     panel = shared_panel(spark, data_dir)
     trips = inputs.table(spark, data_dir, "trips")
-    origins_df = _origin_metrics(panel, trips).select("origin_name").distinct()
-    n = origins_df.count()
-    if n > max_origins:
-        raise ValueError(f"{n} origins exceed max_origins={max_origins}; use the long mobility table")
-    origins = sorted(r[0] for r in origins_df.collect())
+    found = _origin_metrics(panel, trips).select("origin_name").distinct().limit(max_origins + 1).collect()
+    if len(found) > max_origins:
+        raise ValueError(f"more than max_origins={max_origins} origins; use the long mobility table")
+    origins = sorted(r[0] for r in found)
     return flows.pivot_all_origins(mobility_long_from(panel, trips), origins).orderBy("area_name", "date")
 
 
@@ -179,7 +178,12 @@ def coverage_report(spark: SparkSession, data_dir: str, log: bool = True) -> Dat
 
 def inbound_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination and day: inbound trips and their trip-weighted origin incidence."""
-    m = mobility_long(spark, data_dir)
+    return exposure_from(mobility_long(spark, data_dir))
+
+
+def exposure_from(m: DataFrame) -> DataFrame:
+    """Inbound trips and trip-weighted origin incidence per destination and day of the long
+    mobility table, aggregated map-side so a hub destination costs no single task."""
     weighted = F.col("flux") * F.col("origin_incidence_14")
     agg = m.groupBy("date", "area_id").agg(
         F.max("area_name").alias("area_name"),
