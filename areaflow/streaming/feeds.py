@@ -183,38 +183,62 @@ def stream_area_incidence(spark: SparkSession, data_dir: str, root: str | None =
     return read_latest(spark, home, "panel").select(*PANEL_COLUMNS)
 
 
+def snapshot_differences():
+    """Per-locality state update for the streamed snapshots, run inside tasks.
+
+    State holds the locality's snapshot days and their largest cumulative cases.  A batch
+    may add or raise any day, late ones included; the rows emitted are the changed days
+    and the day after each of them, whose difference moves too.  A nested function, so it
+    ships to the Python workers by value.
+    """
+
+    def update(key, batches, state):
+        import pandas as pd
+
+        code = key[0]
+        known = dict(zip(*state.get)) if state.exists else {}
+        changed = set()
+        for pdf in batches:
+            for day, cases in zip(pdf["snapshot_day"], pdf["cases"]):
+                if day not in known or cases > known[day]:
+                    known[day] = int(cases)
+                    changed.add(day)
+        order = sorted(known)
+        state.update((order, [known[d] for d in order]))
+        rows = []
+        for i, day in enumerate(order):
+            if day in changed or (i > 0 and order[i - 1] in changed):
+                prev = known[order[i - 1]] if i > 0 else None
+                rows.append((code, day, known[day], None if prev is None else known[day] - prev))
+        yield pd.DataFrame(rows, columns=["locality_code", "snapshot_day", "cases", "new_cases"])
+
+    return update
+
+
 def stream_locality_weekly_new(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Weekly new cases per locality from streamed cumulative snapshots.
 
-    Each micro-batch updates the per-snapshot values (largest wins) of the localities it
-    touches, then recomputes their differences between consecutive snapshots.
+    A stateful stream keyed by locality (``applyInPandasWithState``) keeps each locality's
+    snapshots in the state store, bounded by its number of snapshots, and emits the rows
+    whose values changed; each micro-batch upserts them by (locality, snapshot day).
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     home = stream_home(spark, "locality_weekly_new", data_dir, root)
     src = stream_table(spark, data_dir, "locality_cases", LOCALITY_CASES)
-    day = F.to_date("snapshot_date", SNAPSHOT_FORMAT)
+    rows = src.select("locality_code", F.to_date("snapshot_date", SNAPSHOT_FORMAT).alias("snapshot_day"), "cases")
+    changes = rows.groupBy("locality_code").applyInPandasWithState(
+        snapshot_differences(),
+        "locality_code string, snapshot_day date, cases long, new_cases long",
+        "days array<date>, cases array<long>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        tag = f"batch={batch_id}"
-        snaps = batch.groupBy("locality_code", day.alias("snapshot_day")).agg(F.max("cases").alias("cases"))
-        from areaflow.streaming.tables import already_applied
-        from areaflow.sources.publish import commits
-
-        if not already_applied(s, home, "snapshots", tag):
-            if commits(s, home, "snapshots") is not None:
-                old = read_latest(s, home, "snapshots")
-                snaps = (old.join(snaps.select("locality_code").distinct(), "locality_code", "left_semi")
-                         .unionByName(snaps).groupBy("locality_code", "snapshot_day").agg(F.max("cases").alias("cases")))
-            upsert(s, home, "snapshots", snaps, ["locality_code"], tag)
-        state = read_latest(s, home, "snapshots")
-        touched = batch.select("locality_code").distinct()
-        w = Window.partitionBy("locality_code").orderBy("snapshot_day")
-        diffs = state.join(touched, "locality_code", "left_semi").withColumn(
-            "new_cases", F.col("cases") - F.lag("cases").over(w)
-        )
-        upsert(s, home, "weekly_new", diffs, ["locality_code"], tag)
-
-    q = (src.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/_checkpoints/weekly_new")
-         .trigger(availableNow=True).start())
+        upsert(batch.sparkSession, home, "weekly_new", batch, ["locality_code", "snapshot_day"], f"batch={batch_id}")
+
+    q = (changes.writeStream.outputMode("update").foreachBatch(merge)
+         .option("checkpointLocation", f"{home}/_checkpoints/weekly_new").trigger(availableNow=True).start())
     _run(q)
     return read_latest(spark, home, "weekly_new").select("locality_code", "snapshot_day", "cases", "new_cases")

@@ -80,3 +80,18 @@ def test_snapshot_upsert_ignores_arrival_order(spark, tmp_path):
     got = locality_snapshot_upsert(spark, str(tmp_path), root=str(tmp_path / "out"))
     whole = locality_snapshot_upsert(spark, src, root=str(tmp_path / "out_whole"))
     assert _rows(got) == _rows(whole)
+
+
+def test_stream_weekly_new_with_late_snapshots(spark, tmp_path):
+    from areaflow.plans import reference_sql as R
+    from tests.compare import assert_same, duck
+
+    src = f"{data_root()}/sf0.01"
+    cases = spark.read.parquet(f"{src}/locality_cases.parquet")
+    days = sorted(r[0] for r in cases.select("snapshot_date").distinct().collect())
+    late_first = [d for d in days if d.startswith("3")] + [d for d in days if not d.startswith("3")]
+    out = str(tmp_path / "streams")
+    for i, chunk in enumerate([late_first[:20], late_first[20:40], late_first[40:]]):
+        cases.where(F.col("snapshot_date").isin(chunk)).write.parquet(str(tmp_path / f"locality_cases-{i}.parquet"))
+        got = feeds.stream_locality_weekly_new(spark, str(tmp_path), root=out)
+    assert_same(got, duck(src), R.STREAM_LOCALITY_WEEKLY_NEW_SQL)
