@@ -48,7 +48,8 @@ def internal_flux(spark: SparkSession, data_dir: str) -> DataFrame:
 def mobility_long_from(panel: DataFrame, trips: DataFrame) -> DataFrame:
     """Each destination's panel row and own trips, paired with every inbound trip.
 
-    The panel feeds both sides; Spark computes it once and reuses the exchange.
+    The panel feeds both sides, pruned to different columns, so pass a written panel
+    (:func:`shared_panel`, or a published one) to compute it only once.
     """
     inflows = _origin_metrics(panel, trips)
     destinations = flows.attach_internal_flux(panel, trips)
