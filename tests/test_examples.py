@@ -253,3 +253,32 @@ def test_every_validation_rule_counts(spark, table_dir):
         ("areas", "duplicate_id"): 1, ("area_census", "bad_number"): 2, ("areas", "missing_population"): 2,
         ("trips", "duplicate_edge"): 1, ("trips", "unknown_area"): 2, ("locality_cases", "missing_census"): 2,
     }
+
+
+def test_invalid_snapshot_date_fails(spark, table_dir):
+    folder = table_dir("locality_cases", [("07/06/2020", "001", "Uno", 1, 0, 1, 0), ("2020-06-14", "001", "Uno", 1, 0, 2, 0)])
+    with pytest.raises(PySparkException, match="invalid snapshot_date"):
+        locality.read_locality_snapshot(spark, folder).collect()
+
+
+def test_stream_ingests_quarantine_bad_rows(spark, table_dir, tmp_path):
+    from areaflow.streaming import feeds
+
+    # Broken rows are made up for the test: an unknown code, an impossible date, an unknown area.
+    table_dir("areas", [(1, "A", 1, "R"), (2, "B", 1, "R")])
+    table_dir("area_codes", [("A", "A"), ("B", "B")])
+    table_dir("case_reports", [_row("A", "2020-03-01", 1), _row("ZZ", "2020-03-01", 1), _row("B", "2020-02-30", 1)])
+    day = D(2020, 3, 1)
+    folder = table_dir("trips", [(day, "A", "B", 1, 2, 1.0), (day, "A", "Q", 1, 9, 2.0), (day, "B", "B", 2, 2, None)])
+    out = str(tmp_path / "streams")
+    valid = feeds.stream_case_ingest(spark, folder, root=out).collect()
+    assert [(r["iso_code"], r["area_id"]) for r in valid] == [("A", 1)]
+    home = feeds.stream_home(spark, "case_ingest", folder, out)
+    reasons = sorted((r["iso_code"], r["reason"]) for r in spark.read.parquet(f"{home}/quarantine").collect())
+    assert reasons == [("B", "bad_date"), ("ZZ", "unknown_code")]
+    trips = sorted((r["origin_name"], r["destination_name"], r["internal"])
+                   for r in feeds.stream_trip_ingest(spark, folder, root=out).collect())
+    assert trips == [("A", "B", False), ("B", "B", True)]
+    home = feeds.stream_home(spark, "trip_ingest", folder, out)
+    assert [r["destination_name"] for r in spark.read.parquet(f"{home}/quarantine").collect()] == ["Q"]
+    assert any(p.name.startswith("date=") for p in (tmp_path / "streams").rglob("date=*"))
