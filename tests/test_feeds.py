@@ -73,3 +73,32 @@ def test_geojson_features_keep_geometry_text(spark, tmp_path):
     assert json.loads(rows["01001"]["geometry"]) == doc["features"][1]["geometry"]
     assert json.loads(rows["01000"]["geometry"])["type"] == "Polygon"
     assert rows["01002"]["geometry"] is None
+
+
+def test_refresh_from_text_writes_labelled_tables(spark, tmp_path):
+    from areaflow.plans.textfeeds import LOCALITY_LABELS, PANEL_LABELS, refresh_from_text
+
+    # A two-area world with made-up names and counts.
+    cases = "province iso,date,a,b,c,d,e,f\n" + "".join(
+        f"{code},2020-03-{d:02d},1,{d},0,,0,0\n" for code in ("NA", "NB") for d in range(1, 9))
+    paths = {
+        "cases": _write(tmp_path, "cases.csv", cases),
+        "codes": _write(tmp_path, "codes.csv", "iso_code;area_name\nNA;Alba\nNB;Bera\n"),
+        "dimension": _write(tmp_path, "dim.csv", "id auto;autonomia;id provincia;provincia\n01;R;01;Alba\n01;R;02;Bera\n"),
+        "census": _write(tmp_path, "census.csv",
+                         "Provincias;Sexo;Periodo;Total\n01 Alba;Total;2019;100.000\n02 Bera;Total;2019;50.000\n"),
+        "trips": _write(tmp_path, "trips.csv",
+                        "date,province origin,province destination,province id origin,province id destination,flux\n"
+                        + "".join(f"2020-03-{d:02d},Alba,Alba,1,1,10\n2020-03-{d:02d},Bera,Alba,2,1,5\n" for d in range(1, 9))),
+        "locality_population": _write(tmp_path, "pop.csv", "Codigo;Municio;Metrica;Ano;Total\n00101;Uno;Total;2019;2000\n"),
+        "locality_snapshot": _write(tmp_path, "snap.csv",
+                                    "Fecha;Codigo;Municipio;Activos;Curados;Casos;Fallecidos\n07/06/2020;00101;uno;1;0;5;0\n"),
+    }
+    counts = {r["output"]: r["rows"] for r in refresh_from_text(spark, paths, str(tmp_path / "out")).collect()}
+    assert counts == {"area_panel": 16, "mobility": 8, "localities": 2}
+    panel = spark.read.option("header", "true").csv(str(tmp_path / "out" / "area_panel"))
+    assert panel.columns == list(PANEL_LABELS.values())
+    locs = spark.read.option("header", "true").csv(str(tmp_path / "out" / "localities"))
+    assert locs.columns == list(LOCALITY_LABELS.values())
+    row = locs.where("Codigo = '00101'").first()
+    assert row["Municipio"] == "Uno" and float(row["incidence 100k"]) == 250.0
