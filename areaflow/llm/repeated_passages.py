@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from areaflow.llm.texts import lists, mix, runs, slices, word_names
 
 WINDOW = 13
-ROWS_PER_PART = 2000  # documents whose names one part holds on average; a part fits in a task's memory
+ROWS_PER_PART = 4000  # documents whose names one part holds on average; a part fits in a task's memory
+NAME_BYTES = 7        # of a name that is sent; its part stands for the rest
 
 
 def window_names(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,9 +38,18 @@ def window_names(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     return level[inside], inside
 
 
-def taken_passages(docs: DataFrame) -> DataFrame:
+def part_count(docs: DataFrame) -> int:
+    return max(docs.count() // ROWS_PER_PART, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def shortened(names: np.ndarray, parts: int) -> np.ndarray:
+    """Names small enough that ``NAME_BYTES`` hold a name divided by the number of parts."""
+    limit = parts << 8 * NAME_BYTES
+    return names % np.uint64(limit) if limit < 2**64 else names
+
+
+def taken_passages(docs: DataFrame, parts: int) -> DataFrame:
     """(doc_id, taken): names of the document's 13-word passages that a smaller doc_id has too."""
-    parts = max(docs.count() // ROWS_PER_PART, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def settle(names, ids):
         """Order by name and doc_id; marks the first entry of each name."""
@@ -56,30 +66,36 @@ def taken_passages(docs: DataFrame) -> DataFrame:
         known, counts = np.unique(ids, return_counts=True)
         return pa.array(known), lists(names[order], np.concatenate([[0], np.cumsum(counts)]))
 
+    packed = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("names", pa.list_(pa.int64())), ("short", pa.binary()),
+                        ("owners", pa.list_(pa.int64())), ("counts", pa.binary())])
+
     def send(batches):
+        """Rows with names that are taken within their batch, then the first entry of each name, packed by part."""
         for batch in slices(batches, "text", 8 << 20):
             names, rows = word_names(batch.column("text"))
             found, places = window_names(names, rows)
-            names, ids, fresh, later = settle(found, batch.column("doc_id").to_numpy()[rows[places]])
+            names, ids, fresh, later = settle(shortened(found, parts), batch.column("doc_id").to_numpy()[rows[places]])
             known, taken = by_document(names[later], ids[later])
-            yield pa.record_batch([pa.array(np.arange(len(known)) % parts), known, taken, pa.nulls(len(known), pa.binary())],
-                                  names=["part", "doc_id", "names", "owners"])
+            yield pa.record_batch([pa.array(np.arange(len(known)) % parts), known, taken, *[pa.nulls(len(known), kind) for kind in packed.types[3:]]],
+                                  schema=packed)
             names, ids = names[fresh], ids[fresh]
             part = (names % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            bounds = runs(part, parts)
-            names, ids = names[order], ids[order]
-            people, owner = np.unique(ids, return_inverse=True)
-            owner = owner.astype(np.uint16 if len(people) < 65536 else np.uint32)
-            full = np.flatnonzero(np.diff(bounds))
-            # Owners: the batch's doc_ids of this part, after their number, then an index into them for each name.
-            packed = []
-            for p in full:
-                here, index = np.unique(owner[bounds[p]:bounds[p + 1]], return_inverse=True)
-                packed.append(np.int64(len(here)).tobytes() + people[here].tobytes() + index.astype(owner.dtype).tobytes())
-            counts = np.concatenate([[0], np.cumsum(np.diff(bounds)[full])])
-            yield pa.record_batch([pa.array(full), pa.nulls(len(full), pa.int64()), lists(names, counts), pa.array(packed, pa.binary())],
-                                  names=["part", "doc_id", "names", "owners"])
+            order = np.lexsort((ids, part))
+            part, names, ids = part[order], names[order], ids[order]
+            short = (names // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES].tobytes()
+            new = np.ones(len(ids), bool)
+            new[1:] = (ids[1:] != ids[:-1]) | (part[1:] != part[:-1])
+            starts = np.flatnonzero(new)
+            counts = np.diff(np.append(starts, len(ids)))
+            counts = counts.astype(np.uint8 if len(counts) and counts.max() < 256 else np.uint32)
+            full = np.unique(part)
+            bounds, docs_at = np.searchsorted(part, [*full, parts]), np.searchsorted(part[starts], [*full, parts])
+            yield pa.record_batch([
+                pa.array(full), pa.nulls(len(full), pa.int64()), pa.nulls(len(full), pa.list_(pa.int64())),
+                pa.array([short[x * NAME_BYTES:y * NAME_BYTES] for x, y in zip(bounds, bounds[1:])], pa.binary()),
+                lists(ids[starts], docs_at - (docs_at[0] if len(full) else 0)),
+                pa.array([counts[x:y].tobytes() for x, y in zip(docs_at, docs_at[1:])], pa.binary()),
+            ], schema=packed)
 
     def decide(batches):
         part, held = None, []
@@ -93,23 +109,23 @@ def taken_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             settled = batch.filter(batch.column("doc_id").is_valid())
             yield pa.record_batch([settled.column("doc_id"), settled.column("names")], names=["doc_id", "taken"])
-            for p, names, owners in zip(batch.column("part").to_pylist(), batch.column("names"), batch.column("owners")):
-                if not owners.is_valid:
+            for row in range(batch.num_rows):
+                short, owners, counts = (batch.column(c)[row] for c in ("short", "owners", "counts"))
+                if not short.is_valid:
                     continue
-                if p != part:
+                if (p := batch.column("part")[row].as_py()) != part:
                     yield from close()
                     part, held = p, []
-                names = names.values.to_numpy().view(np.uint64)
-                data = owners.as_buffer()
-                count = int(np.frombuffer(data, np.int64, 1)[0])
-                people = np.frombuffer(data, np.int64, count, 8)
-                width = (len(data) - 8 - 8 * count) // len(names)
-                held.append((names, people[np.frombuffer(data, np.uint16 if width == 2 else np.uint32, len(names), 8 + 8 * count)]))
+                names = np.zeros((len(short.as_buffer()) // NAME_BYTES, 8), np.uint8)
+                names[:, :NAME_BYTES] = np.frombuffer(short.as_buffer(), np.uint8).reshape(-1, NAME_BYTES)
+                wide = len(counts.as_buffer()) > len(owners)
+                ids = np.repeat(owners.values.to_numpy(), np.frombuffer(counts.as_buffer(), np.uint32 if wide else np.uint8))
+                held.append((names.view(np.uint64).ravel() * np.uint64(parts) + np.uint64(p), ids))
         yield from close()
 
     shared = (
         docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
-        .mapInArrow(send, "part long, doc_id long, names array<long>, owners binary")
+        .mapInArrow(send, "part long, doc_id long, names array<long>, short binary, owners array<long>, counts binary")
         .repartition("part").sortWithinPartitions("part")
         .mapInArrow(decide, "doc_id long, taken array<long>")
     )
@@ -123,7 +139,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     doc_id.  Runs are judged on the input.  ``kept_text`` joins the remaining words by one space;
     a null or empty text has no words.  Rows without doc_id lose nothing and take nothing.
     """
-    taken = taken_passages(docs)
+    parts = part_count(docs)
+    taken = taken_passages(docs, parts)
     out = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
     joined = docs.select(*out).join(taken.withColumnRenamed("taken", "_taken"), "doc_id", "left")
 
@@ -138,7 +155,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             for row, taken in enumerate(batch.column("_taken")):
                 if taken.is_valid:
                     own = slice(bounds[row], bounds[row + 1])
-                    hit = places[own][np.isin(found[own], taken.values.to_numpy().view(np.uint64))]
+                    hit = places[own][np.isin(shortened(found[own], parts), taken.values.to_numpy().view(np.uint64))]
                     covered[hit] += 1
                     covered[hit + WINDOW] -= 1
             gone = np.cumsum(covered)[:len(names)] > 0
