@@ -24,6 +24,7 @@ from areaflow.llm.texts import lists, mix, runs, slices, word_names
 
 WINDOW = 13
 ROWS_PER_PART = 4000  # documents whose names one part holds on average; a part fits in a task's memory
+ROWS_PER_GROUP = 500  # documents whose texts and taken passages meet in one group
 NAME_BYTES = 7        # of a name that is sent; its part stands for the rest
 
 
@@ -38,18 +39,18 @@ def window_names(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     return level[inside], inside
 
 
-def part_count(docs: DataFrame) -> int:
-    return max(docs.count() // ROWS_PER_PART, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def shortened(names: np.ndarray, parts: int) -> np.ndarray:
     """Names small enough that ``NAME_BYTES`` hold a name divided by the number of parts."""
     limit = parts << 8 * NAME_BYTES
     return names % np.uint64(limit) if limit < 2**64 else names
 
 
-def taken_passages(docs: DataFrame, parts: int) -> DataFrame:
-    """(doc_id, taken): names of the document's 13-word passages that a smaller doc_id has too."""
+def taken_passages(docs: DataFrame, parts: int, groups: int) -> DataFrame:
+    """Names of 13-word passages that a smaller doc_id has too, by the documents that lose them.
+
+    A row holds many documents of one group, doc_id modulo ``groups``: their ids, how many names
+    each has, and the names.
+    """
 
     def settle(names, ids):
         """Order by name and doc_id; marks the first entry of each name."""
@@ -60,14 +61,22 @@ def taken_passages(docs: DataFrame, parts: int) -> DataFrame:
         start = np.maximum.accumulate(np.where(fresh, np.arange(len(names)), 0))
         return names, ids, fresh, ids != ids[start] if len(ids) else fresh
 
-    def by_document(names, ids):
-        """Record batch with one row for each doc_id and its list of names."""
-        order = np.argsort(ids, kind="stable")
-        known, counts = np.unique(ids, return_counts=True)
-        return pa.array(known), lists(names[order], np.concatenate([[0], np.cumsum(counts)]))
-
-    packed = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("names", pa.list_(pa.int64())), ("short", pa.binary()),
-                        ("owners", pa.list_(pa.int64())), ("counts", pa.binary())])
+    def by_group(names, ids, place):
+        """A row for each group that ``ids`` fall in."""
+        order = np.lexsort((ids, ids % groups))
+        names, ids = names[order], ids[order]
+        new = np.ones(len(ids), bool)
+        new[1:] = ids[1:] != ids[:-1]
+        starts = np.flatnonzero(new)
+        group, first = np.unique(ids[starts] % groups, return_index=True)
+        at = np.append(starts, len(ids))
+        docs_at = np.append(first, len(starts))
+        return pa.record_batch([
+            pa.array(np.arange(len(group)) % parts if place is None else np.full(len(group), place)), pa.array(group),
+            lists(ids[starts], docs_at), lists(np.diff(at), docs_at), lists(names, at[docs_at]), pa.nulls(len(group), pa.binary())], schema=packed)
+
+    packed = pa.schema([("part", pa.int64()), ("group", pa.int64()), ("docs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
+                        ("names", pa.list_(pa.int64())), ("short", pa.binary())])
 
     def send(batches):
         """Rows with names that are taken within their batch, then the first entry of each name, packed by part."""
@@ -75,9 +84,7 @@ def taken_passages(docs: DataFrame, parts: int) -> DataFrame:
             names, rows = word_names(batch.column("text"))
             found, places = window_names(names, rows)
             names, ids, fresh, later = settle(shortened(found, parts), batch.column("doc_id").to_numpy()[rows[places]])
-            known, taken = by_document(names[later], ids[later])
-            yield pa.record_batch([pa.array(np.arange(len(known)) % parts), known, taken, *[pa.nulls(len(known), kind) for kind in packed.types[3:]]],
-                                  schema=packed)
+            yield by_group(names[later], ids[later], None)
             names, ids = names[fresh], ids[fresh]
             part = (names % np.uint64(parts)).astype(np.int64)
             order = np.lexsort((ids, part))
@@ -87,30 +94,27 @@ def taken_passages(docs: DataFrame, parts: int) -> DataFrame:
             new[1:] = (ids[1:] != ids[:-1]) | (part[1:] != part[:-1])
             starts = np.flatnonzero(new)
             counts = np.diff(np.append(starts, len(ids)))
-            counts = counts.astype(np.uint8 if len(counts) and counts.max() < 256 else np.uint32)
             full = np.unique(part)
             bounds, docs_at = np.searchsorted(part, [*full, parts]), np.searchsorted(part[starts], [*full, parts])
+            docs_at -= docs_at[0] if len(full) else 0
             yield pa.record_batch([
-                pa.array(full), pa.nulls(len(full), pa.int64()), pa.nulls(len(full), pa.list_(pa.int64())),
-                pa.array([short[x * NAME_BYTES:y * NAME_BYTES] for x, y in zip(bounds, bounds[1:])], pa.binary()),
-                lists(ids[starts], docs_at - (docs_at[0] if len(full) else 0)),
-                pa.array([counts[x:y].tobytes() for x, y in zip(docs_at, docs_at[1:])], pa.binary()),
-            ], schema=packed)
+                pa.array(full), pa.nulls(len(full), pa.int64()), lists(ids[starts], docs_at), lists(counts, docs_at),
+                pa.nulls(len(full), pa.list_(pa.int64())),
+                pa.array([short[x * NAME_BYTES:y * NAME_BYTES] for x, y in zip(bounds, bounds[1:])], pa.binary())], schema=packed)
 
     def decide(batches):
+        """Pass on what is settled, and settle the names of each part."""
         part, held = None, []
 
         def close():
             if held:
                 names, ids, _, later = settle(np.concatenate([n for n, _ in held]), np.concatenate([i for _, i in held]))
-                known, taken = by_document(names[later], ids[later])
-                yield pa.record_batch([known, taken], names=["doc_id", "taken"])
+                yield by_group(names[later], ids[later], part)
 
         for batch in batches:
-            settled = batch.filter(batch.column("doc_id").is_valid())
-            yield pa.record_batch([settled.column("doc_id"), settled.column("names")], names=["doc_id", "taken"])
+            yield batch.filter(batch.column("group").is_valid())
             for row in range(batch.num_rows):
-                short, owners, counts = (batch.column(c)[row] for c in ("short", "owners", "counts"))
+                short = batch.column("short")[row]
                 if not short.is_valid:
                     continue
                 if (p := batch.column("part")[row].as_py()) != part:
@@ -118,18 +122,16 @@ def taken_passages(docs: DataFrame, parts: int) -> DataFrame:
                     part, held = p, []
                 names = np.zeros((len(short.as_buffer()) // NAME_BYTES, 8), np.uint8)
                 names[:, :NAME_BYTES] = np.frombuffer(short.as_buffer(), np.uint8).reshape(-1, NAME_BYTES)
-                wide = len(counts.as_buffer()) > len(owners)
-                ids = np.repeat(owners.values.to_numpy(), np.frombuffer(counts.as_buffer(), np.uint32 if wide else np.uint8))
+                ids = np.repeat(batch.column("docs")[row].values.to_numpy(), batch.column("counts")[row].values.to_numpy())
                 held.append((names.view(np.uint64).ravel() * np.uint64(parts) + np.uint64(p), ids))
         yield from close()
 
-    shared = (
+    schema = "part long, group long, docs array<long>, counts array<long>, names array<long>, short binary"
+    return (
         docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
-        .mapInArrow(send, "part long, doc_id long, names array<long>, short binary, owners array<long>, counts binary")
-        .repartition("part").sortWithinPartitions("part")
-        .mapInArrow(decide, "doc_id long, taken array<long>")
+        .mapInArrow(send, schema).repartition("part").sortWithinPartitions("part").mapInArrow(decide, schema)
+        .select("group", "docs", "counts", "names")
     )
-    return shared.groupBy("doc_id").agg(F.flatten(F.collect_list("taken")).alias("taken"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -139,12 +141,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     doc_id.  Runs are judged on the input.  ``kept_text`` joins the remaining words by one space;
     a null or empty text has no words.  Rows without doc_id lose nothing and take nothing.
     """
-    parts = part_count(docs)
-    taken = taken_passages(docs, parts)
+    n_rows, least = docs.count(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts, groups = max(n_rows // ROWS_PER_PART, least), max(n_rows // ROWS_PER_GROUP, least) | 1
     out = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
-    joined = docs.select(*out).join(taken.withColumnRenamed("taken", "_taken"), "doc_id", "left")
 
-    def cut(batches):
+    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+        ids = np.concatenate([np.zeros(0, np.int64), *(np.repeat(d.values.to_numpy(), c.values.to_numpy()) for d, c in zip(found["docs"], found["counts"]))])
+        names = np.concatenate([np.zeros(0, np.int64), *(n.values.to_numpy() for n in found["names"])]).view(np.uint64)
+        order = np.argsort(ids, kind="stable")
+        ids, names = ids[order], names[order]
+        parts_ = list(without(texts.combine_chunks().to_batches(), ids, names))
+        return pa.Table.from_batches(parts_) if parts_ else pa.Table.from_batches([], pa.schema([]))
+
+    def without(batches, ids, taken):
         for batch in slices(batches, "_bytes", 4 << 20):
             text = batch.column("_bytes")
             names, rows = word_names(text)
@@ -152,10 +161,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             offsets = runs(rows, batch.num_rows)
             covered = np.zeros(len(names) + WINDOW, np.int64)
             bounds = np.searchsorted(places, offsets)
-            for row, taken in enumerate(batch.column("_taken")):
-                if taken.is_valid:
+            for row, doc in enumerate(batch.column("doc_id").to_pylist()):
+                first, last = np.searchsorted(ids, [doc, doc + 1]) if doc is not None else (0, 0)
+                if first < last:
                     own = slice(bounds[row], bounds[row + 1])
-                    hit = places[own][np.isin(shortened(found[own], parts), taken.values.to_numpy().view(np.uint64))]
+                    hit = places[own][np.isin(shortened(found[own], parts), taken[first:last])]
                     covered[hit] += 1
                     covered[hit + WINDOW] -= 1
             gone = np.cumsum(covered)[:len(names)] > 0
@@ -172,7 +182,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     schema = StructType([docs.schema[c] for c in out] + [StructField("kept_text", BinaryType()), StructField("n_words", LongType()),
                                                          StructField("n_removed", LongType())])
-    return joined.select(*out, "_taken", F.col("text").cast("binary").alias("_bytes")).mapInArrow(cut, schema)
+    group = F.coalesce(F.pmod("doc_id", F.lit(groups)), F.pmod(F.xxhash64("text"), F.lit(groups)))
+    texts = docs.select(*out, F.col("text").cast("binary").alias("_bytes"), group.alias("_group"))
+    return texts.groupBy("_group").cogroup(taken_passages(docs, parts, groups).groupBy("group")).applyInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
