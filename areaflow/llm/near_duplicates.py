@@ -4,8 +4,8 @@ Two texts are linked when their sets of 5-word shingles have a Jaccard similarit
 0.75; linked texts form groups, and one document of each group stays.
 
 1. Each text gets the set of its shingles, MinHash values combined into band keys, and an
-   *odd sketch*: a sample of its shingles folded into a bitmap that keeps the parity of each
-   bit's count.  The bits in which two bitmaps differ count the samples that are not shared,
+   *odd sketch*: its MinHash sample, the shingles of least hash, folded into a bitmap that
+   keeps the parity of each bit's count.  The bits in which two bitmaps differ count the samples that are not shared,
    most precisely where texts are most alike (Mitzenmacher, Pagh and Pham, 2014).
 2. Documents with equal sets collapse to the smallest id, so thousands of copies cost one.
 3. Texts that share a band key are compared by sketch inside Spark tasks.  Pairs already known
@@ -27,12 +27,12 @@ from areaflow.session import materialize
 
 SIMILARITY = 75       # percent of the union that two sets must share
 BANDS, ROWS = 24, 3   # a pair at the threshold shares no band in (1 - 0.75**3)**24 = 0.0002% of cases
-BINS = 1024           # MinHash samples folded into a sketch
-BITS = 2048           # bits of a sketch
-MARGIN = 0.1          # sketches decide alone outside this distance from the threshold, over five standard errors
+SAMPLE = 1024         # shingles that a sample has at most; smaller sets are sampled whole
+BITS = 1024           # bits of a sketch
+MARGINS = 0.04, 0.09  # sketches of whole sets, and of samples, decide alone outside this distance from the threshold: five standard errors
 BLOCK = 2048          # a band key with more texts is compared in blocks of this many
 
-SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary, sampled int"
+SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, level int, own int, next int, sketch binary"
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -55,21 +55,23 @@ def signatures(docs: DataFrame) -> DataFrame:
                     for seed in seeds[band * ROWS:(band + 1) * ROWS]:
                         least = np.minimum.reduceat((found ^ seed) * np.uint64(0x9E3779B97F4A7C15), starts)
                         keys[:, band] = mix(keys[:, band] ^ least ^ np.uint64(band + 1))
-            # One permutation split into bins: the least shingle of each bin is a MinHash sample.
-            bins = rows * BINS + (found // np.uint64(2**64 // BINS)).astype(np.int64)
-            sample = np.ones(len(found), bool)
-            sample[1:] = bins[1:] != bins[:-1]
-            places = rows[sample] * BITS + (mix(found[sample]) % np.uint64(BITS)).astype(np.int64)
-            odd = (np.bincount(places, minlength=n * BITS) & 1).astype(np.uint8).reshape(n, BITS)
-            bitmaps = np.packbits(odd, axis=1)
+            # Level k keeps hashes below 2**(64 - k).  Texts of neighbouring levels can be alike, so each has two samples.
+            level = np.ceil(np.log2(np.maximum(np.diff(offsets) / SAMPLE, 1))).astype(np.int64)
+            sizes, bitmaps = [], []
+            for more in (0, 1):
+                limit = np.uint64(2**64 - 1) >> (level + more).astype(np.uint64)
+                kept = found <= limit[rows]
+                places = rows[kept] * BITS + (mix(found[kept]) % np.uint64(BITS)).astype(np.int64)
+                bitmaps.append(np.packbits((np.bincount(places, minlength=n * BITS) & 1).astype(np.uint8).reshape(n, BITS), axis=1))
+                sizes.append(np.bincount(rows[kept], minlength=n).astype(np.int32))
             width = np.zeros(n, np.int64)
             width[full] = BANDS
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_a.view(np.int64)),
                 pa.array(set_b.view(np.int64)), lists(keys.ravel(), np.concatenate([[0], np.cumsum(width)])),
-                pa.array([x.tobytes() for x in bitmaps], pa.binary()),
-                pa.array(np.bincount(rows[sample], minlength=n).astype(np.int32)),
-            ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch", "sampled"])
+                pa.array(level.astype(np.int32)), pa.array(sizes[0]), pa.array(sizes[1]),
+                pa.array([x.tobytes() for x in np.hstack(bitmaps)], pa.binary()),
+            ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "level", "own", "next", "sketch"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(sketch, SIGNATURES)
 
@@ -79,17 +81,18 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 
     ``texts`` has unique ``doc_id``.  Every pair that shares a band key is considered.  A pair
     clearly above the threshold is left out only when other such pairs already connect it; an
-    uncertain pair is left out only when its texts are connected.
+    uncertain pair is left out only when its texts are connected, or where an earlier band has
+    it as well.
     """
-    keys = texts.select("doc_id", F.explode("bands").alias("key"))
+    keys = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     members = (
         keys.join(shared, "key")
-        .select("doc_id", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("doc_id", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
-        .join(texts.select("doc_id", "n_shingles", "sketch", "sampled"), "doc_id")
+        .select("doc_id", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select("doc_id", "band", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
+        .join(texts.select("doc_id", "n_shingles", "bands", "level", "own", "next", "sketch"), "doc_id")
     )
 
     def compare(batches):
@@ -110,8 +113,10 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     def linked(table):
         """Links among the rows of a table sorted by bucket."""
         ids, bucket = table.column("doc_id").to_numpy(), table.column("bucket").to_numpy()
-        size, sampled = table.column("n_shingles").to_numpy(), table.column("sampled").to_numpy().astype(float)
-        bitmaps = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), BITS // 64)
+        size, level = table.column("n_shingles").to_numpy(), table.column("level").to_numpy()
+        band, bands = table.column("band").to_numpy(), table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+        sampled = np.stack([table.column("own").to_numpy(), table.column("next").to_numpy()], 1)
+        bitmaps = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), 2, BITS // 64)
         after = np.searchsorted(bucket, bucket, side="right") - np.arange(len(ids)) - 1  # partners that follow in the bucket
         known, label = np.unique(ids, return_inverse=True)
         out, unsure = [], []
@@ -137,16 +142,22 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             open_ = group[label[left]] != group[label[right]]
             left, right = left[open_], right[open_]
             small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-            fits = 100 * small >= SIMILARITY * large
+            fits = (100 * small >= SIMILARITY * large) & (np.abs(level[left] - level[right]) < 2)
             left, right = left[fits], right[fits]
             if len(left) == 0:
                 continue
-            share = similarity(bitmaps[left], bitmaps[right], sampled[left], sampled[right], size[left] + size[right])
-            sure, maybe = share >= SIMILARITY / 100 + MARGIN, np.abs(share - SIMILARITY / 100) < MARGIN
+            common = np.maximum(level[left], level[right])
+            x, y = (left, common - level[left]), (right, common - level[right])
+            share = similarity(bitmaps[x], bitmaps[y], sampled[x] + sampled[y])
+            off, margin = share - SIMILARITY / 100, np.where(common > 0, MARGINS[1], MARGINS[0])
+            sure, maybe = off >= margin, np.abs(off) < margin
             for i, j in join(label[left[sure]], label[right[sure]]):
                 out.append((known[i], known[j]))
-            if maybe.any():
-                unsure.append(np.unique(np.stack([label[left[maybe]], label[right[maybe]]], 1), axis=0))
+            left, right = left[maybe], right[maybe]
+            earliest = (bands[left] == bands[right]).argmax(axis=1) == band[left]
+            left, right = left[earliest], right[earliest]
+            if len(left):
+                unsure.append(np.unique(np.stack([label[left], label[right]], 1), axis=0))
         pairs = np.array(out, np.int64).reshape(-1, 2)
         if unsure:
             rest = np.unique(np.concatenate(unsure), axis=0)
@@ -157,21 +168,15 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long").distinct()
 
 
-def similarity(left, right, sampled_left, sampled_right, sizes) -> np.ndarray:
-    """Jaccard similarity estimated from odd sketches.
+def similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Jaccard similarity estimated from odd sketches of samples with ``sizes`` shingles in sum.
 
-    ``z`` differing bits of ``m`` stand for about ``-m/2 ln(1 - 2z/m)`` samples that are not
-    shared.  The bins filled by either set, among which the shared ones count, follow from the
-    sizes of the sets and the similarity itself, so both are refined together.
+    ``z`` differing bits of ``m`` stand for about ``-m/2 ln(1 - 2z/m)`` shingles that only one
+    sample has.
     """
-    differing = np.bitwise_count(left ^ right).sum(axis=1).astype(float)
-    apart = -BITS / 2 * np.log1p(-2 * np.minimum(differing, BITS / 2 - 1) / BITS)
-    both = np.maximum(0, (sampled_left + sampled_right - apart) / 2)
-    share = np.full(len(both), 0.8)
-    for _ in range(4):
-        filled = BINS * -np.expm1(-sizes / (1 + share) / BINS)
-        share = np.clip(both / np.maximum(filled, 1), 0, 1)
-    return share
+    differing = np.minimum(np.bitwise_count(left ^ right).sum(axis=1).astype(float), BITS / 2 - 1)
+    apart = -BITS / 2 * np.log1p(-2 * differing / BITS)
+    return np.clip((sizes - apart) / (sizes + apart), 0, 1)
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -191,7 +196,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 def confirmed(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
-    ends = texts.select("doc_id", "set_a").join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id", "left_semi")
+    linked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    ends = texts.select("doc_id", "set_a").join(linked, "doc_id", "left_semi")
     full = materialize(
         shingle_sets(docs.join(ends, "doc_id", "left_semi")).join(ends, ["doc_id", "set_a"], "left_semi").dropDuplicates(["doc_id"]),
         "shingle_sets")
