@@ -89,13 +89,15 @@ def rake(cells: DataFrame, power: float = POWER, tolerance: float = 1e-6) -> Dat
         .join(targets(cells, "source", power), "source"), "mixing_cells")
     wanted = {c: {r[0]: r.target for r in targets(cells, c, power).collect()} for c in ("lang", "topic")}
     langs, topics = list(wanted["lang"]), list(wanted["topic"])
+    if not langs:
+        return cells.withColumn("factor", F.lit(1.0))
     a, b = np.ones(len(langs)), np.ones(len(topics))
     want_a, want_b = np.array(list(wanted["lang"].values())), np.array(list(wanted["topic"].values()))
     previous = np.inf
 
     def factored() -> DataFrame:
         """Cells with the factor that languages, topics and then their source give them."""
-        lang = F.lit(0.0) if not langs else F.create_map(*[F.lit(x) for pair in zip(langs, a.tolist()) for x in pair])
+        lang = F.create_map(*[F.lit(x) for pair in zip(langs, a.tolist()) for x in pair])
         topic = F.create_map(*[F.lit(x) for pair in zip(topics, b.tolist()) for x in pair])
         sized = by_source.select("source", "target", F.transform("cells", lambda c: F.struct(
             c["lang"].alias("lang"), c["topic"].alias("topic"), c["tokens"].alias("tokens"), (lang[c["lang"]] * topic[c["topic"]]).alias("factor"))).alias("cells"))
@@ -103,7 +105,7 @@ def rake(cells: DataFrame, power: float = POWER, tolerance: float = 1e-6) -> Dat
         return sized.withColumn("own", F.col("target") / total).select("source", "own", F.inline("cells")).select(
             "source", "lang", "topic", "tokens", (F.col("own") * F.col("factor")).alias("factor"))
 
-    while langs:
+    while True:
         sums = factored().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("factor")).alias("share")).collect()
         table = np.zeros((len(langs), len(topics)))
         for r in sums:
