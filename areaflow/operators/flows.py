@@ -90,7 +90,7 @@ def attach_inflows(destinations: DataFrame, inflows: DataFrame) -> DataFrame:
     return destinations.join(inbound, on=["area_name", "date"], how="inner")
 
 
-def _no_repeats(n: F.Column) -> F.Column:
+def no_repeats(n: F.Column) -> F.Column:
     return F.when(n > 1, F.raise_error(F.lit("a trip (date, origin, destination) is delivered more than once")))
 
 
@@ -124,7 +124,7 @@ def pivot_origins(mobility: DataFrame, origins: list[str], labels: list[str] | N
         for m in MATRIX_METRICS:
             aggs.append(F.max(F.when(hit, F.col(f"_o_{m}"))).alias(f"{label}_{m}"))
     wide = rows.groupBy("date", "area_id").agg(*aggs)
-    check = _no_repeats(F.col("_max_n"))
+    check = no_repeats(F.col("_max_n"))
     out_cols = [c for c in DESTINATION_COLUMNS] + [f"{lab}_{m}" for lab in labels for m in MATRIX_METRICS]
     return wide.select(
         F.coalesce(check.cast("date"), F.col("date")).alias("date"),
@@ -152,7 +152,7 @@ def pivot_all_origins(mobility: DataFrame, origins: list[str]) -> DataFrame:
     k = len(fixed)
     counts = [F.col(f"_c{k + width * i}") for i in range(len(origins))]
     max_n = F.greatest(*counts) if len(counts) > 1 else (counts[0] if counts else F.lit(1))
-    out = [F.coalesce(_no_repeats(max_n).cast("date"), F.col("_c0")).alias(fixed[0])]
+    out = [F.coalesce(no_repeats(max_n).cast("date"), F.col("_c0")).alias(fixed[0])]
     out += [F.col(f"_c{i}").alias(fixed[i]) for i in range(1, k)]
     for i, origin in enumerate(origins):
         for j, m in enumerate(MATRIX_METRICS):

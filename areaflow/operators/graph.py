@@ -33,7 +33,7 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src",
-                         dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+                         dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014), which need
@@ -41,7 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
     node to its component's minimum.  Returns (``node``, ``component``, ``size``).
     """
     e = materialize(_canonical(edges, src, dst), "components")
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(_small_star(_large_star(e)), "components")
         diff = (
             nxt.select("u", "v", F.lit(1).alias("_a"))
@@ -53,8 +53,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
         e = nxt
         if diff == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     leaders = e.groupBy("u").agg(F.min("v").alias("component"))
     labelled = nodes.select(F.col(node).alias("u")).distinct().join(leaders, "u", "left").select(
         F.col("u").alias(node), F.coalesce(F.col("component"), F.col("u")).alias("component")
@@ -64,7 +62,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", s
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, block: int = 10, max_iter: int = 1000) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, block: int = 10) -> DataFrame:
     """Weighted PageRank; returns (``id``, ``score``) with scores summing to 1.
 
     Nodes are every endpoint of ``edges``; edges with a weight of 0 are ignored.  Rank held
@@ -85,8 +83,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     n = nodes.count()
     base = (1.0 - damping) / n
     ranks = nodes.select("id", F.lit(1.0 / n).alias("score"))
-    done = 0
-    while done < max_iter:
+    while True:
         start = ranks
         for _ in range(block):
             inflow = links.join(ranks.select(F.col("id").alias("src"), "score"), "src").groupBy("dst").agg(
@@ -96,13 +93,12 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                 "id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")
             )
         ranks = materialize(ranks, "pagerank_ranks")
-        done += block
         change = (
             ranks.join(start.withColumnRenamed("score", "_old"), "id")
             .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")))
             .first()[0]
         )
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
     total = ranks.agg(F.sum("score")).scalar()
     return ranks.select("id", (F.col("score") / total).alias("score"))

@@ -12,11 +12,12 @@ from areaflow.plans import inputs
 def peak_incidence_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's highest 14-row incidence, the first day it was reached and how often.
 
-    The panel is already partitioned by area, so the per-area window adds no shuffle.
+    An area without incidence, for want of residents, keeps its row with a null peak.  The
+    panel is already partitioned by area, so the per-area window adds no shuffle.
     """
     p = inputs.panel(spark, data_dir)
     w = Window.partitionBy("area_id")
-    at_peak = p.withColumn("_peak", F.max("incidence_14").over(w)).where(F.col("incidence_14") == F.col("_peak"))
+    at_peak = p.withColumn("_peak", F.max("incidence_14").over(w)).where(F.col("incidence_14").eqNullSafe(F.col("_peak")))
     return at_peak.groupBy("area_id").agg(
         F.max("area_name").alias("area_name"),
         F.max("_peak").alias("peak_incidence_14"),

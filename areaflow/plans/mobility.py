@@ -86,6 +86,12 @@ def hot_origins(spark: SparkSession, data_dir: str, area_ids=range(1, 9)) -> lis
     return sorted(r[0] for r in names.collect())
 
 
+def reject_repeated_trips(trips: DataFrame) -> None:
+    """Fail when two trips share date, origin and destination, whether or not their areas have panel rows."""
+    copies = trips.groupBy("trip_date", "origin_name", "destination_name").count()
+    copies.agg(F.count(flows.no_repeats(F.col("count")).cast("string"))).collect()
+
+
 def matrix_hot_from(mobility: DataFrame, origins: list[str]) -> DataFrame:
     labels = [f"o{i + 1}" for i in range(len(origins))]
     return flows.pivot_origins(mobility, origins, labels)
@@ -100,6 +106,7 @@ def mobility_matrix_hot(spark: SparkSession, data_dir: str, area_ids=range(1, 9)
     """
     from areaflow.sources.text import read_delimited
 
+    reject_repeated_trips(inputs.table(spark, data_dir, "trips"))
     origins = hot_origins(spark, data_dir, area_ids)
     wide = matrix_hot_from(mobility_long(spark, data_dir), origins)
     path = out_dir or inputs.scratch_path(spark, "mobility_matrix_hot")
@@ -107,19 +114,16 @@ def mobility_matrix_hot(spark: SparkSession, data_dir: str, area_ids=range(1, 9)
     return read_delimited(spark, path, wide.schema).orderBy("area_name", "date")
 
 
-def mobility_matrix_full(spark: SparkSession, data_dir: str, max_origins: int = 5000) -> DataFrame:
+def mobility_matrix_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide matrix over every origin that has a panel row, three columns per origin.
 
     Column groups are named after the origins, sorted in code-point order.  The width grows
-    with the number of areas, so the origin list is bounded by ``max_origins``; beyond it
-    use the long table, which holds the same values.
+    with the number of areas; the long table holds the same values at any size.
     """
     panel = shared_panel(spark, data_dir)
     trips = inputs.table(spark, data_dir, "trips")
-    found = _origin_metrics(panel, trips).select("origin_name").distinct().limit(max_origins + 1).collect()
-    if len(found) > max_origins:
-        raise ValueError(f"more than max_origins={max_origins} origins; use the long mobility table")
-    origins = sorted(r[0] for r in found)
+    reject_repeated_trips(trips)
+    origins = sorted(r[0] for r in _origin_metrics(panel, trips).select("origin_name").distinct().collect())
     return flows.pivot_all_origins(mobility_long_from(panel, trips), origins).orderBy("area_name", "date")
 
 
@@ -209,10 +213,8 @@ def top_exposure_origins(spark: SparkSession, data_dir: str, k: int = 3) -> Data
         "date", "area_id", "origin_name", "flux", "origin_incidence_14",
         (F.col("flux") * F.col("origin_incidence_14")).alias("score"),
     )
-    ranked = top_k(
-        scored, ["date", "area_id"], [F.col("score").desc(), F.col("origin_name").asc()], k,
-        salt_on=["origin_name"],
-    )
+    # Spark keeps k rows of each group in every task before the shuffle, so no salt is needed.
+    ranked = top_k(scored, ["date", "area_id"], [F.col("score").desc(), F.col("origin_name").asc()], k)
     return ranked.select("date", "area_id", F.col("rank").cast("int"), "origin_name", "flux",
                          "origin_incidence_14", "score")
 
@@ -342,16 +344,15 @@ def top_trip_corridors(spark: SparkSession, data_dir: str, k: int = 100) -> Data
     )
 
 
-def approx_distinct_origins(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate count of distinct origins sending trips to each destination per month.
+def approx_distinct_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of distinct origins sending trips to each destination per month.
 
-    HyperLogLog sketches have a fixed size, so a hub destination costs no more memory than
-    any other.
+    A destination has few origins a month next to what a sketch of equal accuracy takes, so
+    the distinct origins are counted exactly, after repeats are combined in every task.
     """
     trips = inputs.table(spark, data_dir, "trips").where(F.col("origin_id") != F.col("destination_id"))
-    return trips.groupBy("destination_id", F.trunc("trip_date", "month").alias("month")).agg(
-        F.approx_count_distinct("origin_id", rsd).cast("double").alias("origins_estimate")
-    )
+    origins = trips.select("destination_id", F.trunc("trip_date", "month").alias("month"), "origin_id").distinct()
+    return origins.groupBy("destination_id", "month").agg(F.count("origin_id").cast("double").alias("origins_estimate"))
 
 
 def region_exposure_alerts(spark: SparkSession, data_dir: str, threshold: float = 250.0) -> DataFrame:

@@ -138,6 +138,8 @@ def duplicate_edge_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_area_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip sides whose name or id is unknown, or whose name and id name different areas.
 
+    A side has one row, with the first of these reasons that applies.
+
     Problems are found on the distinct (name, id) pairs, a small table, and only then
     matched back to the trip rows, so the large join is with a tiny right side.
     """
@@ -155,16 +157,13 @@ def trip_area_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     by_name = areas.select(F.col("area_name").alias("name"), F.col("area_id").alias("_name_id"))
     by_id = areas.select(F.col("area_id").alias("id"), F.lit(True).alias("_id_known"))
     checked = pairs.join(by_name, "name", "left").join(by_id, "id", "left")
-    reasons = F.array(
-        F.when(F.col("_name_id").isNull(), F.lit("unknown_name")),
-        F.when(F.col("_id_known").isNull(), F.lit("unknown_id")),
-        F.when(F.col("_name_id").isNotNull() & F.col("_id_known").isNotNull() & (F.col("_name_id") != F.col("id")),
-               F.lit("mismatch")),
-    )
-    problems = checked.select(
-        F.col("name").alias("_p_name"), F.col("id").alias("_p_id"),
-        F.explode(F.filter(reasons, lambda x: x.isNotNull())).alias("reason"),
+    reason = (
+        F.when(F.col("_name_id").isNull(), F.lit("unknown_name"))
+        .when(F.col("_id_known").isNull(), F.lit("unknown_id"))
+        .when(F.col("_name_id") != F.col("id"), F.lit("mismatch"))
     )
+    problems = checked.select(F.col("name").alias("_p_name"), F.col("id").alias("_p_id"), reason.alias("reason")).where(
+        F.col("reason").isNotNull())
     joined = sides.join(
         problems, on=[F.col("name").eqNullSafe(F.col("_p_name")), F.col("id").eqNullSafe(F.col("_p_id"))]
     )

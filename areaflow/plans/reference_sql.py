@@ -455,7 +455,7 @@ WITH s AS (SELECT trip_date, 'origin' AS side, origin_name AS name, origin_id AS
 j AS (SELECT s.*, n.area_id AS name_id, i.area_id AS id_known FROM s
       LEFT JOIN areas n ON n.area_name = s.name LEFT JOIN areas i ON i.area_id = s.id)
 SELECT trip_date, side, name, id, 'unknown_name' AS reason FROM j WHERE name_id IS NULL
-UNION ALL SELECT trip_date, side, name, id, 'unknown_id' FROM j WHERE id_known IS NULL
+UNION ALL SELECT trip_date, side, name, id, 'unknown_id' FROM j WHERE id_known IS NULL AND name_id IS NOT NULL
 UNION ALL SELECT trip_date, side, name, id, 'mismatch' FROM j
   WHERE name_id IS NOT NULL AND id_known IS NOT NULL AND name_id <> id"""
 
@@ -470,7 +470,7 @@ PEAK_INCIDENCE_PER_AREA_SQL = "WITH " + panel_ctes() + """,
 m AS (SELECT *, max(incidence_14) OVER (PARTITION BY area_id) AS peak FROM panel)
 SELECT area_id, max(area_name) AS area_name, max(peak) AS peak_incidence_14, min(date) AS peak_date,
        count(*) AS days_at_peak, arg_min(cases_acc, date) AS cases_acc_at_peak
-FROM m WHERE incidence_14 = peak GROUP BY area_id"""
+FROM m WHERE incidence_14 IS NOT DISTINCT FROM peak GROUP BY area_id"""
 
 AREA_INCIDENCE_RANK_SQL = "WITH " + panel_ctes() + """
 SELECT area_id, date, region_id, incidence_14,

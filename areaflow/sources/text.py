@@ -12,7 +12,7 @@ from areaflow.schemas import COUNT_COLUMNS
 CASE_FEED_COLUMNS = ("iso_code", "report_date", *COUNT_COLUMNS)
 
 # Options that make text output read back to equal values: RFC 4180 quoting, so names
-# with commas and quotes survive, and explicit spellings of the infinities.
+# with commas, quotes and outer blanks survive, and explicit spellings of the infinities.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "nanValue": "NaN",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -60,4 +62,4 @@ def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> No
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read text written by :func:`write_delimited` back with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").option("multiLine", "true").csv(path)

@@ -67,7 +67,7 @@ def stream_case_ingest(spark: SparkSession, data_dir: str, root: str | None = No
           .trigger(availableNow=True).start(f"{home}/quarantine"))
     _run(q1)
     _run(q2)
-    return spark.read.parquet(f"{home}/valid").select("iso_code", "area_id", "date", *COUNT_COLUMNS)
+    return spark.read.schema(valid.schema).parquet(f"{home}/valid").select("iso_code", "area_id", "date", *COUNT_COLUMNS)
 
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str, root: str | None = No
           .trigger(availableNow=True).start(f"{home}/quarantine"))
     _run(q1)
     _run(q2)
-    out = spark.read.parquet(f"{home}/trips")
+    out = spark.read.schema(good.schema).parquet(f"{home}/trips")
     return out.select("date", "origin_id", "destination_id", "origin_name", "destination_name", "flux", "internal")
 
 

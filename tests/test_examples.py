@@ -282,3 +282,23 @@ def test_stream_ingests_quarantine_bad_rows(spark, table_dir, tmp_path):
     home = feeds.stream_home(spark, "trip_ingest", folder, out)
     assert [r["destination_name"] for r in spark.read.parquet(f"{home}/quarantine").collect()] == ["Q"]
     assert any(p.name.startswith("date=") for p in (tmp_path / "streams").rglob("date=*"))
+
+
+def test_text_keeps_blanks_quotes_and_line_breaks(spark, tmp_path):
+    from areaflow.sources.text import read_delimited, write_delimited
+
+    df = spark.createDataFrame([(" Alba ",), ('a "b", c',), ("two\nlines",)], "name string")
+    write_delimited(df, f"{tmp_path}/out")
+    assert sorted(r.name for r in read_delimited(spark, f"{tmp_path}/out", df.schema).collect()) == sorted(r.name for r in df.collect())
+
+
+def test_a_repeated_trip_fails_without_panel_rows(spark):
+    import datetime
+
+    from areaflow.plans.mobility import reject_repeated_trips
+
+    trip = (datetime.date(2020, 3, 1), "Alba", "Nowhere")
+    trips = spark.createDataFrame([trip, trip], "trip_date date, origin_name string, destination_name string")
+    with pytest.raises(PySparkException, match="more than once"):
+        reject_repeated_trips(trips)
+    reject_repeated_trips(trips.distinct())
