@@ -106,30 +106,25 @@ def per_origin(mobility: DataFrame) -> DataFrame:
     )
 
 
-def pivot_origins(mobility: DataFrame, origins: list[str], labels: list[str] | None = None) -> DataFrame:
-    """Wide matrix: one row per (date, destination), three columns per listed origin.
-
-    ``labels`` name the column groups (``<label>_flux``, ...); by default the origin names.
-    A destination's own column group and absent pairs are null.  A repeated (date,
-    origin, destination) anywhere in the input fails the job.  Partial aggregation keeps a
-    hub destination's many rows from meeting in one task.
+def pivot_origins(destinations: DataFrame, inflows: DataFrame, origins: list[str],
+                  labels: list[str] | None = None) -> DataFrame:
+    """Wide matrix: each destination row with three columns per listed origin.
+
+    ``destinations`` has unique (area_name, date) and ``inflows`` comes from
+    :func:`attach_origin_metrics`; only the trips of listed origins are grouped.  ``labels``
+    name the column groups (``<label>_flux``, ...); by default the origin names.  A
+    destination's own column group and absent pairs are null.
     """
     labels = labels or list(origins)
-    rows = per_origin(mobility)
-    fixed = [c for c in DESTINATION_COLUMNS if c not in ("date", "area_id")]
-    aggs = [F.max("_n").alias("_max_n")]
-    aggs += [F.max(c).alias(c) for c in fixed]
+    columns = []
     for origin, label in zip(origins, labels):
-        hit = F.col("origin_name") == F.lit(origin)
         for m in MATRIX_METRICS:
-            aggs.append(F.max(F.when(hit, F.col(f"_o_{m}"))).alias(f"{label}_{m}"))
-    wide = rows.groupBy("date", "area_id").agg(*aggs)
-    check = no_repeats(F.col("_max_n"))
-    out_cols = [c for c in DESTINATION_COLUMNS] + [f"{lab}_{m}" for lab in labels for m in MATRIX_METRICS]
-    return wide.select(
-        F.coalesce(check.cast("date"), F.col("date")).alias("date"),
-        *[c for c in out_cols if c != "date"],
-    ).select(*out_cols)
+            value = F.when(F.col("origin_name") == F.lit(origin), F.col(m if m == "flux" else f"origin_{m}"))
+            columns.append(F.max(value).alias(f"{label}_{m}"))
+    listed = inflows.where(F.col("origin_name").isin(list(origins)))
+    wide = listed.groupBy(F.col("destination_name").alias("area_name"), "date").agg(*columns)
+    return destinations.join(wide, ["area_name", "date"], "left").select(
+        *DESTINATION_COLUMNS, *[f"{label}_{m}" for label in labels for m in MATRIX_METRICS])
 
 
 def pivot_all_origins(mobility: DataFrame, origins: list[str]) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areaflow.operators.dimensions import consolidate, resolve_codes
 from areaflow.plans import inputs
 from areaflow.plans.locality import SNAPSHOT_FORMAT
 from areaflow.schemas import PANEL_COLUMNS
@@ -21,16 +20,14 @@ def _loads(note: str | None) -> list[str]:
 
 
 def _daily(spark: SparkSession, data_dir: str, feed: DataFrame) -> DataFrame:
-    resolved = resolve_codes(feed, inputs.table(spark, data_dir, "area_codes"), inputs.table(spark, data_dir, "areas"))
-    return consolidate(resolved, ["cases_new_pcr"],
-                       carry=("area_name", "region_id", "region_name")).withColumnRenamed("cases_new_pcr", "cases_new")
+    daily = inputs.daily_counts(spark, data_dir, feed, ["cases_new_pcr"], ("area_name", "region_id", "region_name"))
+    return daily.withColumnRenamed("cases_new_pcr", "cases_new")
 
 
 def publish_first_load(spark: SparkSession, data_dir: str, feed: DataFrame, root: str, load_id: str,
                        name: str = "area_panel") -> None:
     """Publish the panel of a first delivery (typed case feed rows) as table ``name``."""
-    panel = inputs.build_panel(_daily(spark, data_dir, feed), inputs.population(spark, data_dir)).select(*PANEL_COLUMNS)
-    publish(panel, root, name, note=f"loads={load_id}")
+    publish(inputs.panel_of_feed(spark, data_dir, feed).select(*PANEL_COLUMNS), root, name, note=f"loads={load_id}")
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, feed: DataFrame, root: str, load_id: str,
@@ -63,6 +60,23 @@ def merge_delivery(spark: SparkSession, data_dir: str, feed: DataFrame, root: st
     return read_latest(spark, root, name)
 
 
+def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Area-days on which two panels differ: added, removed, or revised in cases or incidence.
+
+    Both panels have unique (area_id, date).  A null incidence differs from a number only.
+    """
+    def side(panel: DataFrame, label: str) -> DataFrame:
+        return panel.select("area_id", "date", F.lit(True).alias(f"_{label}"),
+                            *[F.col(c).alias(f"{label}_{c}") for c in ("cases_new", "incidence_14")])
+
+    both = side(old, "old").join(side(new, "new"), ["area_id", "date"], "full_outer")
+    same = F.col("old_cases_new").eqNullSafe(F.col("new_cases_new")) & F.col("old_incidence_14").eqNullSafe(F.col("new_incidence_14"))
+    change = (F.when(F.col("_old").isNull(), F.lit("added")).when(F.col("_new").isNull(), F.lit("removed"))
+              .when(~same, F.lit("revised")))
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "area_id", "date", "change", "old_cases_new", "new_cases_new", "old_incidence_14", "new_incidence_14")
+
+
 SNAPSHOT_STATE_COLUMNS = ("locality_code", "snapshot_day", "locality_name", "active", "recovered", "cases", "deceased")
 
 

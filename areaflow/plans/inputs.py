@@ -31,7 +31,18 @@ def resolved_feed(spark: SparkSession, data_dir: str, strict: bool = True) -> Da
 
 def consolidated(spark: SparkSession, data_dir: str, measures=COUNT_COLUMNS, carry=()) -> DataFrame:
     """One row per area and day with the six counts summed over aliases and repeats."""
-    return consolidate(resolved_feed(spark, data_dir), measures, carry=carry)
+    return daily_counts(spark, data_dir, case_feed(spark, data_dir), measures, carry)
+
+
+def daily_counts(spark: SparkSession, data_dir: str, feed: DataFrame, measures=COUNT_COLUMNS, carry=()) -> DataFrame:
+    """Counts of typed case rows per area and day.
+
+    Rows are summed per code and day before the code and area lookups, so the lookups never
+    move raw rows, and a code holding a large share of the feed is combined in every task.
+    """
+    per_code = consolidate(feed, measures, keys=("iso_code", "date"))
+    resolved = resolve_codes(per_code, table(spark, data_dir, "area_codes"), table(spark, data_dir, "areas"))
+    return consolidate(resolved, measures, carry=carry)
 
 
 def population(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
@@ -54,13 +65,14 @@ def build_panel(daily: DataFrame, pop: DataFrame, windows=(7, 14), per: int = 10
 def panel_with_population(spark: SparkSession, data_dir: str, value: str = "cases_new_pcr",
                           year: int = 2019) -> DataFrame:
     """The area panel plus its ``population`` column, from the counts column ``value``."""
-    # Two shuffles on purpose: the daily aggregation combines repeated rows map-side, so
-    # even an area holding a large share of the feed reaches the window shuffle as at most
-    # one row per day.
-    daily = consolidate(
-        resolved_feed(spark, data_dir), [value], carry=("area_name", "region_id", "region_name")
-    ).withColumnRenamed(value, "cases_new")
-    return build_panel(daily, population(spark, data_dir, year))
+    return panel_of_feed(spark, data_dir, case_feed(spark, data_dir), value, year)
+
+
+def panel_of_feed(spark: SparkSession, data_dir: str, feed: DataFrame, value: str = "cases_new_pcr",
+                  year: int = 2019) -> DataFrame:
+    """The area panel, with ``population``, of one delivery of typed case rows."""
+    daily = daily_counts(spark, data_dir, feed, [value], ("area_name", "region_id", "region_name"))
+    return build_panel(daily.withColumnRenamed(value, "cases_new"), population(spark, data_dir, year))
 
 
 def panel(spark: SparkSession, data_dir: str, value: str = "cases_new_pcr", year: int = 2019) -> DataFrame:

@@ -92,9 +92,11 @@ def reject_repeated_trips(trips: DataFrame) -> None:
     copies.agg(F.count(flows.no_repeats(F.col("count")).cast("string"))).collect()
 
 
-def matrix_hot_from(mobility: DataFrame, origins: list[str]) -> DataFrame:
-    labels = [f"o{i + 1}" for i in range(len(origins))]
-    return flows.pivot_origins(mobility, origins, labels)
+def matrix_hot_from(panel: DataFrame, trips: DataFrame, origins: list[str]) -> DataFrame:
+    """The wide matrix of the listed origins, numbered o1, o2, ...; a repeated trip fails the job."""
+    reject_repeated_trips(trips)
+    rows = flows.attach_internal_flux(panel, trips).join(inbound_days(panel, trips), ["area_name", "date"], "left_semi")
+    return flows.pivot_origins(rows, _origin_metrics(panel, trips), origins, [f"o{i + 1}" for i in range(len(origins))])
 
 
 def mobility_matrix_hot(spark: SparkSession, data_dir: str, area_ids=range(1, 9),
@@ -106,9 +108,8 @@ def mobility_matrix_hot(spark: SparkSession, data_dir: str, area_ids=range(1, 9)
     """
     from areaflow.sources.text import read_delimited
 
-    reject_repeated_trips(inputs.table(spark, data_dir, "trips"))
     origins = hot_origins(spark, data_dir, area_ids)
-    wide = matrix_hot_from(mobility_long(spark, data_dir), origins)
+    wide = matrix_hot_from(shared_panel(spark, data_dir), inputs.table(spark, data_dir, "trips"), origins)
     path = out_dir or inputs.scratch_path(spark, "mobility_matrix_hot")
     write_delimited(wide, path)
     return read_delimited(spark, path, wide.schema).orderBy("area_name", "date")
@@ -154,6 +155,15 @@ def log_coverage(report: DataFrame, log: logging.Logger = LOG) -> None:
         log.info("%s: %d %s", row["area_name"], row["rows"], "*" if row["flagged"] else "")
 
 
+def inbound_days(panel: DataFrame, trips: DataFrame) -> DataFrame:
+    """The (area_name, date) that a trip from another area reaches whose origin has a panel row that day."""
+    origin_keys = panel.select(F.col("area_name").alias("origin_name"), F.col("date").alias("trip_date"))
+    return (
+        flows.between_areas(trips).join(origin_keys, ["origin_name", "trip_date"], "left_semi")
+        .select(F.col("destination_name").alias("area_name"), F.col("trip_date").alias("date")).distinct()
+    )
+
+
 def matrix_keys(panel: DataFrame, trips: DataFrame) -> DataFrame:
     """The (date, area_id, area_name) rows of the mobility matrix, found by existence alone.
 
@@ -162,19 +172,14 @@ def matrix_keys(panel: DataFrame, trips: DataFrame) -> DataFrame:
     distinct keys (combined map-side, so a hub destination collapses early) replace the
     full pairing of every trip, which only counting would discard.
     """
-    origin_keys = panel.select(F.col("area_name").alias("origin_name"), F.col("date").alias("trip_date"))
-    inbound = (
-        flows.between_areas(trips).join(origin_keys, ["origin_name", "trip_date"], "left_semi")
-        .select(F.col("destination_name").alias("area_name"), F.col("trip_date").alias("date")).distinct()
-    )
     own = flows.within_areas(trips).select(F.col("origin_name").alias("area_name"), F.col("trip_date").alias("date"))
     destinations = panel.select("date", "area_id", "area_name").join(own.distinct(), ["area_name", "date"], "left_semi")
-    return destinations.join(inbound, ["area_name", "date"], "left_semi").select("date", "area_id", "area_name")
+    return destinations.join(inbound_days(panel, trips), ["area_name", "date"], "left_semi").select("date", "area_id", "area_name")
 
 
 def coverage_report(spark: SparkSession, data_dir: str, log: bool = True) -> DataFrame:
     """Matrix rows per destination area, their exact median and a flag for areas off it."""
-    keys = matrix_keys(inputs.panel(spark, data_dir), inputs.table(spark, data_dir, "trips"))
+    keys = matrix_keys(shared_panel(spark, data_dir), inputs.table(spark, data_dir, "trips"))
     report = coverage_from(keys, materialize=log)
     if log:
         log_coverage(report)
@@ -190,8 +195,7 @@ def exposure_from(m: DataFrame) -> DataFrame:
     """Inbound trips and trip-weighted origin incidence per destination and day of the long
     mobility table, aggregated map-side so a hub destination costs no single task."""
     weighted = F.col("flux") * F.col("origin_incidence_14")
-    agg = m.groupBy("date", "area_id").agg(
-        F.max("area_name").alias("area_name"),
+    agg = m.groupBy("date", "area_id", "area_name").agg(
         F.max("incidence_14").alias("incidence_14"),
         F.max("flux_intra").alias("flux_intra"),
         F.coalesce(F.sum("flux"), F.lit(0.0)).alias("inbound_flux"),
@@ -310,11 +314,12 @@ def region_import_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = inputs.table(spark, data_dir, "areas")
     o = areas.select(F.col("area_name").alias("origin_name"), F.col("region_id").alias("origin_region"))
     d = areas.select(F.col("area_name").alias("destination_name"), F.col("region_id").alias("region_id"))
-    rows = om.join(o, "origin_name").join(d, "destination_name").where(F.col("origin_region") != F.col("region_id"))
-    rows = rows.withColumn("week_end", week_ending(F.col("date")))
-    per_origin_region = rows.groupBy("region_id", "week_end", "origin_region").agg(
+    # Summed per pair and week before the region lookups, so a hub's trips are combined in every task.
+    pairs = om.groupBy("origin_name", "destination_name", week_ending(F.col("date")).alias("week_end")).agg(
         F.sum("flux").alias("f"), F.sum(F.col("flux") * F.col("origin_incidence_14")).alias("w")
     )
+    rows = pairs.join(o, "origin_name").join(d, "destination_name").where(F.col("origin_region") != F.col("region_id"))
+    per_origin_region = rows.groupBy("region_id", "week_end", "origin_region").agg(F.sum("f").alias("f"), F.sum("w").alias("w"))
     agg = per_origin_region.groupBy("region_id", "week_end").agg(
         F.sum("f").alias("inbound_flux"), F.sum("w").alias("_w"), F.count(F.lit(1)).alias("origin_regions")
     )

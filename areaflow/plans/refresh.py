@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from areaflow.plans import inputs, locality, mobility
-from areaflow.sources.publish import commits, new_version, publish, read_latest
+from areaflow.sources.publish import commits, new_version, publish, read_version
 from areaflow.sources.tables import missing_tables
 
 LOG = logging.getLogger(__name__)
@@ -37,20 +37,20 @@ def check_inputs(spark: SparkSession, data_dir: str, tables=INPUT_TABLES) -> Non
         raise FileNotFoundError(f"missing inputs under {data_dir}: {', '.join(missing)}")
 
 
-def _committed_rows(spark: SparkSession, root: str, name: str, run_id: str) -> int | None:
+def _committed(spark: SparkSession, root: str, name: str, run_id: str) -> Row | None:
+    """The commit record that this run left for table ``name``."""
     log = commits(spark, root, name)
     if log is None:
         return None
-    hit = log.where(F.col("note") == F.lit(f"run={run_id}")).orderBy(F.col("version").desc()).first()
-    return None if hit is None else hit["rows"]
+    return log.where(F.col("note") == F.lit(f"run={run_id}")).orderBy(F.col("version").desc()).first()
 
 
 def refresh_outputs(spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None,
                     hook=None, log: logging.Logger = LOG) -> DataFrame:
     """Check inputs, publish the three tables, log coverage and return their row counts.
 
-    The mobility table is built from the published panel read back, so the panel is
-    computed once.  ``hook`` is passed to :func:`publish` and may stop the run.
+    The mobility table is built from the panel that this run committed, whatever other runs
+    publish meanwhile, so the panel is computed once.  ``hook`` is passed to :func:`publish` and may stop the run.
     """
     check_inputs(spark, data_dir)
     root = inputs.publish_root(spark, root)
@@ -58,17 +58,17 @@ def refresh_outputs(spark: SparkSession, data_dir: str, root: str | None = None,
     note = f"run={run_id}"
     counts = {}
 
-    def step(name: str, build) -> None:
-        done = _committed_rows(spark, root, name, run_id)
-        if done is None:
+    def step(name: str, build) -> DataFrame:
+        if _committed(spark, root, name, run_id) is None:
             publish(build(), root, name, note=note, hook=hook)
-            done = _committed_rows(spark, root, name, run_id)
-        counts[name] = done
+        done = _committed(spark, root, name, run_id)
+        counts[name] = done["rows"]
+        return read_version(spark, root, name, done["version"])
 
-    step("area_panel", lambda: inputs.panel(spark, data_dir))
-    panel = read_latest(spark, root, "area_panel")
-    step("mobility", lambda: mobility.mobility_long_from(panel, inputs.table(spark, data_dir, "trips")))
+    trips = inputs.table(spark, data_dir, "trips")
+    panel = step("area_panel", lambda: inputs.panel(spark, data_dir))
+    step("mobility", lambda: mobility.mobility_long_from(panel, trips))
     step("localities", lambda: locality.locality_table(spark, data_dir))
-    mobility.log_coverage(mobility.coverage_from(read_latest(spark, root, "mobility"), materialize=True), log)
+    mobility.log_coverage(mobility.coverage_from(mobility.matrix_keys(panel, trips), materialize=True), log)
     rows = [Row(output=name, rows=int(counts[name])) for name, _ in OUTPUTS]
     return spark.createDataFrame(rows, RESULT_SCHEMA)

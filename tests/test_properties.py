@@ -38,7 +38,7 @@ def test_flow_halves_partition_the_trips(spark, sf):
 def test_matrix_unpivots_to_the_long_table(spark, sf):
     origins = mobility.hot_origins(spark, sf)
     long = mobility.mobility_long(spark, sf).where(F.col("origin_name").isin(origins))
-    wide = mobility.matrix_hot_from(mobility.mobility_long(spark, sf), origins)
+    wide = mobility.matrix_hot_from(mobility.shared_panel(spark, sf), spark.read.parquet(f"{sf}/trips.parquet"), origins)
     parts = [
         wide.select("date", "area_id", F.lit(name).alias("origin_name"), F.col(f"o{k}_flux").alias("flux"),
                     F.col(f"o{k}_incidence_14").alias("origin_incidence_14"),
