@@ -1,4 +1,4 @@
-"""Incremental maintenance of published tables from new deliveries."""
+"""Incremental maintenance of the stored area panel from new deliveries of case rows."""
 
 from __future__ import annotations
 
@@ -6,58 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areaflow.plans import inputs
-from areaflow.plans.locality import SNAPSHOT_FORMAT
 from areaflow.schemas import PANEL_COLUMNS
-from areaflow.sources.publish import commits, latest_commit, publish, read_latest
-from areaflow.streaming.feeds import stream_home, stream_table
-from areaflow.schemas import LOCALITY_CASES
+from areaflow.session import materialize
+from areaflow.streaming.tables import ROWS_PER_BUCKET, merge_rows, read_stored
 
-
-def _loads(note: str | None) -> list[str]:
-    if not note or not note.startswith("loads="):
-        return []
-    return [x for x in note[len("loads="):].split(",") if x]
-
-
-def _daily(spark: SparkSession, data_dir: str, feed: DataFrame) -> DataFrame:
-    daily = inputs.daily_counts(spark, data_dir, feed, ["cases_new_pcr"], ("area_name", "region_id", "region_name"))
-    return daily.withColumnRenamed("cases_new_pcr", "cases_new")
-
-
-def publish_first_load(spark: SparkSession, data_dir: str, feed: DataFrame, root: str, load_id: str,
-                       name: str = "area_panel") -> None:
-    """Publish the panel of a first delivery (typed case feed rows) as table ``name``."""
-    publish(inputs.panel_of_feed(spark, data_dir, feed).select(*PANEL_COLUMNS), root, name, note=f"loads={load_id}")
+AREA = ("area_id", "area_name", "region_id", "region_name")
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, feed: DataFrame, root: str, load_id: str,
-                   name: str = "area_panel") -> DataFrame:
-    """Merge a newer delivery of case rows into the stored panel by (area_id, date).
-
-    The delivery's daily counts are added to the stored ones; every area the delivery
-    touches is then rebuilt from its merged counts, since one new day changes all later
-    cumulative, growth and window values.  Other areas keep their stored rows.  The
-    commit records the loads applied, and applying a load again changes nothing.
+                   name: str = "area_panel", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Merge a delivery of typed case rows into the stored panel by (area_id, date).
+
+    The first delivery creates the panel.  Later ones add their daily counts to the stored
+    ones, and every area that the delivery touches is rebuilt from its merged counts, since
+    one new day changes all later cumulative, growth and window values.  Areas in other key
+    buckets keep their files.  The commit records ``load_id``; applying a load again changes
+    nothing.
     """
-    head = latest_commit(spark, root, name)
-    if head is None:
-        raise FileNotFoundError(f"no stored panel {name} under {root}")
-    applied = _loads(head["note"])
-    if load_id in applied:
-        return read_latest(spark, root, name)
-    stored = read_latest(spark, root, name)
-    new_daily = _daily(spark, data_dir, feed)
-    affected = new_daily.select("area_id").distinct()
-    old_daily = stored.join(affected, "area_id", "left_semi").select(
-        "area_id", "area_name", "region_id", "region_name", "date", "cases_new"
-    )
-    merged = old_daily.unionByName(new_daily).groupBy(
-        "area_id", "area_name", "region_id", "region_name", "date"
-    ).agg(F.sum("cases_new").alias("cases_new"))
-    rebuilt = inputs.build_panel(merged, inputs.population(spark, data_dir)).select(*PANEL_COLUMNS)
-    kept = stored.join(affected, "area_id", "left_anti")
-    publish(kept.unionByName(rebuilt), root, name, note="loads=" + ",".join([*applied, load_id]))
-    return read_latest(spark, root, name)
+    daily = inputs.daily_counts(spark, data_dir, feed, ["cases_new_pcr"], AREA[1:]).withColumnRenamed("cases_new_pcr", "cases_new")
+    pop = inputs.population(spark, data_dir)
+
+    def rebuild(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        if stored is None:
+            return inputs.build_panel(new, pop).select(*PANEL_COLUMNS)
+        areas = new.select("area_id").distinct()
+        old = stored.join(areas, "area_id", "left_semi").select(*new.columns)
+        merged = old.unionByName(new).groupBy(*AREA, "date").agg(F.sum("cases_new").alias("cases_new"))
+        kept = stored.join(areas, "area_id", "left_anti").select(*PANEL_COLUMNS)
+        return kept.unionByName(inputs.build_panel(merged, pop).select(*PANEL_COLUMNS))
+
+    merge_rows(root, name, materialize(daily, "delivery"), ["area_id"], load_id, rebuild, rows_per_bucket)
+    return read_stored(spark, root, name).select(*PANEL_COLUMNS)
 
 
 def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -75,50 +54,3 @@ def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
               .when(~same, F.lit("revised")))
     return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
         "area_id", "date", "change", "old_cases_new", "new_cases_new", "old_incidence_14", "new_incidence_14")
-
-
-SNAPSHOT_STATE_COLUMNS = ("locality_code", "snapshot_day", "locality_name", "active", "recovered", "cases", "deceased")
-
-
-def latest_snapshots(rows: DataFrame) -> DataFrame:
-    """One row per locality: the newest snapshot day, then most cases, then most deceased.
-
-    A max over structs, combined map-side; the result does not depend on row order.
-    """
-    return rows.groupBy("locality_code").agg(
-        F.max(F.struct("snapshot_day", "cases", "deceased", "locality_name", "active", "recovered")).alias("_w")
-    ).select("locality_code", "_w.*").select(*SNAPSHOT_STATE_COLUMNS)
-
-
-def upsert_snapshots(current: DataFrame | None, snapshot: DataFrame) -> DataFrame:
-    """Merge snapshot rows (feed columns) into a current-state table of localities."""
-    rows = snapshot.select(
-        "locality_code", F.to_date("snapshot_date", SNAPSHOT_FORMAT).alias("snapshot_day"), "locality_name",
-        "active", "recovered", "cases", "deceased",
-    )
-    if current is not None:
-        rows = current.select(*SNAPSHOT_STATE_COLUMNS).unionByName(rows)
-    return latest_snapshots(rows)
-
-
-def locality_snapshot_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Current state of every locality, kept by merging each streamed delivery of
-    snapshots into the stored table as an upsert keyed by locality code."""
-    home = stream_home(spark, "locality_state", data_dir, root)
-    src = stream_table(spark, data_dir, "locality_cases", LOCALITY_CASES)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        tag = f"batch={batch_id}"
-        log = commits(s, home, "state")
-        if log is not None and log.where(F.col("note") == tag).limit(1).count() > 0:
-            return
-        current = read_latest(s, home, "state") if log is not None else None
-        publish(upsert_snapshots(current, batch), home, "state", note=tag)
-
-    q = (src.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/_checkpoints/state")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return read_latest(spark, home, "state").select(*SNAPSHOT_STATE_COLUMNS)

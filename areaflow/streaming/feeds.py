@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from areaflow.functions import week_ending
 from areaflow.operators.dimensions import decode_codes
 from areaflow.plans import inputs
+from areaflow.plans.incremental import merge_delivery
 from areaflow.plans.locality import SNAPSHOT_FORMAT
 from areaflow.schemas import CASE_REPORTS, COUNT_COLUMNS, LOCALITY_CASES, PANEL_COLUMNS, TRIPS
-from areaflow.session import shared_dir
-from areaflow.sources.publish import read_latest
-from areaflow.streaming.tables import upsert
+from areaflow.session import materialize, shared_dir
+from areaflow.sources.text import bind_case_feed
+from areaflow.streaming.tables import merge_rows, read_stored, upsert
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -74,7 +75,7 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     """Ingest trips as a stream into a table partitioned by day; trips naming unknown
     areas go to quarantine."""
     home = stream_home(spark, "trip_ingest", data_dir, root)
-    names = inputs.table(spark, data_dir, "areas").select("area_name")
+    names = inputs.table(spark, data_dir, "areas").select("area_name").distinct()
     src = stream_table(spark, data_dir, "trips", TRIPS)
     o = names.select(F.col("area_name").alias("origin_name"), F.lit(True).alias("_o"))
     d = names.select(F.col("area_name").alias("destination_name"), F.lit(True).alias("_d"))
@@ -115,12 +116,12 @@ def stream_area_totals(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, home, "totals", batch, ["area_id"], f"batch={batch_id}")
+        upsert(home, "totals", materialize(batch, "totals"), ["area_id"], f"batch={batch_id}")
 
     q = (totals.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", f"{home}/_checkpoints/totals").trigger(availableNow=True).start())
     _run(q)
-    return read_latest(spark, home, "totals").select("area_id", "cases_total", "first_date", "last_date", "report_rows")
+    return read_stored(spark, home, "totals").select("area_id", "cases_total", "first_date", "last_date", "report_rows")
 
 
 def stream_weekly_region_cases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -131,114 +132,92 @@ def stream_weekly_region_cases(spark: SparkSession, data_dir: str, root: str | N
     ).agg(F.coalesce(F.sum("cases_new_pcr"), F.lit(0)).alias("cases_pcr"), F.count(F.lit(1)).alias("report_rows"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, home, "weekly", batch, ["region_id", "week_end"], f"batch={batch_id}")
+        upsert(home, "weekly", materialize(batch, "weekly"), ["region_id", "week_end"], f"batch={batch_id}", by=["week_end"])
 
     q = (weekly.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", f"{home}/_checkpoints/weekly").trigger(availableNow=True).start())
     _run(q)
-    return read_latest(spark, home, "weekly").select("region_id", "week_end", "cases_pcr", "report_rows")
+    return read_stored(spark, home, "weekly").select("region_id", "week_end", "cases_pcr", "report_rows")
 
 
-AREA_BUCKETS = 64
-
-
-def stream_area_incidence(spark: SparkSession, data_dir: str, root: str | None = None,
-                          buckets: int = AREA_BUCKETS) -> DataFrame:
+def stream_area_incidence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the area panel current from the streamed feed.
 
-    Each micro-batch is resolved to areas (unknown codes fail, as in the batch panel) and
-    stored partitioned by a hash bucket of the area.  The panel of every area the batch
-    touches is then rebuilt from the stored rows of its bucket only, since one late row
-    changes every later cumulative, growth and window value of its area; other areas keep
-    their stored rows.  Replaying a batch rewrites its own folder and is skipped by the
-    panel's commit tag.
+    Each micro-batch is summed per area and day (unknown codes fail, as in the batch panel)
+    and merged into the stored panel as a delivery: the areas it touches are rebuilt from
+    their stored daily counts, and no earlier case row is read again.  A replayed batch is
+    skipped by its commit tag.
     """
-    from areaflow.operators.dimensions import consolidate, resolve_codes
-    from areaflow.sources.text import bind_case_feed
-
     home = stream_home(spark, "area_incidence", data_dir, root)
-    pop = inputs.population(spark, data_dir)
     src = stream_table(spark, data_dir, "case_reports", CASE_REPORTS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        resolved = resolve_codes(
-            bind_case_feed(batch), inputs.table(s, data_dir, "area_codes"), inputs.table(s, data_dir, "areas")
-        ).withColumn("bucket", F.pmod(F.xxhash64("area_id"), F.lit(buckets)))
-        stored = f"{home}/feed/batch_id={batch_id}"
-        resolved.write.mode("overwrite").partitionBy("bucket").parquet(stored)
-        mine = s.read.parquet(stored)
-        touched = sorted(r[0] for r in mine.select("bucket").distinct().collect())
-        if not touched:
-            return
-        affected = mine.select("area_id").distinct()
-        rows = s.read.parquet(f"{home}/feed").where(F.col("bucket").isin(touched)).join(affected, "area_id", "left_semi")
-        daily = consolidate(rows, ["cases_new_pcr"], carry=("area_name", "region_id", "region_name"))
-        panel = inputs.build_panel(daily.withColumnRenamed("cases_new_pcr", "cases_new"), pop).select(*PANEL_COLUMNS)
-        upsert(s, home, "panel", panel, ["area_id"], f"batch={batch_id}")
+        merge_delivery(batch.sparkSession, data_dir, bind_case_feed(batch), home, f"batch={batch_id}", name="panel")
 
     q = (src.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/_checkpoints/panel")
          .trigger(availableNow=True).start())
     _run(q)
-    return read_latest(spark, home, "panel").select(*PANEL_COLUMNS)
+    return read_stored(spark, home, "panel").select(*PANEL_COLUMNS)
 
 
-def snapshot_differences():
-    """Per-locality state update for the streamed snapshots, run inside tasks.
-
-    State holds the locality's snapshot days and their largest cumulative cases.  A batch
-    may add or raise any day, late ones included; the rows emitted are the changed days
-    and the day after each of them, whose difference moves too.  A nested function, so it
-    ships to the Python workers by value.
-    """
-
-    def update(key, batches, state):
-        import pandas as pd
-
-        code = key[0]
-        known = dict(zip(*state.get)) if state.exists else {}
-        changed = set()
-        for pdf in batches:
-            for day, cases in zip(pdf["snapshot_day"], pdf["cases"]):
-                if day not in known or cases > known[day]:
-                    known[day] = int(cases)
-                    changed.add(day)
-        order = sorted(known)
-        state.update((order, [known[d] for d in order]))
-        rows = []
-        for i, day in enumerate(order):
-            if day in changed or (i > 0 and order[i - 1] in changed):
-                prev = known[order[i - 1]] if i > 0 else None
-                rows.append((code, day, known[day], None if prev is None else known[day] - prev))
-        yield pd.DataFrame(rows, columns=["locality_code", "snapshot_day", "cases", "new_cases"])
-
-    return update
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = stream_table(spark, data_dir, "locality_cases", LOCALITY_CASES)
+    return src.withColumn("snapshot_day", F.to_date("snapshot_date", SNAPSHOT_FORMAT))
 
 
 def stream_locality_weekly_new(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Weekly new cases per locality from streamed cumulative snapshots.
 
-    A stateful stream keyed by locality (``applyInPandasWithState``) keeps each locality's
-    snapshots in the state store, bounded by its number of snapshots, and emits the rows
-    whose values changed; each micro-batch upserts them by (locality, snapshot day).
+    The stored table holds the largest cumulative count per locality and snapshot day, in
+    buckets by day, so a new snapshot rewrites no earlier one.  The differences between
+    consecutive snapshots are taken on reading: a late snapshot moves the one after it too.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     home = stream_home(spark, "locality_weekly_new", data_dir, root)
-    src = stream_table(spark, data_dir, "locality_cases", LOCALITY_CASES)
-    rows = src.select("locality_code", F.to_date("snapshot_date", SNAPSHOT_FORMAT).alias("snapshot_day"), "cases")
-    changes = rows.groupBy("locality_code").applyInPandasWithState(
-        snapshot_differences(),
-        "locality_code string, snapshot_day date, cases long, new_cases long",
-        "days array<date>, cases array<long>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    keys = ["locality_code", "snapshot_day"]
+
+    def largest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max("cases").alias("cases"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, home, "weekly_new", batch, ["locality_code", "snapshot_day"], f"batch={batch_id}")
+        merge_rows(home, "snapshots", materialize(largest(batch), "snapshots"), ["snapshot_day"], f"batch={batch_id}",
+                   lambda stored, new: largest(stored.unionByName(new)) if stored is not None else new)
+
+    q = (_snapshots(spark, data_dir).writeStream.foreachBatch(merge)
+         .option("checkpointLocation", f"{home}/_checkpoints/snapshots").trigger(availableNow=True).start())
+    _run(q)
+    before = F.lag("cases").over(Window.partitionBy("locality_code").orderBy("snapshot_day"))
+    return read_stored(spark, home, "snapshots").select(*keys, "cases", (F.col("cases") - before).alias("new_cases"))
+
+
+SNAPSHOT_STATE_COLUMNS = ("locality_code", "snapshot_day", "locality_name", "active", "recovered", "cases", "deceased")
+
+
+def latest_snapshots(rows: DataFrame) -> DataFrame:
+    """One row per locality: the newest snapshot day, then most cases, then most deceased.
+
+    A max over structs, combined map-side; the result does not depend on row order.
+    """
+    return rows.groupBy("locality_code").agg(
+        F.max(F.struct("snapshot_day", "cases", "deceased", "locality_name", "active", "recovered")).alias("_w")
+    ).select("locality_code", "_w.*").select(*SNAPSHOT_STATE_COLUMNS)
+
+
+def locality_snapshot_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Current state of every locality, kept by merging streamed snapshots into a stored table.
 
-    q = (changes.writeStream.outputMode("update").foreachBatch(merge)
-         .option("checkpointLocation", f"{home}/_checkpoints/weekly_new").trigger(availableNow=True).start())
+    The snapshots of a delivery are merged one date at a time, in date order, each as a commit
+    of its own; a stopped delivery goes on at the first date that is not committed.
+    """
+    home = stream_home(spark, "locality_state", data_dir, root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch.select(*SNAPSHOT_STATE_COLUMNS), "snapshots")
+        for (day,) in rows.select("snapshot_day").distinct().orderBy("snapshot_day").collect():
+            snapshot = rows.where(F.col("snapshot_day").eqNullSafe(F.lit(day)))
+            merge_rows(home, "state", snapshot, ["locality_code"], f"batch={batch_id} day={day}",
+                       lambda stored, new: latest_snapshots(stored.unionByName(new) if stored is not None else new))
+
+    q = (_snapshots(spark, data_dir).writeStream.foreachBatch(merge)
+         .option("checkpointLocation", f"{home}/_checkpoints/state").trigger(availableNow=True).start())
     _run(q)
-    return read_latest(spark, home, "weekly_new").select("locality_code", "snapshot_day", "cases", "new_cases")
+    return read_stored(spark, home, "state").select(*SNAPSHOT_STATE_COLUMNS)

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from areaflow.plans import area
-from areaflow.plans.incremental import locality_snapshot_upsert
-from areaflow.streaming import feeds
+from areaflow.schemas import TABLES
+from areaflow.streaming import feeds, tables
 from tests.conftest import data_root
 
 OTHER = ("areas", "area_codes", "area_census", "locality_census", "locality_shapes")
@@ -77,8 +77,8 @@ def test_snapshot_upsert_ignores_arrival_order(spark, tmp_path):
     late_first = [d for d in days if d.startswith("3")] + [d for d in days if not d.startswith("3")]
     for i, chunk in enumerate([late_first[:20], late_first[20:40], late_first[40:]]):
         cases.where(F.col("snapshot_date").isin(chunk)).write.parquet(str(tmp_path / f"locality_cases-{i}.parquet"))
-    got = locality_snapshot_upsert(spark, str(tmp_path), root=str(tmp_path / "out"))
-    whole = locality_snapshot_upsert(spark, src, root=str(tmp_path / "out_whole"))
+    got = feeds.locality_snapshot_upsert(spark, str(tmp_path), root=str(tmp_path / "out"))
+    whole = feeds.locality_snapshot_upsert(spark, src, root=str(tmp_path / "out_whole"))
     assert _rows(got) == _rows(whole)
 
 
@@ -95,3 +95,50 @@ def test_stream_weekly_new_with_late_snapshots(spark, tmp_path):
         cases.where(F.col("snapshot_date").isin(chunk)).write.parquet(str(tmp_path / f"locality_cases-{i}.parquet"))
         got = feeds.stream_locality_weekly_new(spark, str(tmp_path), root=out)
     assert_same(got, duck(src), R.STREAM_LOCALITY_WEEKLY_NEW_SQL)
+
+
+def _parts(spark, root, name):
+    """Version of each bucket after every commit, oldest first."""
+    log = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/{name}/commits").orderBy("version")
+    return [{p["bucket"]: p["version"] for p in r["parts"]} for r in log.collect()]
+
+
+def test_merge_rewrites_only_touched_buckets_and_applies_a_batch_once(spark, tmp_path):
+    root = str(tmp_path)
+    first = spark.range(400).select("id", (F.col("id") * 2).alias("value"))
+    change = spark.createDataFrame([(7, -1), (7_000, 5)], "id long, value long")
+    tables.upsert(root, "t", first, ["id"], "one", rows_per_bucket=30)
+    tables.upsert(root, "t", change, ["id"], "two", rows_per_bucket=30)
+    tables.upsert(root, "t", change.withColumn("value", F.lit(9).cast("long")), ["id"], "two", rows_per_bucket=30)
+    before, after = _parts(spark, root, "t")
+    assert len(before) > 8
+    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
+    expected = {i: i * 2 for i in range(400)} | {7: -1, 7_000: 5}
+    assert {r["id"]: r["value"] for r in tables.read_stored(spark, root, "t").collect()} == expected
+
+
+def test_buckets_grow_with_the_table_and_lose_no_row(spark, tmp_path):
+    root = str(tmp_path)
+    tables.upsert(root, "t", spark.range(0).withColumn("value", F.lit(0)), ["id"], "empty", rows_per_bucket=50)
+    assert tables.read_stored(spark, root, "t").count() == 0
+    for i in range(4):
+        tables.upsert(root, "t", spark.range(i * 90, i * 90 + 100).withColumn("value", F.lit(i)), ["id"], f"load {i}", rows_per_bucket=50)
+    got = {r["id"]: r["value"] for r in tables.read_stored(spark, root, "t").collect()}
+    assert got == {i: min(i // 90, 3) for i in range(370)}
+    assert len(_parts(spark, root, "t")[-1]) >= 7
+
+
+def test_late_and_corrected_snapshots_of_one_locality(spark, table_dir, tmp_path):
+    def row(day, cases, deceased=0):
+        return {"snapshot_date": day, "locality_code": "001", "locality_name": "Alba", "active": 1, "recovered": 0,
+                "cases": cases, "deceased": deceased}
+
+    schema = TABLES["locality_cases"]
+    rows = [row("05/01/2021", 10), row("19/01/2021", 30), row("12/01/2021", 25), row("12/01/2021", 24, 3), row("05/01/2021", 10)]
+    folder = table_dir("locality_cases", [tuple(r.get(c) for c in schema.fieldNames()) for r in rows])
+    new = feeds.stream_locality_weekly_new(spark, folder, root=str(tmp_path / "new"))
+    assert [(r["snapshot_day"].day, r["cases"], r["new_cases"]) for r in new.orderBy("snapshot_day").collect()] == [
+        (5, 10, None), (12, 25, 15), (19, 30, 5)]
+    state = feeds.locality_snapshot_upsert(spark, folder, root=str(tmp_path / "state")).collect()
+    assert [(r["snapshot_day"].day, r["cases"]) for r in state] == [(19, 30)]
+    assert len(_parts(spark, next((tmp_path / "state" / "locality_state").iterdir()), "state")) == 3
