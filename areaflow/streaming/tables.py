@@ -31,10 +31,9 @@ def _head(spark: SparkSession, root: str, name: str, tag: str | None = None) ->
         log = spark.read.schema(COMMIT).option("recursiveFileLookup", "true").parquet(f"{root}/{name}/commits")
     except AnalysisException:
         return None, False
-    found = log.agg(F.max("version").alias("newest"), F.coalesce(F.bool_or(F.col("note") == F.lit(tag)), F.lit(False)).alias("applied")).first()
-    if found["newest"] is None:
-        return None, False
-    return log.where(F.col("version") == found["newest"]).first(), found["applied"]
+    newest = F.max_by(F.struct("*"), "version").alias("newest")
+    found = log.coalesce(1).agg(newest, F.bool_or(F.col("note") == F.lit(tag)).alias("applied")).first()
+    return found["newest"], bool(found["applied"])
 
 
 def _read(spark: SparkSession, root: str, name: str, head: Row, buckets: set[int] | None = None) -> DataFrame:
