@@ -102,3 +102,18 @@ def test_refresh_from_text_writes_labelled_tables(spark, tmp_path):
     assert locs.columns == list(LOCALITY_LABELS.values())
     row = locs.where("Codigo = '00101'").first()
     assert row["Municipio"] == "Uno" and float(row["incidence 100k"]) == 250.0
+    wide = refresh_from_text(spark, paths, str(tmp_path / "with_matrix"), matrix_origins=["Bera"]).where("output = 'mobility_matrix'")
+    assert [r["rows"] for r in wide.collect()] == [8]
+    matrix = spark.read.option("header", "true").csv(str(tmp_path / "with_matrix" / "mobility_matrix"))
+    assert {float(r["o1_flux"]) for r in matrix.collect()} == {5.0}
+
+
+def test_refresh_from_text_names_every_missing_feed(spark, tmp_path):
+    from areaflow.plans.textfeeds import refresh_from_text
+
+    names = ["cases", "codes", "dimension", "census", "trips", "locality_population", "locality_snapshot"]
+    paths = {name: _write(tmp_path, name, "a\n") if name == "codes" else str(tmp_path / name) for name in names}
+    with pytest.raises(FileNotFoundError) as error:
+        refresh_from_text(spark, paths, str(tmp_path / "out"))
+    assert all((f"{name} (" in str(error.value)) == (name != "codes") for name in names)
+    assert not (tmp_path / "out").exists()
