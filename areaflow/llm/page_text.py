@@ -1,20 +1,20 @@
 """Main text of web pages, by the template that pages of one host share.
 
-A host's pages are filled from a template.  Opening tags with equal occurrence vectors, that is
-the same counts on the same pages, form an equivalence class (Arasu and Garcia-Molina, 2003).
-The classes whose tags stand once on a page are the template: their elements nest and frame the
-slots that pages fill, while tags of the text itself repeat or come and go.  The slots inside
-the article, and outside menus and the like, hold the main text.
-
-Counts per host are summed in Spark, with an order-free hash standing for each vector, so a host
-may hold any share of all pages.
+A host's pages are filled from a template (Arasu and Garcia-Molina, 2003).  Its tokens are the
+framing elements, told apart by their path, and the blocks of text that most pages share.  Text
+that differs from page to page fills the template's slots.  The slot with most of it is the main
+one; the article around it is the main text, without parts that hold mostly shared text or
+links.  Names such as *comments* decide only about parts that differ like the text itself.
+
+Counts per host are summed in Spark, so a host may hold any share of all pages.  A page that
+lacks its host's main slot, or is the only one of its host, is judged by its own tags.
 """
 
 from __future__ import annotations
 
 import html
 import re
-import zlib
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,110 +26,195 @@ from areaflow.llm.texts import slices
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 BLOCKS = set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table td th tr ul".split())
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
+OUTER = set("html body main article".split())  # never judged by name
 ASIDE = set("nav footer aside form button head dialog menu".split())
-ASIDE_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|menu|nav\w*|breadcrumbs?|sidebar|widget|footer|comments?|replies|disqus|share|social|related)(?:$|[\s_-])", re.I)
-ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:main|article|post|entry|story|content)(?:$|[\s_-])", re.I)
+FRAMES = OUTER | ASIDE | {"div", "section", "header"}
+ASIDE_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|menu|nav\w*|breadcrumbs?|sidebar|widget|footer|comments?|replies|disqus|share|social|related(?:[_-](?:posts?|articles?|stories|links?|content))?(?=$|\s))(?:$|[\s_-])", re.I)
+DEPTH = 64   # elements nested deeper belong to the one around them
+RARE = 0.1   # elements on a smaller share of a host's pages are no part of its template
 
 
-def opening(match: re.Match) -> tuple[str, str]:
-    """Tag name and marks of an opening tag: the words of its class, id and role."""
-    return match[3].lower(), " ".join(filter(None, (a or b or c for a, b, c in MARK.findall(match[4])))) if "=" in match[4] else ""
+def step(path: str, name: str, tag: str) -> str:
+    """Path of an element: its name and first mark, with an exclamation mark if it is named as an aside."""
+    if name in OUTER:
+        own = name
+    elif name in ASIDE or name == "header" and not article(path):
+        own = name + "!"
+    else:
+        marks = " ".join(a or b or c for a, b, c in MARK.findall(tag)) if "=" in tag else ""
+        first = re.search(r"[\w-]+", marks)
+        own = f"{name}.{re.sub(r'[0-9]+', '0', first[0]) if first else ''}{'!' * bool(ASIDE_WORDS.search(marks))}"
+    return f"{path}>{own}"
 
 
-def templates(pages: DataFrame) -> DataFrame:
-    """(host, template): opening tags, with their marks, that frame the pages of each host."""
+def around(path: str) -> list[str]:
+    """The path and those of all elements around it, innermost first."""
+    out = [path]
+    while path:
+        path = path.rpartition(">")[0]
+        out.append(path)
+    return out
 
-    def count(batches):
-        for batch in slices(batches, "html"):
-            sums: dict[tuple, list[int]] = {}
-            for host, page, source in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
-                seen: dict[str, int] = {}
-                for match in TAG.finditer((source or b"").decode("utf-8", "replace")):
-                    if match[3] and not match[2]:
-                        tag = "|".join(opening(match))
-                        seen[tag] = seen.get(tag, 0) + 1
-                for tag, times in seen.items():
-                    total = sums.setdefault((host, tag), [0, 0, 0])
-                    total[0] += 1
-                    total[1] += times
-                    total[2] += zlib.crc32(b"%d %d" % (page, times))
-                total = sums.setdefault((host, ""), [0, 0, 0])
-                total[0] += 1
-            keys = list(sums)
-            yield pa.record_batch([pa.array([h for h, _ in keys], pa.string()), pa.array([t for _, t in keys], pa.string()),
-                                   *(pa.array([sums[k][i] for k in keys], pa.int64()) for i in range(3))],
-                                  names=["host", "tag", "pages", "times", "vector"])
-
-    tags = pages.mapInArrow(count, "host string, tag string, pages long, times long, vector long").groupBy("host", "tag").agg(
-        *[F.sum(c).alias(c) for c in ("pages", "times", "vector")])
-    # One class per vector; a class of the template stands once on each page that has it, and on most pages.
-    classes = tags.where("tag != ''").groupBy("host", "pages", "times", "vector").agg(F.collect_list("tag").alias("tags"))
-    known = tags.where("tag = ''").select("host", F.col("pages").alias("of"))
-    framing = classes.where("times = pages").join(known, "host").where("2 * pages > of")
-    return framing.groupBy("host").agg(F.flatten(F.collect_list("tags")).alias("template"))
-
-
-def main_text(source: str, template: frozenset[str]) -> str:
-    """The article's blocks, one a line, decoded and with single spaces.
-
-    Framing elements and elements named as no part of the text are followed from their opening
-    tag to the closing tag that balances it; other tags may be left open or wrongly nested.
+
+def article(path: str) -> str:
+    """Path of the outermost article or main element around a path, or an empty one."""
+    return next((p for p in reversed(around(path)) if p.endswith((">article", ">main"))), "")
+
+
+def blocks(source: str) -> tuple[list[tuple[str, str, int]], dict[str, list[int]]]:
+    """A page's blocks of text as (path, text, characters outside links), and the characters in each element, all and outside links.
+
+    Tags other than framing ones may be left open or wrongly nested.
     """
-    blocks: list[tuple[bool, str]] = []
-    text: list[str] = []
-    stack: list[list] = []  # name, depth among elements of this name, whether it is an article or left out
-    at, has_article = 0, False
+    found: list[tuple[str, str, int]] = []
+    sizes: dict[str, list[int]] = {"": [0, 0]}
+    stack, text = [("", "")], []
+    at = linked = 0
+    link = False
 
     def close_block():
+        nonlocal linked
         if text:
-            joined = " ".join(html.unescape("".join(text)).split())
-            if joined and not any(kind == "aside" for _, _, kind in stack):
-                blocks.append((any(kind == "article" for _, _, kind in stack), joined))
+            joined = " ".join("".join(text).split())
+            if joined:
+                path, prose = stack[-1][1], max(0, len(joined) - linked)
+                found.append((path, joined, prose))
+                sizes[path][0] += len(joined)
+                sizes[path][1] += prose
             text.clear()
+        linked = 0
 
     for match in TAG.finditer(source):
-        text.append(source[at:match.start()])
+        if match.start() > at:
+            text.append(source[at:match.start()])
+            linked += link * (match.start() - at)
         at = match.end()
         if not match[3]:
             if match[1] and match[1].lower() == "title":
                 close_block()
             continue
-        name, marks = opening(match) if not match[2] else (match[3].lower(), "")
-        if name in BLOCKS:
+        name = match[3].lower()
+        if name in BLOCKS or name in FRAMES:
             close_block()
         elif name == "br":
             text.append(" ")
-        if name in VOID or match[4].endswith("/"):
-            continue
-        if match[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    stack[i][1] -= 1
-                    if stack[i][1] == 0:
-                        close_block()
-                        del stack[i:]
-                    break
+        elif name == "a":
+            link = not match[2]
+        if name not in FRAMES or match[4].endswith("/"):
             continue
-        inside = any(kind == "article" for _, _, kind in stack)
-        kind = None
-        if name in ASIDE or ASIDE_WORDS.search(marks) or name == "header" and not inside:
-            kind = "aside"
-        elif f"{name}|{marks}" in template or not template:
-            if name in ("article", "main") or name in ("div", "section") and ARTICLE_WORDS.search(marks):
-                kind = "article"
-        if kind:
-            close_block()
-            stack.append([name, 1, kind])
-            has_article |= kind == "article"
-        else:
-            for i in range(len(stack) - 1, -1, -1):
+        if not match[2]:
+            if name == "body":
+                del stack[1 + (len(stack) > 1 and stack[1][0] == "html"):]
+            path = stack[-1][1]
+            if len(stack) <= DEPTH:
+                path = step(path, name, match[4])
+                sizes.setdefault(path, [0, 0])
+            stack.append((name, path))
+        elif name not in ("html", "body"):
+            for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == name:
-                    stack[i][1] += 1
+                    del stack[i:]
+                    link = False
                     break
     text.append(source[at:])
     close_block()
-    return "\n".join(t for inside, t in blocks if inside or not has_article)
+    for path in reversed(list(sizes)):  # an element comes after those around it
+        if path:
+            for k in (0, 1):
+                sizes[path.rpartition(">")[0]][k] += sizes[path][k]
+    return found, sizes
+
+
+def judged(sizes: dict[str, list[int]], shared: dict[str, int]) -> tuple[str, list[str]]:
+    """The main slot's path, and the paths of elements that are no part of the main text.
+
+    ``shared`` has the characters outside links that most pages share, by the element right around them.
+    """
+    own, fixed = {p: prose for p, (_, prose) in sizes.items()}, dict.fromkeys(sizes, 0)
+    for path, (_, prose) in sizes.items():
+        if path:
+            outer = next((p for p in around(path)[1:] if p in sizes), "")
+            own[outer] -= prose
+    differing = dict(own)
+    for path, size in shared.items():
+        inner = [p for p in around(path) if p in sizes]
+        if inner:
+            differing[inner[0]] -= size
+        for p in inner:
+            fixed[p] += size
+
+    def weight(path: str) -> tuple[float, str]:
+        # Comments can outgrow the article, and a footer a very short one, so slots named as asides need far more text.
+        named = [part for part in path.split(">") if part.endswith("!")]
+        return (max(differing[path], 0) + own[path] / 100) * (1 if not named else 0.1 if all("." in part for part in named) else 0.001), path
+
+    main = max(sizes, key=weight)
+    kept = set(around(main))
+    return main, sorted(p for p, (size, prose) in sizes.items() if p not in kept and p.rpartition(">")[2] not in OUTER and (
+        p.endswith("!") or 2 * prose < size or 0 < prose < 2 * fixed[p]))
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """(host, main, known, aside): main slot, template elements, and those of them to leave out, for hosts of several pages."""
+
+    def count(batches):
+        for batch in slices(batches, "html"):
+            sums: dict[tuple, list[int]] = {}
+
+            def add(key, *values):
+                total = sums.setdefault(key, [0, 0, 0])
+                for k, value in enumerate(values):
+                    total[k] += value
+
+            for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                found, sizes = blocks((source or b"").decode("utf-8", "replace"))
+                for path, (size, prose) in sizes.items():
+                    add((host, path, b""), 1, size, prose)
+                for path, text, prose in set(found):
+                    add((host, path, blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()), 1, len(text), prose)
+            yield pa.record_batch([*(pa.array([key[i] for key in sums], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.binary()))),
+                                   *(pa.array([total[i] for total in sums.values()], pa.int64()) for i in range(3))],
+                                  names=["host", "path", "block", "pages", "size", "prose"])
+
+    def judge(batches):
+        for batch in batches:
+            rows = []
+            for host, tokens in zip(batch.column("host").to_pylist(), batch.column("tokens").to_pylist()):
+                sizes = {t["path"]: [t["size"], t["prose"]] for t in tokens if not t["block"]}
+                shared: dict[str, int] = {}
+                for t in tokens:
+                    if t["block"]:
+                        shared[t["path"]] = shared.get(t["path"], 0) + t["prose"]
+                rows.append((host, *judged(sizes, shared), sorted(sizes)))
+            yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.string())))],
+                                  names=["host", "main", "aside", "known"])
+
+    tokens = pages.mapInArrow(count, "host string, path string, block binary, pages long, size long, prose long").groupBy("host", "path", "block").agg(
+        *[F.sum(c).alias(c) for c in ("pages", "size", "prose")]).where("pages > 1")
+    known = tokens.where("path = '' AND block = X''").select("host", F.col("pages").alias("of"))
+    # Two pages can be copies, so text counts as shared from three pages on.
+    framing = tokens.join(known, "host").where(F.when(F.col("block") == F.lit(b""), F.col("pages") >= RARE * F.col("of")).otherwise((F.col("of") > 2) & (2 * F.col("pages") > F.col("of"))))
+    return framing.groupBy("host").agg(F.collect_list(F.struct("path", "block", "size", "prose")).alias("tokens")).mapInArrow(
+        judge, "host string, main string, aside array<string>, known array<string>")
+
+
+def main_text(source: str, main: str | None = None, aside: list[str] = (), known: list[str] = ()) -> str:
+    """The main text's blocks, one a line, decoded and with single spaces."""
+    found, sizes = blocks(source)
+    if main not in sizes:
+        main, aside = judged(sizes, {})
+        known = sizes
+    region, out, kept = article(main), set(aside), {"": True}
+
+    def keeps(path: str) -> bool:
+        if path not in kept:
+            outer, _, own = path.rpartition(">")
+            # Of an element that the host hardly knows, only the tag itself can tell.
+            kept[path] = keeps(outer) and path not in out and (path in known or "." in own or not own.endswith("!"))
+        return kept[path]
+
+    lines = (" ".join(html.unescape(text).split()) for path, text, _ in found if f"{path}>".startswith(f"{region}>" if region else "") and keeps(path))
+    return "\n".join(line for line in lines if line)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -139,15 +224,15 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     own = pages.select("page_id", "url", F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)).alias("host"),
                        F.col("html").cast("binary").alias("html"))
-    found = templates(own.where("host != ''").select("host", F.coalesce("page_id", F.lit(0)).alias("page"), "html"))
+    found = templates(own.where("host != ''").select("host", "html"))
 
     def read(batches):
         for batch in slices(batches, "html"):
-            sources, known = batch.column("html").to_pylist(), batch.column("template").to_pylist()
-            texts = [main_text((s or b"").decode("utf-8", "replace"), frozenset(t or ())) for s, t in zip(sources, known)]
+            columns = [batch.column(c).to_pylist() for c in ("html", "main", "aside", "known")]
+            texts = [main_text((s or b"").decode("utf-8", "replace"), main, aside or (), known or ()) for s, main, aside, known in zip(*columns)]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return own.join(found, "host", "left").select("page_id", "url", "html", "template").mapInArrow(read, "page_id long, url string, text string")
+    return own.join(found, "host", "left").select("page_id", "url", "html", "main", "aside", "known").mapInArrow(read, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

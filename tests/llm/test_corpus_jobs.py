@@ -104,6 +104,18 @@ def test_page_text_leaves_out_what_frames_the_article(spark):
     assert found == {i: f"Head {i}\nFirst & é\nSecond {i}" for i in (0, 1, 2, 3, 4, 8)} | {9: ""}
 
 
+def test_page_text_comes_from_the_slots_of_the_template(spark):
+    """Names on outer elements mislead, one page repeats the article's tag, and a bar without telling names is on all pages."""
+    page = ("<html><body class='no-sidebar'><div class=x1>All the offers of our shop, every day anew</div><{1} class='comments-open'><p>Story {0} {2}</p>"
+            "<section id='related-work'><p>Others {0} wrote</p></section></{1}>{3}</body></html>")
+    words = sentences(9, 12, 20)
+    rows = [(i, f"http://{tag}.example/{i}", page.format(i, tag, words[i], f"<{tag} class='comments-open'><p>More</p></{tag}>" * (i == 3)))
+            for tag, start in (("article", 0), ("div", 6)) for i in range(start, start + 6)]
+    rows.append((20, None, page.format(20, "article", words[0], "")))
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i} {words[i % 20]}\nOthers {i} wrote" + "\nMore" * (i == 3) for i in (*range(12), 20)}
+
+
 def test_fingerprints_follow_edits_and_the_next_document(spark, texts):
     found = {r.doc_id: r for r in fingerprints.edit_likeness(documents(spark, texts)).collect()}
     assert len(found) == len(texts) + 1
