@@ -143,6 +143,23 @@ def test_licence_notices(spark):
     assert found == {1: (["MIT"], 0), 2: (["CC-BY-NC-4.0"], 0), 3: ([], 1), 4: ([], 0), 5: ([], 0), None: ([], 0)}
 
 
+def test_licence_notices_that_are_no_templates(spark):
+    header = ("/*\n * {0} is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {1} as published by\n"
+              " * the Free Software Foundation, {2}version {3} of the License.\n *\n * It comes without any warranty.\n */")
+    cases = {
+        header.format("Foo", "General Public License", "either ", "3"): ["GPL-3.0"],
+        header.format("Foo", "General Public License", "", "2"): ["GPL-2.0"],
+        header.format("Bar", "Lesser General Public License", "either ", "2.1"): ["LGPL-2.1"],
+        "Distributed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "You may use it under the GPLv2.": ["GPL-2.0"],
+        "The code is licensed under the Apache\nLicense, Version 2.0.\n\nThe pictures are licensed\nunder CC BY-SA 3.0.": ["Apache-2.0", "CC-BY-SA-3.0"],
+        "Licensed under the Mozilla Public License, version 2.0": ["MPL-2.0"],
+        "Licensed under the GNU General Public License, version 7": [],
+    }
+    found = {r.doc_id: r.licences for r in licences.licence_scan(documents(spark, list(cases))).collect()}
+    assert [found[i + 1] for i in range(len(cases))] == list(cases.values())
+
+
 def test_language_of_whole_and_switching_texts(spark):
     chance = random.Random(4)
     stems = {"aa": ["kal", "kor", "kim"], "bb": ["zel", "zup", "zan"]}  # two made-up languages
