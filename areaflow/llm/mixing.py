@@ -6,11 +6,13 @@ factor then says how likely its documents are sampled.
 
 Sources may be many, so their factors come from the cells in Spark: given factors for languages
 and topics, each source's factor follows directly.  Only the sums by language and topic reach
-the driver.  Topics are clusters of hashed word counts, fitted on a bounded sample.
+the driver, unless the cells are few: then it rakes them itself.  Topics are clusters of hashed word counts, fitted on a bounded sample.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,9 @@ TOPIC_SAMPLE = 2_000  # documents that topics are fitted on, chosen by a hash of
 WIDTH = 512           # hashed words of a topic vector
 POWER = 0.5           # targets are the present shares to this power, which lifts what is rare
 BUDGET = 0.5          # share of all tokens to sample
+FEW = 50_000          # cells that the driver rakes itself, which saves a Spark job a round
+STILL = 5             # rounds without a change of the error after which the targets count as contradictory
+LOG = logging.getLogger(__name__)
 
 
 def word_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +86,7 @@ def rake(cells: DataFrame, power: float = POWER, tolerance: float = 1e-6) -> Dat
     """(source, lang, topic, tokens, factor): what to multiply each cell's tokens by.
 
     The raked cells sum to 1 and meet the target share of every source, and those of languages
-    and topics as closely as the cells that exist allow.
+    and topics as closely as the cells that exist allow.  An error that remains is logged.
     """
     cells = cells.where("tokens > 0")
     by_source = materialize(
@@ -93,7 +98,7 @@ def rake(cells: DataFrame, power: float = POWER, tolerance: float = 1e-6) -> Dat
         return cells.withColumn("factor", F.lit(1.0))
     a, b = np.ones(len(langs)), np.ones(len(topics))
     want_a, want_b = np.array(list(wanted["lang"].values())), np.array(list(wanted["topic"].values()))
-    previous = np.inf
+    previous, still = np.inf, 0
 
     def factored() -> DataFrame:
         """Cells with the factor that languages, topics and then their source give them."""
@@ -105,13 +110,29 @@ def rake(cells: DataFrame, power: float = POWER, tolerance: float = 1e-6) -> Dat
         return sized.withColumn("own", F.col("target") / total).select("source", "own", F.inline("cells")).select(
             "source", "lang", "topic", "tokens", (F.col("own") * F.col("factor")).alias("factor"))
 
-    while True:
-        sums = factored().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("factor")).alias("share")).collect()
+    few = by_source.agg(F.sum(F.size("cells"))).first()[0] <= FEW
+    if few:
+        rows = by_source.select("source", "target", F.inline("cells")).orderBy("source", "lang", "topic").collect()
+        source = np.unique([r.source for r in rows], return_inverse=True)[1]
+        lang_at, topic_at = np.array([langs.index(r.lang) for r in rows]), np.array([topics.index(r.topic) for r in rows])
+        tokens, target = np.array([r.tokens for r in rows], float), np.array([r.target for r in rows])
+
+    def shares() -> np.ndarray:
+        """Raked shares by language and topic, with every source at its target."""
+        if few:
+            sized = tokens * a[lang_at] * b[topic_at]
+            raked = sized * target / np.bincount(source, sized)[source]
+            return np.bincount(lang_at * len(topics) + topic_at, raked, len(langs) * len(topics)).reshape(len(langs), len(topics))
         table = np.zeros((len(langs), len(topics)))
-        for r in sums:
+        for r in factored().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("factor")).alias("share")).collect():
             table[langs.index(r.lang), topics.index(r.topic)] = r.share
+        return table
+
+    while True:
+        table = shares()
         off = max(np.abs(table.sum(axis=1) - want_a).max(), np.abs(table.sum(axis=0) - want_b).max())
-        if off < tolerance or off > 0.95 * previous:  # the targets are met, or contradict each other
+        still = still + 1 if abs(previous - off) <= 1e-6 * off else 0
+        if off < tolerance or still == STILL:
             break
         previous = off
         step_a, step_b = np.ones(len(langs)), np.ones(len(topics))
@@ -119,7 +140,9 @@ def rake(cells: DataFrame, power: float = POWER, tolerance: float = 1e-6) -> Dat
             step_a = want_a / np.maximum(table @ step_b, 1e-300)
             step_b = want_b / np.maximum(step_a @ table, 1e-300)
         a, b = a * step_a / step_a.max(), b * step_b / step_b.max()
-        a, b = a / a.max(), b / b.max()
+        a, b = np.maximum(a / a.max(), 1e-100), np.maximum(b / b.max(), 1e-100)
+    if off >= tolerance:
+        LOG.warning("The targets contradict each other: a language or topic stays %.2g of all tokens off its share", off)
     return factored()
 
 
@@ -127,9 +150,9 @@ def sampling(cells: DataFrame, budget: float) -> DataFrame:
     """The cells with ``probability``, in proportion to ``factor`` and at most 1, so that ``budget`` of all tokens is expected."""
     cells = materialize(cells, "mixing_factors")
     total, top, least = cells.agg(F.sum("tokens"), F.max("factor"), F.min("factor")).first()
-    low, high = (0.0, 0.0) if not total else (0.0, 1 / least)
-    for _ in range(4 if total else 0):  # sixteen candidates a round narrow the scale to a part in 65,000
-        scales = np.linspace(low, high, 17) if low else np.geomspace(budget / top / 2, high, 17)
+    low, high = (budget / top / 2, 1 / least) if total else (0.0, 0.0)
+    while high > low * (1 + 1e-5):  # sixteen steps a round, by factors, as those of cells can differ by any power
+        scales = np.geomspace(low, high, 17)
         expected = cells.agg(*[F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("factor") * float(s))) for s in scales]).first()
         at = int(np.searchsorted(np.array(expected, float), budget * total))
         low, high = float(scales[max(at - 1, 0)]), float(scales[min(at, 16)])

@@ -179,6 +179,18 @@ def test_raking_meets_the_targets(spark):
         assert np.allclose(raked.groupby(column).share.sum(), target / target.sum(), atol=1e-4)
 
 
+@pytest.mark.parametrize("few", [0, 1000])
+def test_raking_goes_on_while_it_converges_slowly(spark, monkeypatch, few):
+    """Each source holds nearly one language, so a round improves little, but the targets can be met."""
+    monkeypatch.setattr(mixing, "FEW", few)
+    tokens = [[125, 1, 1], [195, 1, 1], [2, 204, 2], [1, 1, 156]]
+    cells = spark.createDataFrame([("s%d" % s, "l%d" % l, 0, n) for s, row in enumerate(tokens) for l, n in enumerate(row)],
+                                  "source string, lang string, topic int, tokens long")
+    raked = mixing.rake(cells, 0.5).toPandas()
+    target = raked.groupby("lang").tokens.sum() ** 0.5
+    assert np.allclose((raked.tokens * raked.factor).groupby(raked.lang).sum(), target / target.sum(), atol=1e-5)
+
+
 def test_mixing_keeps_rows_and_columns(spark, texts):
     mixed = mixing.mixed(documents(spark, texts))
     assert mixed.columns == ["doc_id", "text", "lang", "source", "ids", "n_tokens", "topic", "probability", "kept"]
