@@ -77,25 +77,50 @@ def census_rows(census: DataFrame, year: int = 2019, sex: str = "Total", nationa
     )
 
 
-def census_population(census: DataFrame, year: int = 2019) -> DataFrame:
-    """One population per area for ``year``, both sexes, parsed from the census text.
+def census_figures(census: DataFrame, sex: str = "Total", national: str = "Total") -> DataFrame:
+    """One population per area and year (``period``), both sexes, parsed from the census text.
 
     The area id is the leading integer of the trimmed place; thousands dots are removed
-    from the total.  Unparseable totals are skipped, exact repeats count once, and an
-    area with two different values is dropped.
+    from the total.  National totals and unparseable totals are skipped, exact repeats count
+    once, and an area with two different values for a year has none for it.
     """
-    parsed = census_rows(census, year).select(
-        leading_int("place").alias("area_id"), parse_grouped_int("total").alias("population")
+    parsed = census.where((F.col("sex") == sex) & (F.trim(F.col("place")) != national)).select(
+        leading_int("place").alias("area_id"), "period", parse_grouped_int("total").alias("population")
     )
     return (
         parsed.where(F.col("area_id").isNotNull() & F.col("population").isNotNull())
-        .groupBy("area_id")
+        .groupBy("area_id", "period")
         .agg(F.min("population").alias("population"), F.max("population").alias("_hi"))
         .where(F.col("population") == F.col("_hi"))
-        .select("area_id", "population")
+        .select("area_id", "period", "population")
     )
 
 
+def census_population(census: DataFrame, year: int = 2019) -> DataFrame:
+    """One population per area for ``year``, both sexes; see :func:`census_figures`."""
+    return census_figures(census.where(F.col("period") == year)).select("area_id", "population")
+
+
+def population_on(days: DataFrame, figures: DataFrame, month: int = 7, day: int = 1) -> DataFrame:
+    """``days`` (area_id, date) with the area's population on that date, and basis_year.
+
+    A year's figure holds on its ``month`` and ``day``.  Between two figures population follows
+    the straight line through them, by days; before the first and after the last it is the
+    nearest one.  basis_year is the year of the latest figure up to the date.  An area without
+    figures has nulls.
+    """
+    dated = F.struct(F.make_date("period", F.lit(month), F.lit(day)).alias("day"), F.col("period").alias("year"), "population")
+    by_area = figures.groupBy("area_id").agg(F.array_sort(F.collect_list(dated)).alias("_figures"))
+    past = F.filter("_figures", lambda f: f["day"] <= F.col("date"))
+    ahead = F.filter("_figures", lambda f: f["day"] > F.col("date"))
+    placed = days.join(by_area, "area_id", "left").select(
+        *days.columns, F.get(past, F.size(past) - 1).alias("_before"), F.get(ahead, F.lit(0)).alias("_after"))
+    before, after = F.col("_before.population").cast("double"), F.col("_after.population").cast("double")
+    way = F.datediff("date", "_before.day") / F.datediff("_after.day", "_before.day")
+    return placed.select(
+        *days.columns, F.coalesce(before + (after - before) * way, before, after).alias("population"), F.col("_before.year").cast("int").alias("basis_year"))
+
+
 def census_table(census: DataFrame, national: str = "Total") -> DataFrame:
     """The whole census as a typed table of population per area, sex and year.
 

@@ -1,13 +1,13 @@
-"""Graph algorithms over edge DataFrames: connected components and weighted PageRank.
+"""Graph algorithms over edge DataFrames: connected components, weighted PageRank and communities.
 
-Both iterate joins and aggregations on Spark, cut the lineage every few rounds by writing
+All iterate joins and aggregations on Spark, cut the lineage every few rounds by writing
 the current state to the shared folder, and only bring single numbers (a
 convergence measure) back to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areaflow.session import materialize
@@ -102,3 +102,94 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             break
     total = ranks.agg(F.sum("score")).scalar()
     return ranks.select("id", (F.col("score") / total).alias("score"))
+
+
+def _offers(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """``members`` with the weight of each node's links into its own community and its best move.
+
+    ``gain`` is what modularity wins if the node alone moves to ``target``; both are null for a
+    node without links to another community.
+    """
+    sums = members.groupBy("community").agg(F.sum("strength").alias("sum"))
+    into = links.join(members.select(F.col("node").alias("other"), F.col("community").alias("near")), "other").groupBy("node", "near").agg(F.sum("weight").alias("inside"))
+    found = into.join(members, "node").join(sums.withColumnRenamed("community", "near"), "near")
+    own = F.col("near") == F.col("community")
+    worth = F.col("inside") - F.col("strength") * F.col("sum") / total
+    best = found.groupBy("node").agg(
+        F.sum(F.when(own, F.col("inside")).otherwise(0.0)).alias("inside"),
+        F.max(F.when(~own, F.struct(worth.alias("worth"), (-F.col("near")).alias("near")))).alias("best"))
+    stay = F.coalesce("inside", F.lit(0.0)) - F.col("strength") * (F.col("sum") - F.col("strength")) / total
+    return members.join(best, "node", "left").join(sums, "community").select(
+        "node", "community", "strength", F.coalesce("inside", F.lit(0.0)).alias("inside"), (-F.col("best.near")).alias("target"),
+        (2 * (F.col("best.worth") - stay) / total).alias("gain"))
+
+
+def _settled(links: DataFrame, members: DataFrame, total: float, least: float = 1e-12) -> DataFrame:
+    """(node, community, strength) once no node raises modularity by moving alone.
+
+    In a round all nodes move that gain by it, but only towards smaller community ids, or only
+    towards larger ones, so that none swap.  Should their moves together lower modularity, only
+    those are made that gain most of all that touch the same two communities: such gains add up.
+    """
+    def measured(members: DataFrame) -> tuple[DataFrame, float, float, float]:
+        offers = materialize(_offers(links, members, total), "community_offers")
+        better, lower = F.when(F.col("gain") > least, F.col("gain")), F.col("target") < F.col("community")
+        quality, down, up = offers.groupBy("community").agg(
+            F.sum("strength").alias("sum"), F.sum("inside").alias("inside"), F.sum(F.when(lower, better)).alias("down"), F.sum(F.when(~lower, better)).alias("up")).agg(
+            F.sum(F.col("inside") / total - F.pow(F.col("sum") / total, F.lit(2))), F.sum("down"), F.sum("up")).first()
+        return offers, quality, down or 0.0, up or 0.0
+
+    def moved(offers: DataFrame, moves) -> DataFrame:
+        return offers.select("node", F.when(moves, F.col("target")).otherwise(F.col("community")).alias("community"), "strength")
+
+    offers, quality, down, up = measured(members)
+    while down or up:
+        one_way = F.col("target") < F.col("community") if down >= up else F.col("target") > F.col("community")
+        found = measured(moved(offers, F.coalesce(one_way & (F.col("gain") > least), F.lit(False))))
+        if found[1] <= quality + least:
+            wins = offers.where(F.col("gain") > least).select("node", F.struct("gain", "node").alias("win"), F.explode(F.array("community", "target")).alias("touched"))
+            first = Window.partitionBy("touched")
+            alone = wins.withColumn("first", F.col("win") == F.max("win").over(first)).groupBy("node").agg(F.min("first").alias("alone"))
+            found = measured(moved(offers.join(alone, "node", "left"), F.coalesce("alone", F.lit(False))))
+            if found[1] <= quality:
+                break
+        offers, quality, down, up = found
+    return offers.select("node", "community", "strength")
+
+
+def communities(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src", dst: str = "dst",
+                weight: str = "weight") -> DataFrame:
+    """(``node``, community): groups that hold more of their edges' weight than chance would give.
+
+    Modularity (Newman, 2004) is raised by moving nodes in parallel rounds, then by moving whole
+    groups the same way until none joins another, and last by nodes once more (Blondel et al.,
+    2008).  Edges count in both directions, repeats add up, and loops and weights that are null
+    or not above 0 are skipped.  A community is named by its smallest node; a node without edges
+    is alone.  Ids are numbers.
+    """
+    valid = edges.select(F.col(src).alias("node"), F.col(dst).alias("other"), F.col(weight).cast("double").alias("weight")).where(
+        (F.col("weight") > 0) & (F.col("node") != F.col("other")))
+    both = valid.unionByName(valid.select(F.col("other").alias("node"), F.col("node").alias("other"), "weight"))
+    links = materialize(both.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "community_links")
+    total = links.agg(F.sum("weight")).first()[0]
+    every = nodes.select(F.col(node).cast("long").alias("node")).distinct()
+    if not total:
+        return every.select(F.col("node").alias(node), F.col("node").alias("community"))
+    alone = links.groupBy("node").agg(F.sum("weight").alias("strength")).select("node", F.col("node").alias("community"), "strength")
+    members, level, between = None, alone, links
+    while True:
+        groups = materialize(_settled(between, level, total), "community_groups")
+        if members is None:
+            members = groups
+        elif groups.where(F.col("node") != F.col("community")).isEmpty():
+            break
+        else:
+            names = groups.select(F.col("node").alias("community"), F.col("community").alias("_joined"))
+            members = materialize(members.join(names, "community").select("node", F.col("_joined").alias("community"), "strength"), "community_members")
+        level = members.groupBy("community").agg(F.sum("strength").alias("strength")).select(F.col("community").alias("node"), "community", "strength")
+        ends = members.select("node", F.col("community").alias("a")), members.select(F.col("node").alias("other"), F.col("community").alias("b"))
+        between = materialize(links.join(ends[0], "node").join(ends[1], "other").where("a != b").groupBy(F.col("a").alias("node"), F.col("b").alias("other")).agg(
+            F.sum("weight").alias("weight")), "community_links")
+    final = _settled(links, members, total)
+    smallest = final.withColumn("community", F.min("node").over(Window.partitionBy("community")))
+    return every.join(smallest, "node", "left").select(F.col("node").alias(node), F.coalesce("community", "node").alias("community"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from areaflow.functions import pct_change, week_ending
 from areaflow.operators.dimensions import census_table as _census_table
-from areaflow.operators.dimensions import decode_codes
+from areaflow.operators.dimensions import census_figures, decode_codes, population_on, resolve_codes
 from areaflow.operators.timeseries import fill_empty_weeks, rolling_sum as _rolling_sum, running_total as _running
 from areaflow.operators.timeseries import weekly_mean
 from areaflow.plans import inputs
@@ -165,3 +165,37 @@ def cases_by_technique(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.withColumn(
         "pcr_share", F.when(F.col("total") != 0, F.col("pcr") / F.col("total"))
     )
+
+
+def population_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's population on every day with case reports, from all census years.
+
+    An area that lacks one year's figure still has a population, and rates of the year's end
+    don't rest on a figure from its start.  An unknown code or an invalid date fails the job.
+    """
+    reported = inputs.case_feed(spark, data_dir).select("iso_code", "date").distinct()
+    days = resolve_codes(reported, inputs.table(spark, data_dir, "area_codes"), inputs.table(spark, data_dir, "areas")).select("area_id", "date").distinct()
+    return population_on(days, census_figures(inputs.table(spark, data_dir, "area_census")))
+
+
+def case_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases per area, region and nation, for each day and each week ending Sunday.
+
+    ``cases_new`` counts all test techniques, ``cases_pcr`` PCR only.  ``areas`` and
+    ``report_days`` say how many areas and days with reports are behind a row.  The nation's
+    place_id is 0.  All levels come from one pass over the counts per area and day.
+    """
+    daily = inputs.daily_counts(spark, data_dir, inputs.case_feed(spark, data_dir), ["cases_new", "cases_new_pcr"], ("region_id",))
+    spread = daily.withColumn("week", week_ending(F.col("date")))
+    places, times = (["area_id"], ["region_id"], []), (["date"], ["week"])
+    sets = [[F.col(c) for c in place + time] for place in places for time in times]
+    columns = ["area_id", "region_id", "date", "week"]
+    cube = spread.withColumn("_area", F.col("area_id")).withColumn("_day", F.pow(F.lit(2), F.weekday("date")).cast("int")).groupingSets(
+        sets, *[F.col(c) for c in columns]).agg(
+        F.sum("cases_new").alias("cases_new"), F.sum("cases_new_pcr").alias("cases_pcr"), F.countDistinct("_area").alias("areas"),
+        F.bit_count(F.bit_or("_day")).cast("long").alias("report_days"))
+    level = F.when(F.col("area_id").isNotNull(), "area").when(F.col("region_id").isNotNull(), "region").otherwise("nation")
+    return cube.select(
+        level.alias("level"), F.coalesce("area_id", F.col("region_id").cast("long"), F.lit(0).cast("long")).alias("place_id"),
+        F.when(F.col("date").isNotNull(), "day").otherwise("week").alias("period"), F.coalesce("date", "week").alias("period_end"),
+        "cases_new", "cases_pcr", "areas", "report_days")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from areaflow.functions import ratio, scaled_rate, strict_date
+from areaflow.operators.names import nearest_names
 from areaflow.plans import inputs
 from areaflow.sources.features import map_features
 from areaflow.sources.publish import publish, read_version
@@ -211,3 +212,13 @@ def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per map feature with its code, name, geometry type and raw geometry."""
     return map_features(inputs.table(spark, data_dir, "locality_shapes"))
+
+
+def name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The official name of every locality name in the case feed, found without codes.
+
+    For feeds that lack codes: misspelt names, and names in other case or without accents, get
+    the nearest name of the census.
+    """
+    names = inputs.table(spark, data_dir, "locality_cases").select(F.col("locality_name").alias("name"))
+    return nearest_names(names, inputs.table(spark, data_dir, "locality_census").select(F.col("locality_name").alias("name")))

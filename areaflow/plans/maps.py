@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areaflow.operators.shapes import overlaps
 from areaflow.plans import inputs
 from areaflow.plans.locality import latest_locality_incidence
 from areaflow.session import materialize
@@ -79,3 +80,14 @@ def locality_hotspots(spark: SparkSession, data_dir: str, radius_km: float = 20.
     return sums.withColumn("nearby_100k", rate).withColumn("overall", overall).select(
         "locality_code", "neighbours", "nearby_cases", "nearby_population", "nearby_100k",
         F.when(F.col("overall") != 0, F.col("nearby_100k") / F.col("overall")).alias("relative_risk"))
+
+
+def map_overlaps(spark: SparkSession, data_dir: str, least_pct: float = 1.0) -> DataFrame:
+    """Pairs of localities whose map shapes cover the same ground, which points to errors in the map.
+
+    ``shared_pct`` is what they share, in percent of the smaller territory; a common border is
+    nothing.  All features of a locality make up its territory.
+    """
+    features = inputs.table(spark, data_dir, "locality_shapes").select(F.col("properties.cod_ine").alias("code"), "geometry")
+    return overlaps(features, least_pct / 100).select(
+        F.col("a").alias("locality_a"), F.col("b").alias("locality_b"), (F.col("share") * 100).alias("shared_pct"))

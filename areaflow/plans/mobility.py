@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from areaflow.functions import week_ending
 from areaflow.operators import flows
 from areaflow.operators.ranking import top_k
+from areaflow.operators.segments import steady_periods
 from areaflow.plans import inputs
 from areaflow.sources.publish import publish, read_version
 from areaflow.sources.text import write_delimited
@@ -373,3 +374,28 @@ def region_exposure_alerts(spark: SparkSession, data_dir: str, threshold: float
     return weekly.where(crossed).select(
         "region_id", "week_end", "weighted_incidence_14", "previous_14", "inbound_flux"
     )
+
+
+def mobility_regimes(spark: SparkSession, data_dir: str, shortest: int = 14, penalty: float = 0.5) -> DataFrame:
+    """Periods of steady travel in each area: on which days its travel changed for good, and by how much.
+
+    An area's trips within and from it are divided by their mean on the same weekday.  ``level``
+    is the mean of that in a period; ``change_pct`` compares it with the period before.  Days on
+    weekdays without any trips are left out.
+    """
+    daily = area_daily_mobility(spark, data_dir).select("area_id", "date", (F.col("internal") + F.col("outbound")).alias("total"))
+    usual = F.avg("total").over(Window.partitionBy("area_id", F.dayofweek("date")))
+    relative = daily.withColumn("_usual", usual).where("_usual != 0").select("area_id", "date", (F.col("total") / F.col("_usual")).alias("value"))
+
+    def divided(key, rows):
+        import pandas as pd
+
+        rows = rows.sort_values("date")
+        values, dates = rows["value"].to_numpy(), rows["date"].tolist()
+        periods = steady_periods(values, shortest, penalty)
+        return pd.DataFrame([(key[0], dates[a], dates[b - 1], values[a:b].mean()) for a, b in periods], columns=["area_id", "start_date", "end_date", "level"])
+
+    periods = relative.groupBy("area_id").applyInPandas(divided, "area_id long, start_date date, end_date date, level double")
+    before = F.lag("level").over(Window.partitionBy("area_id").orderBy("start_date"))
+    return periods.withColumn("_before", before).select(
+        "area_id", "start_date", "end_date", "level", F.when(F.col("_before") != 0, (F.col("level") / F.col("_before") - 1) * 100).alias("change_pct"))

@@ -12,13 +12,14 @@ from areaflow.schemas import COUNT_COLUMNS
 CASE_FEED_COLUMNS = ("iso_code", "report_date", *COUNT_COLUMNS)
 
 # Options that make text output read back to equal values: RFC 4180 quoting, so names
-# with commas, quotes and outer blanks survive, and explicit spellings of the infinities.
+# with commas, quotes and outer blanks survive.  Infinity is read in both spellings, as
+# "inf", which other tools write, and as "Infinity", which Spark writes.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "positiveInf": "Infinity",
-    "negativeInf": "-Infinity",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
     "nanValue": "NaN",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",

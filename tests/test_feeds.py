@@ -4,13 +4,14 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from areaflow.sources import feeds
+from areaflow.sources import feeds, text
 
 
-def _write(tmp_path, name, text, newline="\n"):
+def _write(tmp_path, name, content, newline="\n"):
     path = tmp_path / name
-    path.write_bytes(text.replace("\n", newline).encode("utf-8"))
+    path.write_bytes(content.replace("\n", newline).encode("utf-8"))
     return str(path)
 
 
@@ -117,3 +118,15 @@ def test_refresh_from_text_names_every_missing_feed(spark, tmp_path):
         refresh_from_text(spark, paths, str(tmp_path / "out"))
     assert all((f"{name} (" in str(error.value)) == (name != "codes") for name in names)
     assert not (tmp_path / "out").exists()
+
+
+def test_quoted_names_with_quotes_and_separators(spark, tmp_path):
+    (tmp_path / "areas.csv").write_text('id auto;autonomia;id provincia;provincia\n01;"Norte ""Alto""; Sur";02;"Villa ""La Nueva"""\n', encoding="utf-8")
+    assert [tuple(r) for r in feeds.read_area_dimension(spark, str(tmp_path / "areas.csv")).collect()] == [(2, 'Villa "La Nueva"', 1, 'Norte "Alto"; Sur')]
+
+
+def test_both_spellings_of_infinity(spark, tmp_path):
+    (tmp_path / "growth.csv").write_text("growth\ninf\n-inf\nInfinity\n-Infinity\n1.5\n")
+    schema = StructType([StructField("growth", DoubleType())])
+    found = [r.growth for r in text.read_delimited(spark, str(tmp_path / "growth.csv"), schema).collect()]
+    assert found == [float("inf"), float("-inf"), float("inf"), float("-inf"), 1.5]
