@@ -6,37 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areaflow.plans import inputs
-from areaflow.schemas import PANEL_COLUMNS
+from areaflow.schemas import PANEL, PANEL_COLUMNS
 from areaflow.session import materialize
-from areaflow.streaming.tables import ROWS_PER_BUCKET, merge_rows, read_stored
+from areaflow.streaming.tables import add_batch, newest, read_batches
 
 AREA = ("area_id", "area_name", "region_id", "region_name")
 
 
-def merge_delivery(spark: SparkSession, data_dir: str, feed: DataFrame, root: str, load_id: str,
-                   name: str = "area_panel", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Merge a delivery of typed case rows into the stored panel by (area_id, date).
+def stored_panel(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The panel stored at ``path``, after all deliveries or those numbered below ``before``."""
+    rows = read_batches(spark, path, PANEL)
+    return newest(rows if before is None else rows.where(F.col("batch") < before), ["area_id", "date"]).select(*PANEL_COLUMNS)
 
-    The first delivery creates the panel.  Later ones add their daily counts to the stored
-    ones, and every area that the delivery touches is rebuilt from its merged counts, since
-    one new day changes all later cumulative, growth and window values.  Areas in other key
-    buckets keep their files.  The commit records ``load_id``; applying a load again changes
-    nothing.
+
+def merge_delivery(spark: SparkSession, data_dir: str, feed: DataFrame, path: str, number: int) -> DataFrame:
+    """Merge delivery ``number`` of typed case rows into the panel stored at ``path``, by (area_id, date).
+
+    The first delivery creates the panel.  A later one adds its daily counts to the stored
+    ones, and every area that it touches is rebuilt from its merged counts, since one new day
+    changes all later cumulative, growth and window values.  Other areas stay as they are.
+    Applying a delivery again builds on the ones before it and so changes nothing.
     """
     daily = inputs.daily_counts(spark, data_dir, feed, ["cases_new_pcr"], AREA[1:]).withColumnRenamed("cases_new_pcr", "cases_new")
-    pop = inputs.population(spark, data_dir)
-
-    def rebuild(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-        if stored is None:
-            return inputs.build_panel(new, pop).select(*PANEL_COLUMNS)
-        areas = new.select("area_id").distinct()
-        old = stored.join(areas, "area_id", "left_semi").select(*new.columns)
-        merged = old.unionByName(new).groupBy(*AREA, "date").agg(F.sum("cases_new").alias("cases_new"))
-        kept = stored.join(areas, "area_id", "left_anti").select(*PANEL_COLUMNS)
-        return kept.unionByName(inputs.build_panel(merged, pop).select(*PANEL_COLUMNS))
-
-    merge_rows(root, name, materialize(daily, "delivery"), ["area_id"], load_id, rebuild, rows_per_bucket)
-    return read_stored(spark, root, name).select(*PANEL_COLUMNS)
+    new = materialize(daily, "delivery")
+    touched = stored_panel(spark, path, number).join(new.select("area_id").distinct(), "area_id", "left_semi")
+    merged = touched.select(*new.columns).unionByName(new).groupBy(*AREA, "date").agg(F.sum("cases_new").alias("cases_new"))
+    add_batch(inputs.build_panel(merged, inputs.population(spark, data_dir)).select(*PANEL_COLUMNS), path, number)
+    return stored_panel(spark, path)
 
 
 def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:

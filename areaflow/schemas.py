@@ -101,19 +101,20 @@ TABLES = {
     "locality_shapes": LOCALITY_SHAPES,
 }
 
-# Column layout of the published area panel, in order.
-PANEL_COLUMNS = (
-    "area_id",
-    "area_name",
-    "region_id",
-    "region_name",
-    "date",
-    "cases_new",
-    "cases_acc",
-    "cases_growth_pct",
-    "incidence_7",
-    "incidence_14",
+# The published area panel.
+PANEL = _schema(
+    ("area_id", LongType()),
+    ("area_name", StringType()),
+    ("region_id", IntegerType()),
+    ("region_name", StringType()),
+    ("date", DateType()),
+    ("cases_new", LongType()),
+    ("cases_acc", LongType()),
+    ("cases_growth_pct", DoubleType()),
+    ("incidence_7", LongType()),
+    ("incidence_14", LongType()),
 )
+PANEL_COLUMNS = tuple(PANEL.fieldNames())
 
 PANEL = _schema(
     ("area_id", LongType()),

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from areaflow.functions import week_ending
 from areaflow.operators.dimensions import decode_codes
 from areaflow.plans import inputs
-from areaflow.plans.incremental import merge_delivery
+from areaflow.plans.incremental import merge_delivery, stored_panel
 from areaflow.plans.locality import SNAPSHOT_FORMAT
-from areaflow.schemas import CASE_REPORTS, COUNT_COLUMNS, LOCALITY_CASES, PANEL_COLUMNS, TRIPS
-from areaflow.session import materialize, shared_dir
+from areaflow.schemas import CASE_REPORTS, COUNT_COLUMNS, LOCALITY_CASES, TRIPS
+from areaflow.session import shared_dir
 from areaflow.sources.text import bind_case_feed
-from areaflow.streaming.tables import merge_rows, read_stored, upsert
+from areaflow.streaming.tables import add_batch, newest, read_batches
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -106,7 +106,7 @@ def stream_area_totals(spark: SparkSession, data_dir: str, root: str | None = No
     """PCR totals per area kept current from the streamed feed.
 
     The aggregation keeps no watermark, so a row counts however late it arrives; each
-    micro-batch upserts the areas it changed.
+    micro-batch adds the new totals of the areas it changed.
     """
     home = stream_home(spark, "area_totals", data_dir, root)
     totals = _resolved_stream(spark, data_dir).groupBy("area_id").agg(
@@ -116,12 +116,12 @@ def stream_area_totals(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(home, "totals", materialize(batch, "totals"), ["area_id"], f"batch={batch_id}")
+        add_batch(batch, f"{home}/totals", batch_id)
 
     q = (totals.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", f"{home}/_checkpoints/totals").trigger(availableNow=True).start())
     _run(q)
-    return read_stored(spark, home, "totals").select("area_id", "cases_total", "first_date", "last_date", "report_rows")
+    return newest(read_batches(spark, f"{home}/totals", totals.schema), ["area_id"])
 
 
 def stream_weekly_region_cases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -132,12 +132,12 @@ def stream_weekly_region_cases(spark: SparkSession, data_dir: str, root: str | N
     ).agg(F.coalesce(F.sum("cases_new_pcr"), F.lit(0)).alias("cases_pcr"), F.count(F.lit(1)).alias("report_rows"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(home, "weekly", materialize(batch, "weekly"), ["region_id", "week_end"], f"batch={batch_id}", by=["week_end"])
+        add_batch(batch, f"{home}/weekly", batch_id)
 
     q = (weekly.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", f"{home}/_checkpoints/weekly").trigger(availableNow=True).start())
     _run(q)
-    return read_stored(spark, home, "weekly").select("region_id", "week_end", "cases_pcr", "report_rows")
+    return newest(read_batches(spark, f"{home}/weekly", weekly.schema), ["region_id", "week_end"])
 
 
 def stream_area_incidence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -145,19 +145,18 @@ def stream_area_incidence(spark: SparkSession, data_dir: str, root: str | None =
 
     Each micro-batch is summed per area and day (unknown codes fail, as in the batch panel)
     and merged into the stored panel as a delivery: the areas it touches are rebuilt from
-    their stored daily counts, and no earlier case row is read again.  A replayed batch is
-    skipped by its commit tag.
+    their stored daily counts, and no earlier case row is read again.
     """
     home = stream_home(spark, "area_incidence", data_dir, root)
     src = stream_table(spark, data_dir, "case_reports", CASE_REPORTS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(batch.sparkSession, data_dir, bind_case_feed(batch), home, f"batch={batch_id}", name="panel")
+        merge_delivery(batch.sparkSession, data_dir, bind_case_feed(batch), f"{home}/panel", batch_id)
 
     q = (src.writeStream.foreachBatch(merge).option("checkpointLocation", f"{home}/_checkpoints/panel")
          .trigger(availableNow=True).start())
     _run(q)
-    return read_stored(spark, home, "panel").select(*PANEL_COLUMNS)
+    return stored_panel(spark, f"{home}/panel")
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +167,9 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_locality_weekly_new(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Weekly new cases per locality from streamed cumulative snapshots.
 
-    The stored table holds the largest cumulative count per locality and snapshot day, in
-    buckets by day, so a new snapshot rewrites no earlier one.  The differences between
-    consecutive snapshots are taken on reading: a late snapshot moves the one after it too.
+    Each micro-batch adds its largest cumulative count per locality and snapshot day.  The
+    differences between consecutive snapshots are taken on reading: a late snapshot moves the
+    one after it too.
     """
     home = stream_home(spark, "locality_weekly_new", data_dir, root)
     keys = ["locality_code", "snapshot_day"]
@@ -179,14 +178,15 @@ def stream_locality_weekly_new(spark: SparkSession, data_dir: str, root: str | N
         return rows.groupBy(*keys).agg(F.max("cases").alias("cases"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_rows(home, "snapshots", materialize(largest(batch), "snapshots"), ["snapshot_day"], f"batch={batch_id}",
-                   lambda stored, new: largest(stored.unionByName(new)) if stored is not None else new)
+        add_batch(largest(batch), f"{home}/snapshots", batch_id)
 
-    q = (_snapshots(spark, data_dir).writeStream.foreachBatch(merge)
+    rows = _snapshots(spark, data_dir)
+    q = (rows.writeStream.foreachBatch(merge)
          .option("checkpointLocation", f"{home}/_checkpoints/snapshots").trigger(availableNow=True).start())
     _run(q)
     before = F.lag("cases").over(Window.partitionBy("locality_code").orderBy("snapshot_day"))
-    return read_stored(spark, home, "snapshots").select(*keys, "cases", (F.col("cases") - before).alias("new_cases"))
+    known = largest(read_batches(spark, f"{home}/snapshots", rows.select(*keys, "cases").schema))
+    return known.select(*keys, "cases", (F.col("cases") - before).alias("new_cases"))
 
 
 SNAPSHOT_STATE_COLUMNS = ("locality_code", "snapshot_day", "locality_name", "active", "recovered", "cases", "deceased")
@@ -205,19 +205,16 @@ def latest_snapshots(rows: DataFrame) -> DataFrame:
 def locality_snapshot_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Current state of every locality, kept by merging streamed snapshots into a stored table.
 
-    The snapshots of a delivery are merged one date at a time, in date order, each as a commit
-    of its own; a stopped delivery goes on at the first date that is not committed.
+    Each micro-batch adds its newest snapshot of every locality.  Dates decide which row
+    holds, so the result is that of applying the snapshots one date at a time, in order.
     """
     home = stream_home(spark, "locality_state", data_dir, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.select(*SNAPSHOT_STATE_COLUMNS), "snapshots")
-        for (day,) in rows.select("snapshot_day").distinct().orderBy("snapshot_day").collect():
-            snapshot = rows.where(F.col("snapshot_day").eqNullSafe(F.lit(day)))
-            merge_rows(home, "state", snapshot, ["locality_code"], f"batch={batch_id} day={day}",
-                       lambda stored, new: latest_snapshots(stored.unionByName(new) if stored is not None else new))
+        add_batch(latest_snapshots(batch), f"{home}/state", batch_id)
 
-    q = (_snapshots(spark, data_dir).writeStream.foreachBatch(merge)
+    rows = _snapshots(spark, data_dir)
+    q = (rows.writeStream.foreachBatch(merge)
          .option("checkpointLocation", f"{home}/_checkpoints/state").trigger(availableNow=True).start())
     _run(q)
-    return read_stored(spark, home, "state").select(*SNAPSHOT_STATE_COLUMNS)
+    return latest_snapshots(read_batches(spark, f"{home}/state", rows.select(*SNAPSHOT_STATE_COLUMNS).schema))

@@ -1,100 +1,33 @@
-"""Stored tables that each batch changes in part: rows lie in key buckets, and a batch
-rewrites only the buckets that its rows fall in.
+"""Tables kept current batch by batch, as plain Parquet with one folder for each batch.
 
-A merge writes the new content of those buckets into a fresh version folder, then commits a
-list that names, for every bucket, the version holding its rows.  Readers follow the newest
-list, so a stopped merge leaves only an unreferenced folder behind, and a batch whose tag was
-committed is never applied twice.  The number of buckets doubles as the table grows, which
-keeps the rows of a bucket, and so the cost of changing one row, about constant.
+A batch adds the new rows of the keys that it changes and touches no earlier file.  Readers
+keep one row for each key, by an aggregation that combines in every task.  A batch that is
+replayed after a stop adds the same rows again, which changes nothing for readers.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from areaflow.sources.publish import new_version
 
-ROWS_PER_BUCKET = 1_000_000
-BUCKET = "key_bucket"
-COMMIT = "version string, note string, columns string, buckets int, parts array<struct<bucket: int, version: string, rows: bigint>>"
+def add_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Add the rows that batch number ``batch`` brings or changes."""
+    rows.write.mode("append").parquet(f"{path}/batch={batch}")
 
 
-def _head(spark: SparkSession, root: str, name: str, tag: str | None = None) -> tuple[Row | None, bool]:
-    """The newest commit of a table, and whether any commit carries ``tag``."""
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all batches with the column ``batch``; none before the first batch."""
+    columns = StructType([*schema, StructField("batch", LongType())])
     try:
-        log = spark.read.schema(COMMIT).option("recursiveFileLookup", "true").parquet(f"{root}/{name}/commits")
+        return spark.read.schema(columns).parquet(path)
     except AnalysisException:
-        return None, False
-    newest = F.max_by(F.struct("*"), "version").alias("newest")
-    found = log.coalesce(1).agg(newest, F.bool_or(F.col("note") == F.lit(tag)).alias("applied")).first()
-    return found["newest"], bool(found["applied"])
-
-
-def _read(spark: SparkSession, root: str, name: str, head: Row, buckets: set[int] | None = None) -> DataFrame:
-    columns = StructType.fromJson(json.loads(head["columns"]))
-    paths = [f"{root}/{name}/data/{p['version']}/{BUCKET}={p['bucket']}" for p in head["parts"] if buckets is None or p["bucket"] in buckets]
-    return spark.read.schema(columns).parquet(*paths) if paths else spark.createDataFrame([], columns)
-
-
-def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """All rows of a stored table as of its newest commit."""
-    head, _ = _head(spark, root, name)
-    if head is None:
-        raise FileNotFoundError(f"table {name} has no committed version under {root}")
-    return _read(spark, root, name, head)
-
-
-def merge_rows(root: str, name: str, updates: DataFrame, by: list[str], tag: str,
-               merge: Callable[[DataFrame | None, DataFrame], DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Replace the buckets that ``updates`` fall in by ``merge(stored rows of these buckets, updates)``.
-
-    ``by`` names the columns, common to stored rows and updates, whose hash gives the bucket;
-    rows that depend on each other must agree in them.  The stored rows are None for the first
-    merge.  ``updates`` is read several times, so pass a written table where it is costly.
-    """
-    spark = updates.sparkSession
-    head, applied = _head(spark, root, name, tag)
-    if applied:
-        return
-    count = head["buckets"] if head else 1
-
-    def bucket():
-        return F.pmod(F.xxhash64(*by), F.lit(count)).cast("int")
-
-    # At most one line a bucket comes to the driver.
-    new = {r[0]: r[1] for r in updates.groupBy(bucket()).count().collect()}
-    parts = {p["bucket"]: p for p in head["parts"]} if head else {}
-    rows = sum(new.values()) + sum(p["rows"] for p in parts.values())
-    touched = set(new)
-    while rows > count * rows_per_bucket:
-        count *= 2
-        touched = set(parts) | set(new)  # every row moves to its new bucket
-    merged = merge(_read(spark, root, name, head, touched) if head else None, updates)
-    version = new_version()
-    path = f"{root}/{name}/data/{version}"
-    merged.withColumn(BUCKET, bucket()).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
-    written = spark.read.schema(StructType([*merged.schema, StructField(BUCKET, IntegerType())])).parquet(path).groupBy(BUCKET).count().collect()
-    kept = [tuple(p) for b, p in parts.items() if b not in touched]
-    record = (version, tag, merged.schema.json(), count, kept + [(b, version, n) for b, n in written])
-    spark.createDataFrame([record], COMMIT).coalesce(1).write.parquet(f"{root}/{name}/commits/{version}")
-
-
-def upsert(root: str, name: str, updates: DataFrame, keys: list[str], tag: str, by: list[str] | None = None,
-           rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Let the rows of ``updates`` replace every stored row with the same ``keys``.
+        return spark.createDataFrame([], columns)
 
-    ``by`` are the keys that give the bucket, all of them by default; keys that few values of
-    a batch share, such as a date, keep the number of touched buckets small.
-    """
-    def replace(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        if stored is None:
-            return rows
-        return stored.join(rows.select(*keys).distinct(), keys, "left_anti").select(*stored.columns).unionByName(rows)
 
-    merge_rows(root, name, updates, by or keys, tag, replace, rows_per_bucket)
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the latest batch for each key, without ``batch``."""
+    others = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max(F.struct("batch", *others)).alias("_row")).select(*keys, *[F.col(f"_row.{c}") for c in others])

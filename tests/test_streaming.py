@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from areaflow.plans import area
+from areaflow.plans import area, inputs
+from areaflow.plans.incremental import merge_delivery, stored_panel
 from areaflow.schemas import TABLES
 from areaflow.streaming import feeds, tables
 from tests.conftest import data_root
@@ -97,35 +98,27 @@ def test_stream_weekly_new_with_late_snapshots(spark, tmp_path):
     assert_same(got, duck(src), R.STREAM_LOCALITY_WEEKLY_NEW_SQL)
 
 
-def _parts(spark, root, name):
-    """Version of each bucket after every commit, oldest first."""
-    log = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/{name}/commits").orderBy("version")
-    return [{p["bucket"]: p["version"] for p in r["parts"]} for r in log.collect()]
+def test_readers_keep_the_newest_row_and_a_replay_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "t")
+    first = spark.range(40).select("id", (F.col("id") * 2).alias("value"))
+    assert tables.newest(tables.read_batches(spark, path, first.schema), ["id"]).count() == 0
+    change = spark.createDataFrame([(7, -1), (70, None)], "id long, value long")
+    for rows, batch in ((first, 0), (change, 1), (first, 0), (change, 1)):
+        tables.add_batch(rows, path, batch)
+    got = {r["id"]: r["value"] for r in tables.newest(tables.read_batches(spark, path, first.schema), ["id"]).collect()}
+    assert got == {i: i * 2 for i in range(40)} | {7: -1, 70: None}
 
 
-def test_merge_rewrites_only_touched_buckets_and_applies_a_batch_once(spark, tmp_path):
-    root = str(tmp_path)
-    first = spark.range(400).select("id", (F.col("id") * 2).alias("value"))
-    change = spark.createDataFrame([(7, -1), (7_000, 5)], "id long, value long")
-    tables.upsert(root, "t", first, ["id"], "one", rows_per_bucket=30)
-    tables.upsert(root, "t", change, ["id"], "two", rows_per_bucket=30)
-    tables.upsert(root, "t", change.withColumn("value", F.lit(9).cast("long")), ["id"], "two", rows_per_bucket=30)
-    before, after = _parts(spark, root, "t")
-    assert len(before) > 8
-    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
-    expected = {i: i * 2 for i in range(400)} | {7: -1, 7_000: 5}
-    assert {r["id"]: r["value"] for r in tables.read_stored(spark, root, "t").collect()} == expected
-
-
-def test_buckets_grow_with_the_table_and_lose_no_row(spark, tmp_path):
-    root = str(tmp_path)
-    tables.upsert(root, "t", spark.range(0).withColumn("value", F.lit(0)), ["id"], "empty", rows_per_bucket=50)
-    assert tables.read_stored(spark, root, "t").count() == 0
-    for i in range(4):
-        tables.upsert(root, "t", spark.range(i * 90, i * 90 + 100).withColumn("value", F.lit(i)), ["id"], f"load {i}", rows_per_bucket=50)
-    got = {r["id"]: r["value"] for r in tables.read_stored(spark, root, "t").collect()}
-    assert got == {i: min(i // 90, 3) for i in range(370)}
-    assert len(_parts(spark, root, "t")[-1]) >= 7
+def test_replaying_an_earlier_delivery_changes_nothing(spark, table_dir, tmp_path):
+    table_dir("areas", [(1, "Alba", 1, "R"), (2, "Bera", 1, "R")])
+    table_dir("area_codes", [("NA", "Alba"), ("NB", "Bera")])
+    table_dir("area_census", [("1 Alba", "Total", 2019, "100.000"), ("2 Bera", "Total", 2019, "50.000")])
+    folder = table_dir("case_reports", [(code, f"2020-03-{d:02d}", d, d, 0, None, 0, 0) for code in ("NA", "NB") for d in range(1, 10)])
+    feed = inputs.case_feed(spark, folder)
+    deliveries = {1: feed.where("day(date) % 2 = 0"), 2: feed.where("day(date) % 2 = 1 AND iso_code = 'NA'"), 3: feed.where("day(date) % 2 = 1 AND iso_code = 'NB'")}
+    for number in (1, 2, 2, 1, 3, 2):
+        merge_delivery(spark, folder, deliveries[number], str(tmp_path / "panel"), number)
+    assert _rows(stored_panel(spark, str(tmp_path / "panel"))) == _rows(area.area_panel(spark, folder))
 
 
 def test_late_and_corrected_snapshots_of_one_locality(spark, table_dir, tmp_path):
@@ -141,4 +134,3 @@ def test_late_and_corrected_snapshots_of_one_locality(spark, table_dir, tmp_path
         (5, 10, None), (12, 25, 15), (19, 30, 5)]
     state = feeds.locality_snapshot_upsert(spark, folder, root=str(tmp_path / "state")).collect()
     assert [(r["snapshot_day"].day, r["cases"]) for r in state] == [(19, 30)]
-    assert len(_parts(spark, next((tmp_path / "state" / "locality_state").iterdir()), "state")) == 3
