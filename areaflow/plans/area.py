@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from areaflow.functions import pct_change, week_ending
 from areaflow.operators.dimensions import census_table as _census_table
 from areaflow.operators.dimensions import census_figures, decode_codes, population_on, resolve_codes
+from areaflow.operators.smoothing import trend
 from areaflow.operators.timeseries import fill_empty_weeks, rolling_sum as _rolling_sum, running_total as _running
 from areaflow.operators.timeseries import weekly_mean
 from areaflow.plans import inputs
@@ -148,11 +149,12 @@ def region_daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cases_by_technique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly new cases per area by test technique, with the PCR share."""
-    resolved = inputs.resolved_feed(spark, data_dir)
-    daily = resolved.groupBy("area_id", "date").agg(
+    per_code = inputs.case_feed(spark, data_dir).groupBy("iso_code", "date").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNT_COLUMNS],
         F.count("cases_new_ag").alias("_ag_rows"),
     )
+    daily = resolve_codes(per_code, inputs.table(spark, data_dir, "area_codes"), inputs.table(spark, data_dir, "areas")).groupBy("area_id", "date").agg(
+        *[F.sum(c).alias(c) for c in (*COUNT_COLUMNS, "_ag_rows")])
     weekly = daily.withColumn("week_end", week_ending(F.col("date"))).groupBy("area_id", "week_end").agg(
         F.sum("cases_new").alias("total"),
         F.sum("cases_new_pcr").alias("pcr"),
@@ -199,3 +201,28 @@ def case_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         level.alias("level"), F.coalesce("area_id", F.col("region_id").cast("long"), F.lit(0).cast("long")).alias("place_id"),
         F.when(F.col("date").isNotNull(), "day").otherwise("week").alias("period"), F.coalesce("date", "week").alias("period_end"),
         "cases_new", "cases_pcr", "areas", "report_days")
+
+
+def smoothed_cases(spark: SparkSession, data_dir: str, bend: float = 100.0, week: float = 1.0) -> DataFrame:
+    """The course of each area's daily PCR cases without weekday effects, noise and reporting gaps.
+
+    One row for every calendar day between an area's first and last report; ``cases_new`` is
+    null where there is none.  A larger ``bend`` gives a smoother trend, a larger ``week``
+    weekday effects that cancel out more strictly.
+    """
+    def smoothed(key, rows):
+        import numpy as np
+        import pandas as pd
+
+        rows = rows.sort_values("day")
+        first = rows["day"].iloc[0]
+        at = (rows["day"] - first).to_numpy()
+        values = np.full(at[-1] + 1, np.nan)
+        values[at] = rows["cases_new"]
+        cases = pd.Series(pd.NA, index=range(len(values)), dtype="Int64")
+        cases.iloc[at] = rows["cases_new"].to_numpy()
+        return pd.DataFrame({"area_id": key[0], "day": first + np.arange(len(values)), "cases_new": cases, "trend": trend(values, bend, week)})
+
+    daily = inputs.panel(spark, data_dir).select("area_id", F.unix_date("date").alias("day"), "cases_new")
+    return daily.groupBy("area_id").applyInPandas(smoothed, "area_id long, day int, cases_new long, trend double").select(
+        "area_id", F.date_from_unix_date("day").alias("date"), "cases_new", "trend")

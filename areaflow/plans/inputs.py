@@ -22,13 +22,6 @@ def case_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_case_feed(spark, table_path(data_dir, "case_reports"))
 
 
-def resolved_feed(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
-    """Case rows with area id, name and region; unknown codes fail when ``strict``."""
-    return resolve_codes(
-        case_feed(spark, data_dir), table(spark, data_dir, "area_codes"), table(spark, data_dir, "areas"), strict
-    )
-
-
 def consolidated(spark: SparkSession, data_dir: str, measures=COUNT_COLUMNS, carry=()) -> DataFrame:
     """One row per area and day with the six counts summed over aliases and repeats."""
     return daily_counts(spark, data_dir, case_feed(spark, data_dir), measures, carry)

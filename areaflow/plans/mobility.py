@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from areaflow.operators import flows
 from areaflow.operators.ranking import top_k
 from areaflow.operators.segments import steady_periods
 from areaflow.plans import inputs
+from areaflow.session import materialize
 from areaflow.sources.publish import publish, read_version
 from areaflow.sources.text import write_delimited
 
@@ -399,3 +402,32 @@ def mobility_regimes(spark: SparkSession, data_dir: str, shortest: int = 14, pen
     before = F.lag("level").over(Window.partitionBy("area_id").orderBy("start_date"))
     return periods.withColumn("_before", before).select(
         "area_id", "start_date", "end_date", "level", F.when(F.col("_before") != 0, (F.col("level") / F.col("_before") - 1) * 100).alias("change_pct"))
+
+
+def daily_origin_sketches(trips: DataFrame, precision: int = 14) -> DataFrame:
+    """(destination_id, date, origins): a mergeable summary of the other areas that trips came from that day."""
+    return trips.where("origin_id <> destination_id").groupBy("destination_id", F.col("trip_date").alias("date")).agg(
+        F.hll_sketch_agg("origin_id", precision).alias("origins"))
+
+
+def origins_in_spans(sketches: DataFrame, spans: Sequence[int], first: dt.date, last: dt.date) -> DataFrame:
+    """(destination_id, days, last_day, origins_estimate) for spans of days that end on the Sundays from ``first`` to ``last``.
+
+    Reads the daily summaries alone.  Spans without trips are left out.
+    """
+    ends = F.filter(F.sequence(week_ending("date"), F.date_add("date", F.col("days") + 6), F.expr("INTERVAL 7 DAYS")),
+                    lambda day: (day < F.date_add("date", F.col("days"))) & day.between(F.lit(first), F.lit(last)))
+    spread = sketches.withColumn("days", F.explode(F.array(*[F.lit(d) for d in spans]))).withColumn("last_day", F.explode(ends))
+    return spread.groupBy("destination_id", "days", "last_day").agg(F.hll_sketch_estimate(F.hll_union_agg("origins")).cast("double").alias("origins_estimate"))
+
+
+def origins_any_period(spark: SparkSession, data_dir: str, spans: Sequence[int] = (7, 28, 91)) -> DataFrame:
+    """From about how many other areas people reached each destination in spans of days up to each Sunday.
+
+    The trips are read once, into one stored summary for each destination and day; every span
+    merges the summaries of its days.
+    """
+    trips = inputs.table(spark, data_dir, "trips")
+    stored = materialize(daily_origin_sketches(trips), "daily_origins")
+    first, last = trips.agg(F.min("trip_date"), F.max("trip_date")).first()
+    return origins_in_spans(stored, spans, first, last)

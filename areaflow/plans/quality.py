@@ -83,18 +83,16 @@ def report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas reporting under several codes: how many, split days and PCR under aliases."""
-    r = inputs.resolved_feed(spark, data_dir).select("area_id", "iso_code", "date", "cases_new_pcr")
-    per_code = r.groupBy("area_id", "iso_code").agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("cases_new_pcr"), F.lit(0)).alias("pcr")
-    )
+    counts = inputs.case_feed(spark, data_dir).groupBy("iso_code", "date").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("cases_new_pcr"), F.lit(0)).alias("pcr"))
+    r = resolve_codes(counts, inputs.table(spark, data_dir, "area_codes"), inputs.table(spark, data_dir, "areas"))
+    per_code = r.groupBy("area_id", "iso_code").agg(F.sum("n").alias("n"), F.sum("pcr").alias("pcr"))
     per_area = per_code.groupBy("area_id").agg(
         F.count(F.lit(1)).alias("codes"),
         F.sum("pcr").alias("_pcr"),
         F.min(F.struct((-F.col("n")).alias("n"), "iso_code", "pcr")).alias("_top"),
     ).where(F.col("codes") >= 2)
     split = (
-        r.select("area_id", "date", "iso_code").distinct()
-        .groupBy("area_id", "date").count().where(F.col("count") >= 2)
+        r.groupBy("area_id", "date").count().where(F.col("count") >= 2)
         .groupBy("area_id").agg(F.count(F.lit(1)).alias("split_days"))
     )
     out = per_area.join(split, "area_id", "left")

@@ -113,36 +113,40 @@ def spread_projection(spark: SparkSession, data_dir: str, transmission: float =
 
 
 def best_lags(max_lag: int, min_days: int):
-    """The lag search run inside tasks, one row per pair of areas; ships to the workers by value."""
+    """The lag search run inside tasks on many pairs of areas at once; ships to the workers by value."""
 
     def search(batches):
         import numpy as np
         import pandas as pd
 
-        def series(days, values, first, size):
-            out = np.full(size, np.nan)
-            out[np.asarray(days) - first] = values
-            return out
-
-        for pdf in batches:
-            rows = []
-            for row in pdf.itertuples(index=False):
-                first = min(min(row.o_days), min(row.d_days))
-                size = max(max(row.o_days), max(row.d_days)) - first + 1
-                origin, destination = series(row.o_days, row.o_values, first, size), series(row.d_days, row.d_values, first, size)
-                found = []
+        def curves(days, values, first, size):
+            """One row for each pair: its values by day, and where there are any."""
+            out, row = np.zeros((len(days), size)), np.repeat(np.arange(len(days)), [len(d) for d in days])
+            known, at = np.zeros((len(days), size), bool), np.concatenate(list(days)) - first
+            out[row, at], known[row, at] = np.concatenate(list(values)), True
+            return out, known
+
+        for whole in batches:
+            for start in range(0, len(whole), 2_000):
+                part = whole.iloc[start:start + 2_000]
+                ends = [(min(d), max(d)) for side in (part.o_days, part.d_days) for d in side]
+                first, size = min(e[0] for e in ends), max(e[1] for e in ends) - min(e[0] for e in ends) + 1
+                (origin, o_known), (destination, d_known) = curves(part.o_days, part.o_values, first, size), curves(part.d_days, part.d_values, first, size)
+                found, days = np.full((max_lag + 1, len(part)), np.nan), np.zeros((max_lag + 1, len(part)), int)
                 for lag in range(min(max_lag + 1, size)):
-                    x, y = origin[:size - lag], destination[lag:]
-                    both = ~(np.isnan(x) | np.isnan(y))
-                    x, y = x[both], y[both]
-                    if len(x) >= min_days and np.ptp(x) > 0 and np.ptp(y) > 0:
-                        x, y = x - x.mean(), y - y.mean()
-                        found.append((lag, float(x @ y / np.sqrt((x @ x) * (y @ y))), len(x)))
-                if found:
-                    best = max(r for _, r, _ in found)
-                    lag, _, days = next(f for f in found if f[1] >= best - 1e-9)
-                    rows.append((row.origin_id, row.destination_id, row.flux, lag, best, days))
-            yield pd.DataFrame(rows, columns=["origin_id", "destination_id", "flux", "lag_days", "correlation", "days"])
+                    both = o_known[:, :size - lag] & d_known[:, lag:]
+                    n = both.sum(axis=1)
+                    x, y = (np.where(both, side, 0.0) for side in (origin[:, :size - lag], destination[:, lag:]))
+                    x, y = (np.where(both, side - (side.sum(axis=1) / np.maximum(n, 1))[:, None], 0.0) for side in (x, y))
+                    varies = [(np.where(both, side, -np.inf).max(axis=1) > np.where(both, side, np.inf).min(axis=1)) for side in (origin[:, :size - lag], destination[:, lag:])]
+                    fit = (n >= min_days) & varies[0] & varies[1]
+                    scale = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+                    found[lag, fit], days[lag] = ((x * y).sum(axis=1) / np.where(scale > 0, scale, 1.0))[fit], n
+                some = ~np.isnan(found).all(axis=0)
+                best = np.nanmax(np.where(some, found, 0.0), axis=0)
+                lag = (found >= best - 1e-9).argmax(axis=0)
+                out = part[["origin_id", "destination_id", "flux"]].assign(lag_days=lag, correlation=best, days=days[lag, np.arange(len(part))])
+                yield out[some]
 
     return search
 

@@ -115,16 +115,3 @@ PANEL = _schema(
     ("incidence_14", LongType()),
 )
 PANEL_COLUMNS = tuple(PANEL.fieldNames())
-
-PANEL = _schema(
-    ("area_id", LongType()),
-    ("area_name", StringType()),
-    ("region_id", IntegerType()),
-    ("region_name", StringType()),
-    ("date", DateType()),
-    ("cases_new", LongType()),
-    ("cases_acc", LongType()),
-    ("cases_growth_pct", DoubleType()),
-    ("incidence_7", LongType()),
-    ("incidence_14", LongType()),
-)

@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from areaflow.functions import week_ending
 from areaflow.operators.dimensions import decode_codes
@@ -218,3 +219,34 @@ def locality_snapshot_upsert(spark: SparkSession, data_dir: str, root: str | Non
          .option("checkpointLocation", f"{home}/_checkpoints/state").trigger(availableNow=True).start())
     _run(q)
     return latest_snapshots(read_batches(spark, f"{home}/state", rows.select(*SNAPSHOT_STATE_COLUMNS).schema))
+
+
+def stream_trip_cases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Trips between areas with the new cases at their origin that day, while both feeds keep arriving.
+
+    Trips go to a table by day; case rows are summed per area name and day in each micro-batch.
+    The two meet on reading, so neither has to wait for the other and a row counts however late
+    it comes.  Case rows with an unknown code or an invalid date match nothing.
+    """
+    home = stream_home(spark, "trip_cases", data_dir, root)
+    trips = stream_table(spark, data_dir, "trips", TRIPS).where("origin_name <> destination_name").select(
+        F.col("trip_date").alias("date"), "origin_id", "destination_id", "origin_name", "flux")
+    names = inputs.table(spark, data_dir, "area_codes").select("iso_code", F.col("area_name").alias("origin_name"))
+    cases = stream_table(spark, data_dir, "case_reports", CASE_REPORTS).withColumn("date", F.try_to_date("report_date", "yyyy-MM-dd")).where("date IS NOT NULL")
+    keys = ["origin_name", "date"]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        per_code = batch.groupBy("iso_code", "date").agg(F.sum("cases_new_pcr").alias("origin_cases"), F.count(F.lit(1)).alias("report_rows"))
+        named = per_code.join(names, "iso_code").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("origin_cases", "report_rows")])
+        add_batch(named, f"{home}/cases", batch_id)
+
+    q1 = (trips.writeStream.format("parquet").partitionBy("date").option("checkpointLocation", f"{home}/_checkpoints/trips")
+          .trigger(availableNow=True).start(f"{home}/trips"))
+    q2 = (cases.writeStream.foreachBatch(count).option("checkpointLocation", f"{home}/_checkpoints/cases").trigger(availableNow=True).start())
+    _run(q1)
+    _run(q2)
+    schema = StructType([StructField("origin_name", StringType()), StructField("date", DateType()), StructField("origin_cases", LongType()), StructField("report_rows", LongType())])
+    once = read_batches(spark, f"{home}/cases", schema).distinct()  # a replayed batch repeats its rows
+    daily = once.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("origin_cases", "report_rows")])
+    return spark.read.schema(trips.schema).parquet(f"{home}/trips").join(daily, keys).select(
+        "date", "origin_id", "destination_id", "flux", "origin_cases", "report_rows")

@@ -1,5 +1,6 @@
 """Jobs without a SQL statement, checked against brute force on the sf0.01 tables."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -177,3 +178,17 @@ def test_refresh_names_every_missing_input(spark, tmp_path):
     for name in refresh.INPUT_TABLES[1:]:
         assert name in str(err.value)
     assert not (tmp_path / "out").exists()
+
+
+def test_origins_of_any_span_come_from_stored_summaries(spark, sf):
+    found = {(r.destination_id, r.days, r.last_day): r.origins_estimate for r in mobility.origins_any_period(spark, sf, (7, 10, 91)).collect()}
+    days = defaultdict(lambda: defaultdict(set))
+    trips = spark.read.parquet(f"{sf}/trips.parquet").select("trip_date", "origin_id", "destination_id").distinct().collect()
+    for r in trips:
+        if r.origin_id != r.destination_id:
+            days[r.destination_id][r.trip_date].add(r.origin_id)
+    first, last = min(r.trip_date for r in trips), max(r.trip_date for r in trips)
+    sundays = [day for i in range((last - first).days + 1) if (day := first + dt.timedelta(i)).weekday() == 6]
+    exact = {(d, n, s): len(set().union(*(by_day.get(s - dt.timedelta(i), ()) for i in range(n)))) for d, by_day in days.items() for n in (7, 10, 91) for s in sundays}
+    exact = {k: n for k, n in exact.items() if n}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())

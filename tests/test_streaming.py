@@ -134,3 +134,26 @@ def test_late_and_corrected_snapshots_of_one_locality(spark, table_dir, tmp_path
         (5, 10, None), (12, 25, 15), (19, 30, 5)]
     state = feeds.locality_snapshot_upsert(spark, folder, root=str(tmp_path / "state")).collect()
     assert [(r["snapshot_day"].day, r["cases"]) for r in state] == [(19, 30)]
+
+
+def test_trips_meet_cases_that_arrive_later(spark, split_feed):
+    tmp_path, parts = split_feed
+    folder, out, src = str(tmp_path), str(tmp_path / "streams"), f"{data_root()}/sf0.01"
+    trips = spark.read.parquet(f"{src}/trips.parquet")
+    early = F.col("trip_date") < "2020-08-01"
+    trips.where(~early).write.parquet(str(tmp_path / "trips-0.parquet"))
+    _deliver(tmp_path, parts, [0, 3])
+    feeds.stream_trip_cases(spark, folder, root=out).count()
+    trips.where(early).write.parquet(str(tmp_path / "trips-1.parquet"))
+    _deliver(tmp_path, parts, [1, 2])
+    feeds.stream_trip_cases(spark, folder, root=out).count()
+    got = feeds.stream_trip_cases(spark, folder, root=out)
+    cases = spark.read.parquet(f"{src}/case_reports.parquet").join(spark.read.parquet(f"{src}/area_codes.parquet"), "iso_code").groupBy(
+        F.col("area_name").alias("origin_name"), F.to_date("report_date").alias("trip_date")).agg(F.sum("cases_new_pcr").alias("origin_cases"), F.count("*").alias("report_rows"))
+    whole = trips.where("origin_name <> destination_name").join(cases, ["origin_name", "trip_date"]).select(
+        "trip_date", "origin_id", "destination_id", "flux", "origin_cases", "report_rows")
+
+    def digest(df):
+        return df.toDF(*"abcdef").agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+
+    assert digest(got) == digest(whole)
