@@ -1,14 +1,14 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts are TF-IDF vectors over telling terms: words, and beginnings of words, that toxic examples
-have far more often than others.  Each text's nearest examples by cosine vote with their
-similarity, and the vote is calibrated on examples that it leaves out.  A text without telling
-terms gets the share of toxic ones among such examples.
+Texts are TF-IDF vectors of all their words, and of beginnings of words, which catch inflected and
+altered forms.  A term weighs more the rarer it is among all documents and the more typical it is
+of toxic examples, but none is left out.  Each text's nearest examples by cosine vote with their
+similarity, and the vote is calibrated on examples that it leaves out.
 
 Examples lie in an inverted index whose posting lists are cut into blocks with the largest
 weight of each, so blocks that can't reach the k nearest are skipped and the result stays exact
-(Ding and Suel, 2011).  The index is built from at most ``EXAMPLES`` labelled rows, so it can be
-sent to every task.
+(Ding and Suel, 2011).  The index is built from at most ``TOXIC`` and ``CLEAN`` labelled rows, so
+it can be sent to every task.
 """
 
 from __future__ import annotations
@@ -21,16 +21,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from areaflow.llm.texts import slices
 from areaflow.session import materialize
 
-EXAMPLES = 12_000    # labelled rows that a model learns from, chosen by a hash of their ids
-TERMS = 4_096        # most telling terms kept
+TOXIC, CLEAN = 600, 900  # labelled rows of each kind that a model learns from, chosen by a hash of their ids
 BEGINNINGS = (4, 6)  # lengths of word beginnings that are terms
-NEIGHBOURS, BLOCK = 15, 64
+NEIGHBOURS, BLOCK = 15, 256
 THRESHOLD = 0.3
+PLAIN = 0.1          # weight of a term that is no more frequent in toxic examples than in others
 WORD = re.compile(r"\w+")
 
 
@@ -49,50 +48,59 @@ def counted(text: str) -> Counter:
 
 
 class Model:
-    """Telling terms with their weights, the index of examples, and the calibration."""
-
-    def __init__(self, weights: dict[str, float], examples: list[tuple[int, int, dict[str, int]]]):
-        self.terms = {term: i for i, term in enumerate(weights)}
-        self.weights = np.array(list(weights.values()))
-        with_terms = sorted((e for e in examples if e[2]), key=lambda e: (-e[1], sorted(e[2])))
-        self.ids = np.array([e[0] for e in with_terms], np.int64)
-        self.toxic = np.array([e[1] for e in with_terms], float)
-        none = [e[1] for e in examples if not e[2]]
-        self.base = (sum(none) + 0.5) / (len(none) + 2)
-        postings: list[list] = [[] for _ in weights]
-        vectors = [self.vector(e[2]) for e in with_terms]
-        for i, (at, values) in enumerate(vectors):
-            for term, value in zip(at, values):
-                postings[term].append((i, value))
-        self.blocks = len(with_terms) // BLOCK + 1
-        self.most = np.zeros((len(weights), self.blocks))
-        self.postings = []
-        for term, found in enumerate(postings):
-            where, value = np.array([i for i, _ in found], int), np.array([v for _, v in found])
-            np.maximum.at(self.most[term], where // BLOCK, value)
-            self.postings.append((where, value, np.searchsorted(where, np.arange(self.blocks + 1) * BLOCK)))
+    """Weights of all terms, the index of examples, and the calibration.
+
+    ``terms`` numbers the terms, ``frequency`` says how many of ``documents`` documents have each,
+    and ``examples`` holds a document's id, whether it is toxic, and its terms with how often it
+    has them.  ``of_kind`` says for how many labelled rows an example stands, clean and toxic.
+    """
+
+    def __init__(self, terms: dict[str, int], frequency: np.ndarray, documents: int, examples: list[tuple[int, int, np.ndarray, np.ndarray]], of_kind=(1.0, 1.0)):
+        # Similar examples lie together: toxic ones first, then by their most telling term.
+        self.terms, toxic = terms, np.array([e[1] for e in examples], float)
+        having, in_toxic = np.zeros(len(terms)), np.zeros(len(terms))
+        for _, label, at, _ in examples:
+            having[at] += 1
+            in_toxic[at] += label
+        share = toxic.mean() if len(toxic) else 0.0
+        surprise = (in_toxic - having * share) / np.sqrt(having * share * (1 - share) + 1)
+        self.weights = np.log((documents + 1) / np.maximum(frequency, 1)) * (np.maximum(surprise, 0) + PLAIN)
+        first = [int(at[self.weights[at].argmax()]) if len(at) else -1 for _, _, at, _ in examples]
+        order = sorted(range(len(examples)), key=lambda i: (-toxic[i], first[i], examples[i][0]))
+        self.ids, self.toxic = np.array([examples[i][0] for i in order], np.int64), toxic[order]
+        self.votes = np.where(self.toxic > 0, of_kind[1], of_kind[0])
+        self.base = (self.votes @ self.toxic + 0.5) / (self.votes.sum() + 2)
+        vectors = [self.vector(*examples[i][2:]) for i in order]
+        self.blocks = -(-len(examples) // BLOCK)
+        term = np.concatenate([np.zeros(0, int), *[at for at, _ in vectors]])
+        where = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
+        value = np.concatenate([np.zeros(0), *[v for _, v in vectors]]).astype(np.float32)
+        order = np.lexsort((where, term))
+        self.where, self.value = where[order].astype(np.int32), value[order]
+        place = term * self.blocks + where // BLOCK
+        self.cuts = np.concatenate([[0], np.cumsum(np.bincount(place, minlength=len(terms) * self.blocks))]).astype(np.int32)
+        self.most = np.zeros(len(terms) * self.blocks, np.float32)
+        np.maximum.at(self.most, place, value)
+        self.most = self.most.reshape(len(terms), self.blocks)
         self.slope, self.shift = 1.0, 0.0
-        votes = np.array([self.vote(*self.nearest(v, skip=i)) for i, v in enumerate(vectors)])
-        self.calibrate(votes)
+        self.calibrate(np.array([self.vote(*self.nearest(v, skip=i)) for i, v in enumerate(vectors)]))
 
-    def vector(self, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.array([self.terms[t] for t in terms], int)
-        value = (1 + np.log(np.array(list(terms.values()), float))) * self.weights[at]
-        return at, value / np.sqrt((value**2).sum())
+    def vector(self, at: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        value = (1 + np.log(times)) * self.weights[at]
+        return at, value / max(np.sqrt((value**2).sum()), 1e-300)
 
-    def nearest(self, vector, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vector: tuple[np.ndarray, np.ndarray], skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the nearest examples, best first, ties in order of the index."""
         at, values = vector
         bound = values @ self.most[at]
         places, scores = np.zeros(0, int), np.zeros(0)
         for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(scores) == NEIGHBOURS and bound[block] < scores[-1]:
+            if bound[block] <= 0 or len(scores) == NEIGHBOURS and bound[block] < scores[-1] * (1 - 1e-6):
                 break
-            own = np.zeros(BLOCK)
-            for term, value in zip(at, values):
-                where, weight, cuts = self.postings[term]
-                part = slice(cuts[block], cuts[block + 1])
-                own[where[part] - block * BLOCK] += value * weight[part]
+            begin = self.cuts[at * self.blocks + block]
+            sizes = self.cuts[at * self.blocks + block + 1] - begin
+            postings = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+            own = np.bincount(self.where[postings] - block * BLOCK, self.value[postings] * np.repeat(values, sizes), BLOCK)
             if 0 <= skip - block * BLOCK < BLOCK:
                 own[skip - block * BLOCK] = 0
             hit = np.flatnonzero(own > 0)
@@ -101,10 +109,10 @@ class Model:
             places, scores = places[best], scores[best]
         return places, scores
 
-    def vote(self, places, scores) -> float:
-        """Log odds of the neighbours' votes, each counting as its squared cosine, with one vote at the base rate."""
-        for_, all_ = (scores**2 * self.toxic[places]).sum(), (scores**2).sum()
-        share = (for_ + 0.2 * self.base) / (all_ + 0.2)
+    def vote(self, places: np.ndarray, scores: np.ndarray) -> float:
+        """Log odds of the neighbours' votes, each counting as its squared cosine, with a small vote at the base rate."""
+        weight = scores**2 * self.votes[places]
+        share = (weight @ self.toxic[places] + 0.01 * self.base) / (weight.sum() + 0.01)
         return float(np.log(share / (1 - share)))
 
     def calibrate(self, votes: np.ndarray) -> None:
@@ -114,51 +122,76 @@ class Model:
         x, line = np.stack([votes, np.ones(len(votes))], 1), np.array([1.0, 0.0])
         for _ in range(25):
             p = 1 / (1 + np.exp(-x @ line))
-            slope = x.T @ (p - self.toxic) + (line - [1.0, 0.0])
-            line = line - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), slope)
-        if line[0] > 0:
+            slope = x.T @ (self.votes * (p - self.toxic)) + (line - [1.0, 0.0])
+            line = line - np.linalg.solve((x * (self.votes * p * (1 - p))[:, None]).T @ x + np.eye(2), slope)
+        if line[0] > 0 and np.isfinite(line).all():
             self.slope, self.shift = line
 
     def score(self, text: str) -> tuple[float, list[dict]]:
-        found = {term: times for term, times in counted(text).items() if term in self.terms}
-        if not found:
-            return self.base, []
-        places, scores = self.nearest(self.vector(found))
+        """The chance that the text is toxic, and its three nearest examples; the base rate without a common term."""
+        terms = counted(text)
+        at = np.array([self.terms.get(term, -1) for term in terms], int)
+        times = np.array(list(terms.values()), float)
+        places, scores = self.nearest(self.vector(at[at >= 0], times[at >= 0]))
+        if not len(places):
+            return float(self.base), []
         score = 1 / (1 + np.exp(-self.slope * self.vote(places, scores) - self.shift))
         return float(score), [{"doc_id": int(self.ids[p]), "toxic": int(self.toxic[p]), "similarity": float(s)} for p, s in zip(places[:3], scores)]
 
 
+def frequencies(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
+    """In how many of all documents each term occurs."""
+    sent = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches):
+        known = sent.value
+        total = np.zeros(len(known), np.int64)
+        for batch in slices(batches, "text"):
+            for text in batch.column("text").to_pylist():
+                total[[known[term] for term in counted(text.decode("utf-8", "replace")) if term in known]] += 1
+        some = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(some), pa.array(total[some])], names=["term", "n"])
+
+    out = np.zeros(len(terms), np.int64)
+    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary").alias("text"))
+    found = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    out[found["term"].to_numpy(int)] = found["n"]
+    return out
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from the documents that ``labels`` (doc_id, toxic) marks; copies of a text count once."""
-    chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
-    known = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    of_kind = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    chosen = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind, most in ((1, TOXIC), (0, CLEAN))]
+    known = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
 
     def terms(frames):
         for frame in frames:
             for start in range(0, len(frame), 200):
                 part = frame[start:start + 200]
                 found = [counted(t) for t in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "toxic": part["toxic"], "name": part["name"], "terms": [list(f) for f in found],
-                                    "times": [list(f.values()) for f in found]})
+                yield pd.DataFrame({"doc_id": part["doc_id"], "toxic": part["toxic"], "name": part["name"], "terms": [" ".join(f) for f in found],
+                                    "times": [np.array(list(f.values()), np.int32).tobytes() for f in found]})
 
-    bags = known.withColumn("name", F.xxhash64("text")).mapInPandas(terms, "doc_id long, toxic int, name long, terms array<string>, times array<int>")
-    bags = materialize(bags, "labelled_terms")
+    bags = materialize(known.withColumn("name", F.xxhash64("text")).mapInPandas(
+        terms, "doc_id long, toxic int, name long, terms string, times binary"), "labelled_terms")
     first = bags.groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    bags = bags.join(first, ["name", "doc_id"], "left_semi")
-    toxic, total = (x or 0 for x in bags.agg(F.sum("toxic"), F.count(F.lit(1))).first())
-    clean = total - toxic
-    counts = bags.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
-    ratio = F.log((F.col("t") + 0.5) / (toxic + 1) / ((F.col("n") - F.col("t") + 0.5) / (clean + 1)))
-    telling = counts.where("t >= 3").withColumn("gain", F.col("t") * ratio).where(ratio > 2).where("gain >= 10")
-    weights = {r.term: float(np.log((total + 1) / r.n)) for r in telling.orderBy(F.desc("gain"), "term").limit(TERMS).collect()}
-    own = F.filter(F.arrays_zip("terms", "times"), lambda x: x["terms"].isin(list(weights))) if weights else F.array()
-    rows = bags.select("doc_id", "toxic", own.alias("own")).orderBy("doc_id").collect()
-    return Model(weights, [(r.doc_id, r.toxic, {x["terms"]: x["times"] for x in r.own}) for r in rows])
+    numbers: dict[str, int] = {}
+    examples = []
+    for row in bags.join(first, ["name", "doc_id"], "left_semi").orderBy("doc_id").toLocalIterator():
+        at = np.array([numbers.setdefault(term, len(numbers)) for term in row.terms.split()], int)
+        examples.append((row.doc_id, row.toxic, at, np.frombuffer(row.times, np.int32).astype(float)))
+    stands_for = [of_kind.get(kind, 0) / max(min(of_kind.get(kind, 0), most), 1) for kind, most in ((0, CLEAN), (1, TOXIC))]
+    return Model(numbers, frequencies(docs, numbers), docs.count(), examples, stands_for)
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, score, and as evidence up to three nearest examples of each document."""
+    """doc_id, score, and as evidence up to three nearest examples of each document.
+
+    Null and empty texts, and texts without a term that an example has, score the share of toxic
+    examples and have no evidence.
+    """
 
     def score(batches):
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
@@ -171,17 +204,14 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
         score, "doc_id long, score double, evidence array<struct<doc_id:long,toxic:int,similarity:double>>")
 
 
-def flagged(docs: DataFrame, model: Model) -> DataFrame:
-    """The documents with the column toxic, whether the score reaches the threshold."""
-    out = [c for c in docs.columns if c != "toxic"]
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The documents whose score stays below the threshold, with all their columns as they are."""
 
-    def flag(batches):
-        for batch in slices(batches, "_text"):
-            found = [model.score((t or b"").decode("utf-8", "replace"))[0] >= THRESHOLD for t in batch.column("_text").to_pylist()]
-            yield pa.record_batch([*(batch.column(c) for c in out), pa.array(found, pa.bool_())], names=[*out, "toxic"])
+    def clean(batches):
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array([model.score(t or "")[0] < THRESHOLD for t in batch.column("text").to_pylist()], pa.bool_()))
 
-    schema = StructType([docs.schema[c] for c in out] + [StructField("toxic", BooleanType())])
-    return docs.select(*out, F.col("text").cast("binary").alias("_text")).mapInArrow(flag, schema)
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def held_out(column: str = "doc_id"):
