@@ -66,7 +66,6 @@ def shared_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     Its two uses prune it to different columns, so Spark cannot reuse one exchange for
     both; writing it once computes it once and cuts its lineage.
     """
-    from areaflow.session import materialize
 
     return materialize(inputs.panel(spark, data_dir), "panel")
 
