@@ -7,7 +7,8 @@ similarity, and the vote is calibrated on examples that it leaves out.
 
 Examples lie in an inverted index whose posting lists are cut into blocks with the largest
 weight of each, so blocks that can't reach the k nearest are skipped and the result stays exact
-(Ding and Suel, 2011).  The index is built from at most ``TOXIC`` and ``CLEAN`` labelled rows, so
+(Ding and Suel, 2011).  Terms that many examples have are kept as rows of a matrix instead, and
+multiplied for many texts at once.  The index is built from at most ``TOXIC`` and ``CLEAN`` labelled rows, so
 it can be sent to every task.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ TOXIC, CLEAN = 600, 900  # labelled rows of each kind that a model learns from,
 BEGINNINGS = (4, 6)  # lengths of word beginnings that are terms
 NEIGHBOURS, BLOCK = 15, 256
 THRESHOLD = 0.3
+COMMON = 1 / 16      # share of examples that have a common term
+TEXTS = 256          # texts compared at once
 PLAIN = 0.1          # weight of a term that is no more frequent in toxic examples than in others
 WORD = re.compile(r"\w+")
 
@@ -72,6 +76,13 @@ class Model:
         self.base = (self.votes @ self.toxic + 0.5) / (self.votes.sum() + 2)
         vectors = [self.vector(*examples[i][2:]) for i in order]
         self.blocks = -(-len(examples) // BLOCK)
+        common = np.flatnonzero(having > len(examples) * COMMON)
+        self.row = np.full(len(terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), self.blocks * BLOCK), np.float32)
+        for i, (at, value) in enumerate(vectors):
+            row = self.row[at]
+            self.matrix[row[row >= 0], i] = value[row >= 0]
         term = np.concatenate([np.zeros(0, int), *[at for at, _ in vectors]])
         where = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
         value = np.concatenate([np.zeros(0), *[v for _, v in vectors]]).astype(np.float32)
@@ -83,16 +94,30 @@ class Model:
         np.maximum.at(self.most, place, value)
         self.most = self.most.reshape(len(terms), self.blocks)
         self.slope, self.shift = 1.0, 0.0
-        self.calibrate(np.array([self.vote(*self.nearest(v, skip=i)) for i, v in enumerate(vectors)]))
+        self.calibrate(np.array([self.vote(*found) for found in self.nearest(vectors, range(len(vectors)))]))
 
     def vector(self, at: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         value = (1 + np.log(times)) * self.weights[at]
         return at, value / max(np.sqrt((value**2).sum()), 1e-300)
 
-    def nearest(self, vector: tuple[np.ndarray, np.ndarray], skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, best first, ties in order of the index."""
-        at, values = vector
-        bound = values @ self.most[at]
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], skip=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions and cosines of each vector's nearest examples, best first, ties in order of the index.
+
+        ``skip`` names an example for each vector that doesn't count.
+        """
+        for start in range(0, len(vectors), TEXTS):
+            part = vectors[start:start + TEXTS]
+            known = np.zeros((len(part), len(self.matrix)), np.float32)
+            for i, (at, values) in enumerate(part):
+                row = self.row[at]
+                known[i, row[row >= 0]] = values[row >= 0]
+            for i, ((at, values), common) in enumerate(zip(part, known @ self.matrix)):
+                rare = self.row[at] < 0
+                yield self.best(at[rare], values[rare], common, skip[start + i] if skip else -1)
+
+    def best(self, at: np.ndarray, values: np.ndarray, common: np.ndarray, skip: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given each one's cosine by common terms alone and the other terms."""
+        bound = values @ self.most[at] + common.reshape(self.blocks, BLOCK).max(axis=1)
         places, scores = np.zeros(0, int), np.zeros(0)
         for block in np.argsort(-bound, kind="stable"):
             if bound[block] <= 0 or len(scores) == NEIGHBOURS and bound[block] < scores[-1] * (1 - 1e-6):
@@ -100,7 +125,7 @@ class Model:
             begin = self.cuts[at * self.blocks + block]
             sizes = self.cuts[at * self.blocks + block + 1] - begin
             postings = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
-            own = np.bincount(self.where[postings] - block * BLOCK, self.value[postings] * np.repeat(values, sizes), BLOCK)
+            own = common[block * BLOCK:][:BLOCK] + np.bincount(self.where[postings] - block * BLOCK, self.value[postings] * np.repeat(values, sizes), BLOCK)
             if 0 <= skip - block * BLOCK < BLOCK:
                 own[skip - block * BLOCK] = 0
             hit = np.flatnonzero(own > 0)
@@ -127,16 +152,18 @@ class Model:
         if line[0] > 0 and np.isfinite(line).all():
             self.slope, self.shift = line
 
-    def score(self, text: str) -> tuple[float, list[dict]]:
-        """The chance that the text is toxic, and its three nearest examples; the base rate without a common term."""
-        terms = counted(text)
-        at = np.array([self.terms.get(term, -1) for term in terms], int)
-        times = np.array(list(terms.values()), float)
-        places, scores = self.nearest(self.vector(at[at >= 0], times[at >= 0]))
-        if not len(places):
-            return float(self.base), []
-        score = 1 / (1 + np.exp(-self.slope * self.vote(places, scores) - self.shift))
-        return float(score), [{"doc_id": int(self.ids[p]), "toxic": int(self.toxic[p]), "similarity": float(s)} for p, s in zip(places[:3], scores)]
+    def scores(self, texts: list[bytes | None]) -> list[tuple[float, list[dict]]]:
+        """Each text's chance to be toxic and its three nearest examples; the base rate without a term in common."""
+        vectors = []
+        for text in texts:
+            terms = counted((text or b"").decode("utf-8", "replace"))
+            at, times = np.array([self.terms.get(term, -1) for term in terms], int), np.array(list(terms.values()), float)
+            vectors.append(self.vector(at[at >= 0], times[at >= 0]))
+        out = []
+        for places, near in self.nearest(vectors):
+            score = 1 / (1 + np.exp(-self.slope * self.vote(places, near) - self.shift)) if len(places) else self.base
+            out.append((float(score), [{"doc_id": int(self.ids[p]), "toxic": int(self.toxic[p]), "similarity": float(s)} for p, s in zip(places[:3], near)]))
+        return out
 
 
 def frequencies(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
@@ -196,7 +223,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     def score(batches):
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
         for batch in slices(batches, "text"):
-            found = [model.score((t or b"").decode("utf-8", "replace")) for t in batch.column("text").to_pylist()]
+            found = model.scores(batch.column("text").to_pylist())
             yield pa.record_batch([batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], kind)],
                                   names=["doc_id", "score", "evidence"])
 
@@ -209,7 +236,7 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
 
     def clean(batches):
         for batch in slices(batches, "text"):
-            yield batch.filter(pa.array([model.score(t or "")[0] < THRESHOLD for t in batch.column("text").to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([score < THRESHOLD for score, _ in model.scores(batch.column("text").cast(pa.binary()).to_pylist())], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
 
