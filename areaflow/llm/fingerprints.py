@@ -1,9 +1,10 @@
 """Document fingerprints from closed syncmers, in Spark SQL expressions only.
 
-Of all runs of three words, those count as anchors whose word of least hash stands at an edge
-(closed syncmers, Edgar 2021).  Whether a run is an anchor depends on its own words alone, so an
-edit changes no anchor outside the words it touches, and shared passages keep their anchors in
-order.  A fingerprint is the ``KEPT`` anchors of least hash, in the order of the text.
+Of all runs of eight words, those count as anchors whose word of least hash stands at an edge
+(closed syncmers, Edgar 2021), about one in four.  Whether a run is an anchor depends on its own
+words alone, so an edit changes no anchor outside the words it touches, and shared passages keep
+their anchors in order.  Anchors overlap, and a text's first and last runs always count, so every
+word lies in one.  A fingerprint holds all anchors in the order of the text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-KEPT = 64
+WORDS = 8
 GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -21,34 +22,45 @@ def let(value: Column, body) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Fingerprint of a text as hashes in text order.
+    """All anchors of a text in order: the number ``at`` of their first word, from 0, and their hash.
 
-    A text of one or two words is its own anchor; a null text or one without words has none.
+    A text of fewer than ``WORDS`` words is its own anchor; a null text or one without words has none.
     """
     def select(h: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(0), F.size(h) - 3), lambda i: F.when(
-            h[i + 1] >= F.least(h[i], h[i + 2]), F.xxhash64(h[i], h[i + 1], h[i + 2])))
-        chosen = let(F.array_distinct(F.array_compact(runs)), lambda a: let(
-            F.sort_array(a), lambda s: F.when(F.size(s) <= KEPT, a).otherwise(F.filter(a, lambda x: x <= s[KEPT - 1]))))
-        return F.when(F.size(h) == 0, F.array().cast("array<bigint>")).when(
-            F.size(h) < 3, F.array(F.xxhash64(h))).otherwise(chosen)
+        last = F.size(h) - WORDS
+
+        def anchor(at: Column) -> Column:
+            run = F.slice(h, at + 1, F.lit(WORDS))
+            edge = F.least(h[at], h[at + WORDS - 1]) == F.array_min(run)
+            return F.when(edge | (at == 0) | (at == last), F.struct(at.alias("at"), F.xxhash64(run).alias("name")))
+
+        return F.when(F.size(h) == 0, F.array().cast("array<struct<at:int,name:bigint>>")).when(
+            last < 0, F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(h).alias("name")))).otherwise(
+            F.array_compact(F.transform(F.sequence(F.lit(0), last), anchor)))
 
     words = F.filter(F.split(F.coalesce(text, F.lit("")), GAP), lambda w: w != "")
     return let(F.transform(words, lambda w: F.xxhash64(w)), select)
 
 
+def steps(anchors_: Column) -> Column:
+    """Each anchor's hash together with that of the anchor before it, 0 for the first."""
+    names = F.transform(anchors_, lambda a: a["name"])
+    before = F.concat(F.array(F.lit(0).cast("bigint")), names)
+    return F.transform(F.filter(F.arrays_zip(names.alias("own"), before.alias("before")), lambda p: p["own"].isNotNull()), lambda p: F.xxhash64(p["before"], p["own"]))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the least anchors of both fingerprints that both have; 1 for two without anchors."""
-    def share(least: Column) -> Column:
-        both = F.size(F.array_intersect(F.array_intersect(a, b), least))
-        return F.when(F.size(least) == 0, 1.0).otherwise(both / F.size(least))
+    """Share of the steps from anchor to anchor that two texts have in common, so anchors match in order only; 1 for two without anchors."""
+    def share(x: Column, y: Column) -> Column:
+        every = F.size(F.array_union(x, y))
+        return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(x, y)) / every)
 
-    return let(F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT), share)
+    return let(F.struct(steps(a).alias("a"), steps(b).alias("b")), lambda s: share(s["a"], s["b"]))
 
 
 def written(anchors_: Column) -> Column:
     """A fingerprint as text: eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(anchors_, lambda x: F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+    return F.array_join(F.transform(anchors_, lambda a: F.lpad(F.hex(a["name"].bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -84,6 +96,7 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     """Fingerprints of each document and of its edited text, and how alike they are.
 
     The edited text ends in the beginning of the next document instead of its own last third.
+    Null and empty texts have an empty fingerprint and are alike with each other only.
     """
     text = F.coalesce("text", F.lit(""))
     own = docs.select("doc_id", text.alias("text")).withColumn("anchors", anchors(F.col("text")))

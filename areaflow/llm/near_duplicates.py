@@ -11,7 +11,9 @@ Two texts are linked when their sets of 5-word shingles have a Jaccard similarit
 3. Texts that share a band key are compared by sketch inside Spark tasks.  Pairs already known
    to be connected are skipped, so a large group yields about one link for each member instead
    of all pairs.
-4. Each remaining pair is confirmed on the full sets, and links become groups.
+4. Each remaining pair is confirmed on the full sets, and links become groups.  Where a pair
+   fails that the sketches were sure of, pairs may have been skipped because of it, so the texts
+   around it are compared again without it.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ SIMILARITY = 75       # percent of the union that two sets must share
 BANDS, ROWS = 24, 3   # a pair at the threshold shares no band in (1 - 0.75**3)**24 = 0.0002% of cases
 SAMPLE = 1024         # shingles that a sample has at most; smaller sets are sampled whole
 BITS = 1024           # bits of a sketch
-MARGINS = 0.04, 0.09  # sketches of whole sets, and of samples, decide alone outside this distance from the threshold: five standard errors
+MARGINS = 0.06, 0.11  # sketches of whole sets, and of samples, decide alone outside this distance from the threshold: five standard errors
 BLOCK = 2048          # a band key with more texts is compared in blocks of this many
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, level int, own int, next int, sketch binary"
@@ -77,9 +79,10 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) that connect all texts whose sketches are, or may be, alike enough.
+    """Pairs (a, b, sure) that connect all texts whose sketches are, or may be, alike enough.
 
-    ``texts`` has unique ``doc_id``.  Every pair that shares a band key is considered.  A pair
+    ``texts`` has unique ``doc_id``; its column ``apart`` lists texts that a row is known not to
+    be alike with.  Every pair that shares a band key is considered.  A pair
     clearly above the threshold is left out only when other such pairs already connect it; an
     uncertain pair is left out only when its texts are connected, or where an earlier band has
     it as well.
@@ -92,7 +95,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
         keys.join(shared, "key")
         .select("doc_id", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select("doc_id", "band", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
-        .join(texts.select("doc_id", "n_shingles", "bands", "level", "own", "next", "sketch"), "doc_id")
+        .join(texts.select("doc_id", "n_shingles", "bands", "level", "own", "next", "sketch", "apart"), "doc_id")
     )
 
     def compare(batches):
@@ -119,6 +122,9 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
         bitmaps = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), 2, BITS // 64)
         after = np.searchsorted(bucket, bucket, side="right") - np.arange(len(ids)) - 1  # partners that follow in the bucket
         known, label = np.unique(ids, return_inverse=True)
+        apart = table.column("apart").combine_chunks()
+        strangers = np.repeat(ids, np.diff(apart.offsets.to_numpy())), apart.flatten().to_numpy()
+        failed = set(zip(*(side.tolist() for side in strangers)))
         out, unsure = [], []
 
         def join(left, right):
@@ -144,6 +150,9 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
             fits = (100 * small >= SIMILARITY * large) & (np.abs(level[left] - level[right]) < 2)
             left, right = left[fits], right[fits]
+            if failed:
+                tried = np.array([pair in failed for pair in zip(ids[left].tolist(), ids[right].tolist())], bool)
+                left, right = left[~tried], right[~tried]
             if len(left) == 0:
                 continue
             common = np.maximum(level[left], level[right])
@@ -158,14 +167,15 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             left, right = left[earliest], right[earliest]
             if len(left):
                 unsure.append(np.unique(np.stack([label[left], label[right]], 1), axis=0))
-        pairs = np.array(out, np.int64).reshape(-1, 2)
+        pairs, n_sure = np.array(out, np.int64).reshape(-1, 2), len(out)
         if unsure:
             rest = np.unique(np.concatenate(unsure), axis=0)
             pairs = np.concatenate([pairs, known[rest[group[rest[:, 0]] != group[rest[:, 1]]]]])
         pairs.sort(axis=1)
-        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.arange(len(pairs)) < n_sure)], names=["a", "b", "sure"])
 
-    return members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long").distinct()
+    found = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long, sure boolean")
+    return found.groupBy("a", "b").agg(F.max("sure").alias("sure"))
 
 
 def similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -210,6 +220,26 @@ def confirmed(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
+def all_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed pairs (a, b) that connect all texts alike enough, over as many rounds as it takes."""
+    open_ = texts.withColumn("apart", F.array().cast("array<bigint>"))
+    links, failed = None, None
+    while True:
+        pairs = materialize(candidate_pairs(open_), "candidate_pairs")
+        new = materialize(confirmed(docs, texts, pairs.select("a", "b")), "links")
+        links = new if links is None else links.unionByName(new)
+        wrong = materialize(pairs.where("sure").join(new, ["a", "b"], "left_anti").select("a", "b"), "failed_pairs")
+        if wrong.isEmpty():
+            return links.distinct()
+        failed = wrong if failed is None else failed.unionByName(wrong)
+        # Pairs were skipped only among texts that this round's pairs connect with a failed one.
+        around = connected_components(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), pairs, "doc_id", "a", "b")
+        touched = around.join(wrong.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select("component").distinct()
+        strangers = failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("apart"))
+        open_ = texts.join(around.join(touched, "component", "left_semi"), "doc_id", "left_semi").join(strangers, "doc_id", "left").withColumn(
+            "apart", F.coalesce("apart", F.array().cast("array<bigint>")))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -222,10 +252,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     marked = materialize(signatures(known), "shingle_signatures")
     chosen = marked.groupBy("doc_id").agg(F.min(F.struct("set_a", "set_b", "n_shingles")).alias("chosen")).select("doc_id", "chosen.*")
     names = ["set_a", "set_b", "n_shingles"]
-    first = chosen.where("n_shingles > 0").groupBy(*names).agg(F.min("doc_id").alias("first"))
+    # Written, so that Spark can split the join below where thousands of copies share a name.
+    first = materialize(chosen.where("n_shingles > 0").groupBy(*names).agg(F.min("doc_id").alias("first")), "distinct_sets")
     texts = marked.join(first.withColumnRenamed("first", "doc_id"), ["doc_id", *names], "left_semi").dropDuplicates(["doc_id"])
-    pairs = materialize(candidate_pairs(texts), "candidate_pairs")
-    links = materialize(confirmed(known, texts, pairs), "links")
+    links = all_links(known, texts)
     groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("first")), links, "first", "a", "b")
     copies = chosen.join(first, names, "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     placed = copies.join(groups, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
