@@ -42,15 +42,17 @@ def anchors(text: Column) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), select)
 
 
-def steps(anchors_: Column) -> Column:
-    """Each anchor's hash together with that of the anchor before it, 0 for the first."""
-    names = F.transform(anchors_, lambda a: a["name"])
+def steps(names: Column) -> Column:
+    """The hash of each anchor together with that of the anchor before it, 0 for the first."""
     before = F.concat(F.array(F.lit(0).cast("bigint")), names)
     return F.transform(F.filter(F.arrays_zip(names.alias("own"), before.alias("before")), lambda p: p["own"].isNotNull()), lambda p: F.xxhash64(p["before"], p["own"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the steps from anchor to anchor that two texts have in common, so anchors match in order only; 1 for two without anchors."""
+    """Share of the steps from anchor to anchor that two texts, given by their anchors' hashes, have in common.
+
+    So anchors match in order only.  Two texts without anchors have likeness 1.
+    """
     def share(x: Column, y: Column) -> Column:
         every = F.size(F.array_union(x, y))
         return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(x, y)) / every)
@@ -58,9 +60,9 @@ def likeness(a: Column, b: Column) -> Column:
     return let(F.struct(steps(a).alias("a"), steps(b).alias("b")), lambda s: share(s["a"], s["b"]))
 
 
-def written(anchors_: Column) -> Column:
+def written(names: Column) -> Column:
     """A fingerprint as text: eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(anchors_, lambda a: F.lpad(F.hex(a["name"].bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+    return F.array_join(F.transform(names, lambda name: F.lpad(F.hex(name.bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -99,12 +101,12 @@ def edit_likeness(docs: DataFrame) -> DataFrame:
     Null and empty texts have an empty fingerprint and are alike with each other only.
     """
     text = F.coalesce("text", F.lit(""))
-    own = docs.select("doc_id", text.alias("text")).withColumn("anchors", anchors(F.col("text")))
+    own = docs.select("doc_id", text.alias("text")).withColumn("anchors", anchors(F.col("text"))["name"])
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next_text", F.lit(1), third))
     both = with_next(own, ["text", "anchors"]).withColumn("edited", edited).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        "anchors", "next_anchors", anchors(F.col("edited")).alias("edited_anchors"))
+        "anchors", "next_anchors", anchors(F.col("edited"))["name"].alias("edited_anchors"))
     return both.select(
         "doc_id", "n_chars", "edited_sha256", written(F.col("anchors")).alias("fingerprint"),
         written(F.col("edited_anchors")).alias("edited_fingerprint"),

@@ -25,7 +25,7 @@ def test_likeness_counts_steps_in_common(spark):
     base = [chance.choices(WORDS, k=n) for n in (0, 3, 8, 9, 40, 200)]
     texts = [None, ""] + [" ".join(w) for w in base] + [" ".join(w[len(w) // 2:] + w[:len(w) // 2]) for w in base] + ["it " * 50]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", fingerprints.anchors(F.col("text")).alias("x"))
-    both = table.crossJoin(table.toDF("j", "y")).select("i", "j", "x", "y", fingerprints.likeness(F.col("x"), F.col("y")).alias("near")).collect()
+    both = table.crossJoin(table.toDF("j", "y")).select("i", "j", "x", "y", fingerprints.likeness(F.col("x.name"), F.col("y.name")).alias("near")).collect()
     for r in both:
         steps = [{(b, a.name) for b, a in zip([0, *[a.name for a in side]], side)} for side in (r.x, r.y)]
         every = steps[0] | steps[1]
