@@ -8,12 +8,12 @@ Two texts are linked when their sets of 5-word shingles have a Jaccard similarit
    keeps the parity of each bit's count.  The bits in which two bitmaps differ count the samples that are not shared,
    most precisely where texts are most alike (Mitzenmacher, Pagh and Pham, 2014).
 2. Documents with equal sets collapse to the smallest id, so thousands of copies cost one.
-3. Texts that share a band key are compared by sketch inside Spark tasks, the likeliest pairs
-   first.  Pairs that earlier ones connect are skipped, so a large group yields about one link for
-   each member instead of all pairs.
+3. Texts that share a band key are compared by sketch inside Spark tasks.  Pairs already known
+   to be connected are skipped, so a large group yields about one link for each member instead
+   of all pairs.
 4. Each remaining pair is confirmed on the full sets, and links become groups.  Where a pair
-   fails, others may have been skipped because of it, so the texts around it are compared again
-   without it, until none fails.
+   fails that the sketches were sure of, pairs may have been skipped because of it, so the texts
+   around it are compared again without it.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ SIMILARITY = 75       # percent of the union that two sets must share
 BANDS, ROWS = 24, 3   # a pair at the threshold shares no band in (1 - 0.75**3)**24 = 0.0002% of cases
 SAMPLE = 1024         # shingles that a sample has at most; smaller sets are sampled whole
 BITS = 1024           # bits of a sketch
-MARGINS = 0.06, 0.11  # sketches of whole sets, and of samples, decide alone outside this distance from the threshold: five standard errors
-ROUNDS = 3            # rounds that rely on uncertain pairs; later ones test all that are left
+ABOVE = 0.04, 0.09    # sketches of whole sets, and of samples, are sure of a pair so far above the threshold; the few that fail are made good
+BELOW = 0.06, 0.11    # they reject a pair so far below it: five standard errors
 BLOCK = 2048          # a band key with more texts is compared in blocks of this many
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, level int, own int, next int, sketch binary"
@@ -79,13 +79,14 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(sketch, SIGNATURES)
 
 
-def candidate_pairs(texts: DataFrame, rely: bool) -> DataFrame:
-    """Pairs (a, b, relied) that connect all texts whose sketches are, or may be, alike enough.
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b, sure) that connect all texts whose sketches are, or may be, alike enough.
 
-    ``texts`` has unique ``doc_id``; texts of one ``group`` are connected already, and ``apart``
-    lists texts that a row is known not to be alike with.  Every pair that shares a band key is
-    considered, and left out where ``relied`` pairs connect it: those clearly above the threshold
-    and, with ``rely``, uncertain ones as well.
+    ``texts`` has unique ``doc_id``; its column ``apart`` lists texts that a row is known not to
+    be alike with.  Every pair that shares a band key is considered.  A pair
+    clearly above the threshold is left out only when other such pairs already connect it; an
+    uncertain pair is left out only when its texts are connected, or where an earlier band has
+    it as well.
     """
     keys = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -95,7 +96,7 @@ def candidate_pairs(texts: DataFrame, rely: bool) -> DataFrame:
         keys.join(shared, "key")
         .select("doc_id", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select("doc_id", "band", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
-        .join(texts.select("doc_id", "n_shingles", "bands", "level", "own", "next", "sketch", "group", "apart"), "doc_id")
+        .join(texts.select("doc_id", "n_shingles", "bands", "level", "own", "next", "sketch", "apart"), "doc_id")
     )
 
     def compare(batches):
@@ -121,7 +122,7 @@ def candidate_pairs(texts: DataFrame, rely: bool) -> DataFrame:
         sampled = np.stack([table.column("own").to_numpy(), table.column("next").to_numpy()], 1)
         bitmaps = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), 2, BITS // 64)
         after = np.searchsorted(bucket, bucket, side="right") - np.arange(len(ids)) - 1  # partners that follow in the bucket
-        known, first, label = np.unique(ids, return_index=True, return_inverse=True)
+        known, label = np.unique(ids, return_inverse=True)
         apart = table.column("apart").combine_chunks()
         strangers = np.repeat(ids, np.diff(apart.offsets.to_numpy())), apart.flatten().to_numpy()
         failed = set(zip(*(side.tolist() for side in strangers)))
@@ -137,7 +138,7 @@ def candidate_pairs(texts: DataFrame, rely: bool) -> DataFrame:
                     new.append((i, j))
             return new
 
-        group = np.unique(table.column("group").to_numpy()[first], return_inverse=True)[1]
+        group = np.arange(len(known))
         bounds = np.concatenate([[0], np.cumsum(after)])
         row = 0
         while row < len(ids):
@@ -158,28 +159,25 @@ def candidate_pairs(texts: DataFrame, rely: bool) -> DataFrame:
             common = np.maximum(level[left], level[right])
             x, y = (left, common - level[left]), (right, common - level[right])
             share = similarity(bitmaps[x], bitmaps[y], sampled[x] + sampled[y])
-            off, margin = share - SIMILARITY / 100, np.where(common > 0, MARGINS[1], MARGINS[0])
-            sure, maybe = off >= margin, np.abs(off) < margin
+            off, sampling = share - SIMILARITY / 100, (common > 0).astype(int)
+            sure = off >= np.take(ABOVE, sampling)
+            maybe = ~sure & (off > -np.take(BELOW, sampling))
             for i, j in join(label[left[sure]], label[right[sure]]):
                 out.append((known[i], known[j]))
-            likeliest = np.argsort(-share[maybe], kind="stable")
-            left, right = left[maybe][likeliest], right[maybe][likeliest]
-            if rely:
-                out += [(known[i], known[j]) for i, j in join(label[left], label[right])]
-                continue
+            left, right = left[maybe], right[maybe]
             earliest = (bands[left] == bands[right]).argmax(axis=1) == band[left]
             left, right = left[earliest], right[earliest]
             if len(left):
                 unsure.append(np.unique(np.stack([label[left], label[right]], 1), axis=0))
-        pairs, relied = np.array(out, np.int64).reshape(-1, 2), len(out)
+        pairs, n_sure = np.array(out, np.int64).reshape(-1, 2), len(out)
         if unsure:
             rest = np.unique(np.concatenate(unsure), axis=0)
             pairs = np.concatenate([pairs, known[rest[group[rest[:, 0]] != group[rest[:, 1]]]]])
         pairs.sort(axis=1)
-        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.arange(len(pairs)) < relied)], names=["a", "b", "relied"])
+        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.arange(len(pairs)) < n_sure)], names=["a", "b", "sure"])
 
-    found = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long, relied boolean")
-    return found.groupBy("a", "b").agg(F.max("relied").alias("relied"))
+    found = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long, sure boolean")
+    return found.groupBy("a", "b").agg(F.max("sure").alias("sure"))
 
 
 def similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -226,28 +224,22 @@ def confirmed(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def all_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed pairs (a, b) that connect all texts alike enough, over as many rounds as it takes."""
-    nobody = F.array().cast("array<bigint>")
-    open_ = texts.withColumn("group", F.col("doc_id")).withColumn("apart", nobody)
-    links, failed, rounds = None, None, 0
+    open_ = texts.withColumn("apart", F.array().cast("array<bigint>"))
+    links, failed = None, None
     while True:
-        pairs = materialize(candidate_pairs(open_, rounds < ROUNDS), "candidate_pairs")
+        pairs = materialize(candidate_pairs(open_), "candidate_pairs")
         new = materialize(confirmed(docs, texts, pairs.select("a", "b")), "links")
         links = new if links is None else links.unionByName(new)
-        wrong = materialize(pairs.join(new, ["a", "b"], "left_anti"), "failed_pairs")
-        if wrong.where("relied").isEmpty():
+        wrong = materialize(pairs.where("sure").join(new, ["a", "b"], "left_anti").select("a", "b"), "failed_pairs")
+        if wrong.isEmpty():
             return links.distinct()
-        rounds += 1
         failed = wrong if failed is None else failed.unionByName(wrong)
-        # Pairs were skipped only among texts that pairs connect with a failed one.
-        tried = pairs.select("a", "b").unionByName(links)
-        nodes = tried.select(F.explode(F.array("a", "b")).alias("doc_id"))
-        around = materialize(connected_components(nodes, tried, "doc_id", "a", "b").select("doc_id", "component"), "compared_texts")
-        touched = around.join(wrong.where("relied").select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select("component").distinct()
-        groups = connected_components(nodes, links, "doc_id", "a", "b").select("doc_id", F.col("component").alias("group"))
-        strangers = failed.select("a", "b").unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(
-            F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("apart"))
-        again = around.join(touched, "component", "left_semi").select("doc_id").join(groups, "doc_id").join(strangers, "doc_id", "left")
-        open_ = materialize(texts.join(again.withColumn("apart", F.coalesce("apart", nobody)), "doc_id"), "texts_to_compare")
+        # Pairs were skipped only among texts that this round's pairs connect with a failed one.
+        around = connected_components(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), pairs, "doc_id", "a", "b")
+        touched = around.join(wrong.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select("component").distinct()
+        strangers = failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("apart"))
+        open_ = texts.join(around.join(touched, "component", "left_semi"), "doc_id", "left_semi").join(strangers, "doc_id", "left").withColumn(
+            "apart", F.coalesce("apart", F.array().cast("array<bigint>")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
