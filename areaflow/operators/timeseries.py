@@ -96,3 +96,19 @@ def fill_empty_weeks(weekly: DataFrame, keys, metrics, label=(), week: str = "we
     )
     filled = per_key.select(*keys, *label, F.explode("_weeks").alias(week), "_rows")
     return filled.select(*keys, *label, week, *[F.col("_rows")[F.col(week)][m].alias(m) for m in metrics])
+
+
+def settle_corrections(df: DataFrame, value: str, total: str, out: str = "corrected", key: str = "area_id", order: str = "date") -> DataFrame:
+    """Take negative values of ``value`` back from the latest earlier rows that still have some.
+
+    ``total`` is the running total of ``value``.  A row's cases are numbered by the running
+    total, and a withdrawal takes those with the highest numbers.  So of a row that raised the total,
+    what lies below the lowest later total stays; of a row that lowers it, only what falls below
+    every earlier total, and below 0, finds nothing to take and stays negative.
+    """
+    rows = Window.partitionBy(key)
+    earlier = F.min(total).over(rows.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    later = F.min(total).over(rows.orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0))
+    kept = F.greatest(later - (F.col(total) - F.col(value)), F.lit(0))
+    uncovered = F.least(F.col(total) - F.least(earlier, F.lit(0)), F.lit(0))
+    return df.withColumn(out, F.when(F.col(value) >= 0, kept).otherwise(uncovered).cast("long"))

@@ -10,7 +10,7 @@ from areaflow.operators.dimensions import census_table as _census_table
 from areaflow.operators.dimensions import census_figures, decode_codes, population_on, resolve_codes
 from areaflow.operators.smoothing import trend
 from areaflow.operators.timeseries import fill_empty_weeks, rolling_sum as _rolling_sum, running_total as _running
-from areaflow.operators.timeseries import weekly_mean
+from areaflow.operators.timeseries import settle_corrections, weekly_mean
 from areaflow.plans import inputs
 from areaflow.schemas import COUNT_COLUMNS, PANEL_COLUMNS
 from areaflow.sources.publish import publish, read_version
@@ -226,3 +226,13 @@ def smoothed_cases(spark: SparkSession, data_dir: str, bend: float = 100.0, week
     daily = inputs.panel(spark, data_dir).select("area_id", F.unix_date("date").alias("day"), "cases_new")
     return daily.groupBy("area_id").applyInPandas(smoothed, "area_id long, day int, cases_new long, trend double").select(
         "area_id", F.date_from_unix_date("day").alias("date"), "cases_new", "trend")
+
+
+def corrected_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases per area with negative corrections moved back to the days that they correct.
+
+    A day with fewer than 0 new cases withdraws cases of earlier days, the latest first, and
+    becomes 0.  What earlier days can't cover stays negative, so an area's total never changes.
+    """
+    daily = inputs.panel(spark, data_dir).select("area_id", "date", "cases_new", "cases_acc")
+    return settle_corrections(daily, "cases_new", "cases_acc").select("area_id", "date", "cases_new", "corrected")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from areaflow.operators.forest import roots
 from areaflow.plans import inputs
 from areaflow.session import materialize
 
@@ -165,3 +166,62 @@ def epidemic_lead_lag(spark: SparkSession, data_dir: str, max_lag: int = 28, min
         pairs = pairs.join(curves.select(F.col("area_id").alias(side), F.col("days").alias(f"{letter}_days"), F.col("values").alias(f"{letter}_values")), side)
     return pairs.mapInPandas(best_lags(max_lag, min_days),
                              "origin_id long, destination_id long, flux double, lag_days int, correlation double, days long")
+
+
+def infected_travellers(trips: DataFrame, panel: DataFrame) -> DataFrame:
+    """``trips`` between two areas with ``infected``, the travellers expected to be among the origin's new cases.
+
+    Trips without travellers, or from areas without new cases that day or without population, are left out.
+    """
+    cases = panel.where("cases_new > 0 AND population > 0").select(
+        F.col("area_id").alias("origin_id"), F.col("date").alias("trip_date"), "cases_new", "population")
+    between = trips.where((F.col("origin_id") != F.col("destination_id")) & (F.col("flux") > 0))
+    return between.select("origin_id", "destination_id", "trip_date", "flux").join(cases, ["origin_id", "trip_date"]).select(
+        "origin_id", "destination_id", "trip_date", (F.col("flux") * F.col("cases_new") / F.col("population")).alias("infected"))
+
+
+def outbreak_sources(spark: SparkSession, data_dir: str, threshold: int = 50, days: int = 14) -> DataFrame:
+    """From which area each area's epidemic most likely came, and the chain back to a first outbreak.
+
+    An epidemic starts on the first day with a 14-row incidence of ``threshold``.  Its source is
+    the area, of those where it started earlier, that sent most infected travellers in the
+    ``days`` days before.  Areas without such a source are first outbreaks.
+    """
+    panel = materialize(inputs.panel_with_population(spark, data_dir).select("area_id", "date", "cases_new", "incidence_14", "population"), "source_panel")
+    starts = materialize(panel.where(F.col("incidence_14") >= threshold).groupBy("area_id").agg(F.min("date").alias("start_date")), "outbreak_starts")
+    there = starts.select(F.col("area_id").alias("destination_id"), "start_date")
+    earlier = starts.select(F.col("area_id").alias("origin_id"), F.col("start_date").alias("origin_start"))
+    trips = inputs.table(spark, data_dir, "trips").select("origin_id", "destination_id", "trip_date", "flux")
+    before = trips.join(there, "destination_id").where(F.datediff("start_date", "trip_date").between(1, days)).join(earlier, "origin_id").where("origin_start < start_date")
+    arrivals = infected_travellers(before, panel).groupBy("destination_id", "origin_id").agg(F.sum("infected").alias("infected"))
+    most = arrivals.groupBy(F.col("destination_id").alias("area_id")).agg(F.max(F.struct("infected", (-F.col("origin_id")).alias("origin"))).alias("most"))
+    found = materialize(starts.join(most, "area_id", "left").select(
+        "area_id", "start_date", (-F.col("most.origin")).alias("source_id"), F.col("most.infected").alias("infected_arrivals")), "outbreak_sources")
+    chains = roots(found.select(F.col("area_id").alias("node"), F.col("source_id").alias("parent"))).withColumnRenamed("node", "area_id")
+    return found.join(chains, "area_id").select("area_id", "start_date", "source_id", "infected_arrivals", "generation", F.col("root").alias("root_id"))
+
+
+def closure_plan(spark: SparkSession, data_dir: str, areas: int = 20, days: int = 28) -> DataFrame:
+    """Which areas to close to travel, and in which order, to stop most infected travellers.
+
+    Each step closes the area that stops most of the travellers not stopped before, counted over
+    the panel's last ``days`` days; ties go to the smaller area_id.  ``stopped_share`` is the
+    share of all infected travellers that the steps so far stop.  The trips are summed for each
+    pair of areas once; a step brings one row to the driver.
+    """
+    panel = materialize(inputs.panel_with_population(spark, data_dir).select("area_id", "date", "cases_new", "population"), "closure_panel")
+    last = panel.agg(F.max("date")).first()[0]
+    recent = inputs.table(spark, data_dir, "trips").where(F.datediff(F.lit(last).cast("date"), F.col("trip_date")).between(0, days - 1))
+    pairs = materialize(infected_travellers(recent, panel).groupBy("origin_id", "destination_id").agg(F.sum("infected").alias("infected")), "infected_pairs")
+    total, steps, closed, so_far = pairs.agg(F.sum("infected")).first()[0], [], [], 0.0
+    while len(steps) < areas:
+        still = pairs.where(~F.col("origin_id").isin(closed) & ~F.col("destination_id").isin(closed)) if closed else pairs
+        stops = still.select(F.explode(F.array("origin_id", "destination_id")).alias("area_id"), "infected").groupBy("area_id").agg(F.sum("infected").alias("stopped"))
+        most = stops.agg(F.max("stopped").alias("most"))
+        best = stops.join(F.broadcast(most), F.col("stopped") >= F.col("most") * (1 - 1e-9)).agg(F.min(F.struct("area_id", "stopped")).alias("best")).first().best
+        if best is None:
+            break
+        closed.append(best.area_id)
+        so_far += best.stopped
+        steps.append((len(closed), best.area_id, best.stopped, min(so_far / total, 1.0)))
+    return spark.createDataFrame(steps, "step int, area_id long, stopped double, stopped_share double")

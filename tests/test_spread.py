@@ -134,3 +134,47 @@ def test_panel_changes(spark):
     assert {(r.area_id, r.date, r.change) for r in panel_changes(old, new).collect()} == {
         (1, "b", "revised"), (1, "c", "revised"), (2, "a", "removed"), (3, "a", "added")}
     assert panel_changes(old, old).count() == 0
+
+
+def infected(panel, trips):
+    """(origin, destination, day, infected travellers) of all trips that carry some."""
+    days = {(r.area_id, r.date): r for r in panel.itertuples()}
+    for t in trips[(trips.origin_id != trips.destination_id) & (trips.flux > 0)].itertuples():
+        day = days.get((t.origin_id, t.trip_date))
+        if day is not None and day.cases_new > 0 and day.population > 0:
+            yield t.origin_id, t.destination_id, t.trip_date, t.flux * day.cases_new / day.population
+
+
+def test_outbreak_sources_sent_most_infected_travellers(spark, sf, panel, trips):
+    start = panel[panel.incidence_14 >= 50].groupby("area_id").date.min().to_dict()
+    arrived = {}
+    for a, b, day, n in infected(panel, trips):
+        if a in start and b in start and start[a] < start[b] and 1 <= (start[b] - day).days <= 14:
+            arrived.setdefault(b, {}).setdefault(a, []).append(n)
+    rows = {r.area_id: r for r in spread.outbreak_sources(spark, sf).collect()}
+    assert {k: r.start_date for k, r in rows.items()} == start and any(r.generation for r in rows.values())
+    for r in rows.values():
+        if r.area_id not in arrived:
+            assert (r.source_id, r.infected_arrivals, r.generation, r.root_id) == (None, None, 0, r.area_id)
+            continue
+        sums = {a: math.fsum(n) for a, n in arrived[r.area_id].items()}
+        assert math.isclose(sums[r.source_id], max(sums.values()), rel_tol=1e-9) and math.isclose(r.infected_arrivals, sums[r.source_id], rel_tol=1e-9)
+        assert (r.generation, r.root_id) == (rows[r.source_id].generation + 1, rows[r.source_id].root_id)
+
+
+def test_closure_plan_is_greedy(spark, sf, panel, trips):
+    last = panel.date.max()
+    left = [(a, b, n) for a, b, day, n in infected(panel, trips) if 0 <= (last - day).days < 28]
+    total, stopped = math.fsum(n for *_, n in left), 0.0
+    rows = spread.closure_plan(spark, sf, areas=6).collect()
+    assert rows
+    for step, r in enumerate(rows, 1):
+        sums = {}
+        for a, b, n in left:
+            sums[a], sums[b] = sums.get(a, 0.0) + n, sums.get(b, 0.0) + n
+        most = max(sums.values())
+        assert r.step == step and r.area_id == min(k for k, n in sums.items() if n >= most * (1 - 1e-9))
+        stopped += sums[r.area_id]
+        assert math.isclose(r.stopped, sums[r.area_id], rel_tol=1e-9) and math.isclose(r.stopped_share, stopped / total, rel_tol=1e-9)
+        left = [row for row in left if r.area_id not in row[:2]]
+    assert len(rows) == 6 or not left
