@@ -4,7 +4,8 @@ Each word's evidence sums learned weights of the word itself, of its three-lette
 its edges, which the runs that include the gap beside a word stand for.  Learned transitions say
 how seldom neighbours differ in language, and the forward-backward algorithm turns both into
 each word's language given the whole text, also where a text switches (Lafferty, McCallum and
-Pereira, 2001).  A document's language is the one with most of its words.
+Pereira, 2001).  Words that follow each other in one language form a span.  A document's language
+is the one with most of its words.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areaflow.llm.texts import GAP, mix, runs, slices, word_names
+from areaflow.operators.ranking import top_k
 
-DOCUMENTS = 1_500       # labelled documents that a model learns from, chosen by a hash of their ids
-WORDS_EACH = 400        # words of each that make up training sequences
+DOCUMENTS = 1_500       # labelled documents that a model learns from, as many of each language as there are or fit
+PLACES = 17             # spans learned from each, spread over its whole text
 RUNS, WORDS = 1 << 16, 1 << 17  # hashed weights of letter runs and of words
 SPAN, SPANS = 24, 6     # a training sequence joins spans of words from several documents
 UNKNOWN = "und"
@@ -76,12 +78,10 @@ def posteriors(scores: np.ndarray, offsets: np.ndarray, moves: np.ndarray) -> tu
 
 
 def fit(texts: list[bytes], langs: list[str]) -> tuple[list[str], tuple]:
-    """Weights and transitions learned from sequences that join spans of different documents."""
+    """Weights and transitions learned from sequences that join ``texts``, spans of different documents."""
     known = sorted(set(langs))
-    texts = [b" ".join(t.split()[:WORDS_EACH]) for t in texts]
     chance = np.random.default_rng(5)
-    spans = [(b" ".join(words[i:i + SPAN]), known.index(lang)) for text, lang in zip(texts, langs)
-             for words in [text.split()] for i in range(0, len(words), SPAN)]
+    spans = [(text, known.index(lang)) for text, lang in zip(texts, langs)]
     shape = len(known)
     weights = [np.zeros((RUNS, shape), np.float32), np.zeros((WORDS, shape), np.float32), np.zeros((shape, shape), np.float32)]
     squares = [np.full_like(w, 1e-2) for w in weights]
@@ -120,40 +120,68 @@ def fit(texts: list[bytes], langs: list[str]) -> tuple[list[str], tuple]:
 
 
 def train(docs: DataFrame) -> tuple[list[str], tuple]:
-    """Learn from at most ``DOCUMENTS`` rows of ``docs`` (doc_id, text, lang) that have a text and a language."""
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DOCUMENTS)
-    words = F.array_join(F.slice(F.split("text", r"[\x20\x09-\x0D]+", WORDS_EACH + 2), 1, WORDS_EACH + 1), " ")
-    rows = known.join(F.broadcast(chosen), "doc_id", "left_semi").select(words.alias("text"), "lang").orderBy("lang", "text").collect()
-    return fit([r.text.encode() for r in rows], [r.lang for r in rows])
+    """Learn from at most ``DOCUMENTS`` rows of ``docs`` (doc_id, text, lang) that have a text and a language.
+
+    Each language gives the same number of documents, chosen by a hash of their ids, or all that
+    it has, so that a rare one is learned too.
+    """
+    known = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    ranked = top_k(known.select("doc_id", "lang"), ["lang"], order, DOCUMENTS, "turn", salt_on=["doc_id"])
+    chosen = ranked.orderBy("turn", *order).limit(DOCUMENTS).select("doc_id").distinct()
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    parts = F.ceil(F.size("words") / SPAN).cast("int")
+    places = F.least(parts, F.lit(PLACES))
+    begins = F.transform(F.sequence(F.lit(0), places - 1), lambda i: F.floor(i * parts / places).cast("int") * SPAN + 1)
+    spans = F.transform(begins, lambda at: F.array_join(F.slice("words", at, SPAN), " "))
+    texts = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "lang", words.alias("words")).where(F.size("words") > 0)
+    once = texts.select("doc_id", F.struct("lang", spans.alias("spans")).alias("part")).groupBy("doc_id").agg(F.min("part").alias("part"))
+    rows = once.select("part.lang", F.explode("part.spans").alias("span")).orderBy("lang", "span").collect()
+    return fit([r.span.encode() for r in rows], [r.lang for r in rows])
+
+
+LABELS = "doc_id long, lang_pred string, score double, spans array<struct<word:int,words:int,lang:string>>"
 
 
 def identified(docs: DataFrame, model: tuple[list[str], tuple]) -> DataFrame:
-    """doc_id, lang_pred and score, the mean probability of that language over the document's words.
+    """doc_id, lang_pred, score and spans of each text.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text where no
+    ``spans`` lists the runs of words in one language: the place of the first word, counted from
+    0, their number and the language.  ``lang_pred`` is the language with most words, each
+    counted by the probability of its label, and ``score`` their share of the text.  A text that
+    is null or has no letter is ``und`` with score 0 and no spans, and so is every text where no
     language was learned.
     """
     known, weights = model
 
     def predict(batches):
         for batch in slices(batches, "text", 8 << 20):
-            parts = [evidence(weights, part.column("text")) if known else None for part in slices([batch], "text", 1 << 20)]
-            counts = [part.num_rows for part in slices([batch], "text", 1 << 20)]
-            lang, score = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-            if known:
-                rows = np.concatenate([r + before for (_, r), before in zip(parts, np.cumsum([0, *counts]))])
-                offsets = runs(rows, batch.num_rows)
-                found = posteriors(np.concatenate([e for e, _ in parts]), offsets, weights[2])[0]
-                sums = np.diff(np.concatenate([np.zeros((1, len(known))), np.cumsum(found, axis=0, dtype=float)])[offsets], axis=0)
-                best = sums.argmax(axis=1)
-                for i, text in enumerate(batch.column("text").to_pylist()):
-                    if text and any(map(str.isalpha, text.decode("utf-8", "replace"))):
-                        lang[i] = known[best[i]]
-                        score[i] = min(1.0, sums[i, best[i]] / (offsets[i + 1] - offsets[i]))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
-
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+            n = batch.num_rows
+            lettered = np.array([bool(known) and any(map(str.isalpha, (text or b"").decode("utf-8", "replace"))) for text in batch.column("text").to_pylist()], bool)
+            lang, score = np.full(n, UNKNOWN, object), np.zeros(n)
+            word, words, labels, offsets = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(n + 1, np.int64)
+            if lettered.any():
+                parts = [(part.num_rows, *evidence(weights, part.column("text"))) for part in slices([batch], "text", 1 << 20)]
+                rows = np.concatenate([r + before for (_, _, r), before in zip(parts, np.cumsum([0, *(part[0] for part in parts)]))])
+                bounds = runs(rows, n)
+                found = posteriors(np.concatenate([part[1] for part in parts]), bounds, weights[2])[0]
+                label, sure = found.argmax(axis=1), found.max(axis=1)
+                sums = np.bincount(rows * len(known) + label, sure, n * len(known)).reshape(n, len(known))
+                lang[lettered] = np.array(known, object)[sums.argmax(axis=1)[lettered]]
+                score[lettered] = np.minimum(sums.max(axis=1)[lettered] / np.diff(bounds)[lettered], 1.0)
+                new = np.ones(len(rows), bool)
+                new[1:] = (label[1:] != label[:-1]) | (rows[1:] != rows[:-1])
+                starts = np.flatnonzero(new)
+                lengths = np.diff(np.append(starts, len(rows)))
+                kept = lettered[rows[starts]]
+                starts, lengths = starts[kept], lengths[kept]
+                word, words, labels, offsets = starts - bounds[rows[starts]], lengths, label[starts], runs(rows[starts], n)
+            names = pa.DictionaryArray.from_arrays(pa.array(labels, pa.int32()), pa.array(known or [UNKNOWN], pa.string())).dictionary_decode()
+            spans = pa.StructArray.from_arrays([pa.array(word, pa.int32()), pa.array(words, pa.int32()), names], ["word", "words", "lang"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)],
+                                  names=["doc_id", "lang_pred", "score", "spans"])
+
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(predict, LABELS)
 
 
 def held_out(column: str = "doc_id"):
@@ -164,4 +192,4 @@ def held_out(column: str = "doc_id"):
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each row of ``documents``, learned from the rows that aren't held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    return identified(docs, train(docs.where(~held_out()))).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return identified(docs, train(docs.where(~held_out()))).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")

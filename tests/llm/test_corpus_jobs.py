@@ -1,6 +1,7 @@
 """The text-corpus jobs against brute force on small tables; all texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -165,8 +166,38 @@ def test_language_of_whole_and_switching_texts(spark):
     stems = {"aa": ["kal", "kor", "kim"], "bb": ["zel", "zup", "zan"]}  # two made-up languages
     text = {lang: [" ".join(chance.choice(s) + chance.choice("aeiou") for _ in range(40)) for _ in range(40)] for lang, s in stems.items()}
     docs = documents(spark, text["aa"] + text["bb"] + [None, "12 34", "kala kori " * 10 + "zela zupi " * 30], ["aa"] * 40 + ["bb"] * 40 + [None] * 3)
-    found = {r.doc_id: r.lang_pred for r in language.identified(docs, language.train(docs.where("doc_id % 2 = 0"))).collect()}
-    assert [found[i] for i in range(1, 84)] == ["aa"] * 40 + ["bb"] * 40 + ["und", "und", "bb"]
+    found = {r.doc_id: r for r in language.identified(docs, language.train(docs.where("doc_id % 2 = 0"))).collect()}
+    assert [found[i].lang_pred for i in range(1, 84)] == ["aa"] * 40 + ["bb"] * 40 + ["und", "und", "bb"]
+    assert [found[i].spans for i in (1, 81, 82, 83)] == [[(0, 40, "aa")], [], [], [(0, 20, "aa"), (20, 60, "bb")]]
+    assert 0.7 < found[83].score <= 0.75  # three quarters of the words, each by the probability of its label
+
+
+def test_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "DOCUMENTS", 60)
+    common, rare = sentences(1, 3_000, 30), [" ".join(["zyx%s" % c for c in "aeiou"] * 6)] * 10
+    docs = documents(spark, common + rare, ["aa"] * 3_000 + ["rr"] * 10)
+    found = language.identified(docs, language.train(docs)).where("lang_pred = 'rr'").collect()
+    assert sorted(r.doc_id for r in found) == list(range(3_001, 3_011))
+
+
+def test_language_is_learned_from_whole_texts(spark):
+    """The texts of both made-up languages begin alike and differ only after 600 words."""
+    docs = documents(spark, ["same start " * 300 + w * 600 for w in ("kala kori ", "zela zupi ") for _ in range(10)] + ["kori kala", "zupi zela"], ["aa"] * 10 + ["bb"] * 10 + [None] * 2)
+    found = {r.doc_id: r.lang_pred for r in language.identified(docs, language.train(docs)).collect()}
+    assert (found[21], found[22]) == ("aa", "bb")
+
+
+def test_word_languages_equal_enumeration():
+    chance = np.random.default_rng(1)
+    scores, moves, offsets = chance.normal(size=(9, 3)), np.exp(chance.normal(size=(3, 3))), np.array([0, 5, 5, 6, 9])
+    found = language.posteriors(scores, offsets, moves)[0]
+    for start, end in zip(offsets, offsets[1:]):
+        wanted = np.zeros((end - start, 3))
+        for path in itertools.product(range(3), repeat=end - start):
+            weight = np.exp(sum(scores[start + i, lang] for i, lang in enumerate(path))) * np.prod([moves[a, b] for a, b in zip(path, path[1:])])
+            for i, lang in enumerate(path):
+                wanted[i, lang] += weight
+        assert np.allclose(found[start:end], wanted / np.maximum(wanted.sum(axis=1, keepdims=True), 1e-30))
 
 
 def test_raking_meets_the_targets(spark):
