@@ -11,7 +11,8 @@ Two texts are linked when their sets of 5-word shingles have a Jaccard similarit
 3. Texts that share a band key are compared by sketch inside Spark tasks.  Pairs already known
    to be connected are skipped, so a large group yields about one link for each member instead
    of all pairs.
-4. Each remaining pair is confirmed on the full sets, and links become groups.  Where a pair
+4. Each remaining pair is confirmed on the full sets, those that the sketches are sure of first;
+   others only where these don't connect their texts already.  Links become groups.  Where a pair
    fails that the sketches were sure of, pairs may have been skipped because of it, so the texts
    around it are compared again without it.
 """
@@ -222,14 +223,23 @@ def confirmed(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
+def unconnected(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose texts no chain of ``links`` connects yet."""
+    groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("doc_id")), links, "doc_id", "a", "b")
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+    return materialize(pairs.where(~F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False))).select("a", "b"), "open_pairs")
+
+
 def all_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed pairs (a, b) that connect all texts alike enough, over as many rounds as it takes."""
     open_ = texts.withColumn("apart", F.array().cast("array<bigint>"))
     links, failed = None, None
     while True:
         pairs = materialize(candidate_pairs(open_), "candidate_pairs")
-        new = materialize(confirmed(docs, texts, pairs.select("a", "b")), "links")
+        new = materialize(confirmed(docs, texts, pairs.where("sure").select("a", "b")), "links")
         links = new if links is None else links.unionByName(new)
+        links = links.unionByName(materialize(confirmed(docs, texts, unconnected(pairs.where("NOT sure").select("a", "b"), links)), "links"))
         wrong = materialize(pairs.where("sure").join(new, ["a", "b"], "left_anti").select("a", "b"), "failed_pairs")
         if wrong.isEmpty():
             return links.distinct()
