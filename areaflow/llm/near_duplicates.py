@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from areaflow.llm.texts import lists, mix, runs, shingles, slices, word_names
 from areaflow.operators.graph import connected_components
+from areaflow.operators.ranking import top_k
 from areaflow.session import materialize
 
 SIMILARITY = 75       # percent of the union that two sets must share
@@ -81,10 +82,11 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b, sure) that connect all texts whose sketches are, or may be, alike enough.
+    """Pairs (a, b, sure, share) that connect all texts whose sketches are, or may be, alike enough.
 
     ``texts`` has unique ``doc_id``; its column ``apart`` lists texts that a row is known not to
-    be alike with.  Every pair that shares a band key is considered.  A pair
+    be alike with; ``share`` is the estimated similarity of an uncertain pair.  Every pair that
+    shares a band key is considered.  A pair
     clearly above the threshold is left out only when other such pairs already connect it; an
     uncertain pair is left out only when its texts are connected, or where an earlier band has
     it as well.
@@ -165,20 +167,22 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             maybe = ~sure & (off > -np.take(BELOW, sampling))
             for i, j in join(label[left[sure]], label[right[sure]]):
                 out.append((known[i], known[j]))
-            left, right = left[maybe], right[maybe]
+            left, right, share = left[maybe], right[maybe], share[maybe]
             earliest = (bands[left] == bands[right]).argmax(axis=1) == band[left]
-            left, right = left[earliest], right[earliest]
-            if len(left):
-                unsure.append(np.unique(np.stack([label[left], label[right]], 1), axis=0))
+            unsure.append((label[left[earliest]], label[right[earliest]], share[earliest]))
         pairs, n_sure = np.array(out, np.int64).reshape(-1, 2), len(out)
+        shares = np.ones(n_sure)
         if unsure:
-            rest = np.unique(np.concatenate(unsure), axis=0)
-            pairs = np.concatenate([pairs, known[rest[group[rest[:, 0]] != group[rest[:, 1]]]]])
+            left, right, share = (np.concatenate(side) for side in zip(*unsure))
+            still = group[left] != group[right]
+            pairs = np.concatenate([pairs, np.stack([known[left[still]], known[right[still]]], 1)])
+            shares = np.concatenate([shares, share[still]])
         pairs.sort(axis=1)
-        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.arange(len(pairs)) < n_sure)], names=["a", "b", "sure"])
+        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.arange(len(pairs)) < n_sure), pa.array(shares)],
+                               names=["a", "b", "sure", "share"])
 
-    found = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long, sure boolean")
-    return found.groupBy("a", "b").agg(F.max("sure").alias("sure"))
+    found = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long, sure boolean, share double")
+    return found.groupBy("a", "b").agg(F.max("sure").alias("sure"), F.max("share").alias("share"))
 
 
 def similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -207,28 +211,50 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         sets, "doc_id long, set_a long, shingles array<long>")
 
 
-def confirmed(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are alike enough."""
+def sets_of_ends(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The written full shingle sets of all texts in ``pairs``."""
     linked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     ends = texts.select("doc_id", "set_a").join(linked, "doc_id", "left_semi")
-    full = materialize(
+    return materialize(
         shingle_sets(docs.join(ends, "doc_id", "left_semi")).join(ends, ["doc_id", "set_a"], "left_semi").dropDuplicates(["doc_id"]),
         "shingle_sets")
+
+
+def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are alike enough."""
     both = (
         pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"),
                 (F.size("of_a") + F.size("of_b")).alias("sizes"))
     )
-    return both.where(100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select("a", "b")
+    return materialize(both.where(100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select("a", "b"), "links")
 
 
 def unconnected(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts no chain of ``links`` connects yet."""
+    """The pairs whose texts no chain of ``links`` connects yet."""
     groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("doc_id")), links, "doc_id", "a", "b")
+    columns = pairs.columns
     for side in ("a", "b"):
         pairs = pairs.join(groups.select(F.col("doc_id").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
-    return materialize(pairs.where(~F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False))).select("a", "b"), "open_pairs")
+    return materialize(pairs.where(~F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False))).select(*columns), "open_pairs")
+
+
+def with_uncertain(docs: DataFrame, texts: DataFrame, pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """``links`` and those of the uncertain ``pairs`` (a, b, share) that connect further texts.
+
+    The likeliest pairs of each text are confirmed first, which connects most texts of a large
+    group; then more of each text's pairs, but only those still unconnected, until none is left.
+    """
+    pairs, each = unconnected(pairs, links), 2
+    full = sets_of_ends(docs, texts, pairs)
+    while not pairs.isEmpty():
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "a", "b", "share")
+        likeliest = top_k(ends, ["doc_id"], [F.col("share").desc(), F.col("a"), F.col("b")], each, salt_on=["a", "b"])
+        chosen = materialize(likeliest.select("a", "b").distinct(), "likeliest_pairs")
+        links = links.unionByName(confirmed(chosen, full))
+        pairs, each = unconnected(pairs.join(chosen, ["a", "b"], "left_anti"), links), 16 * each
+    return links
 
 
 def all_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -237,10 +263,10 @@ def all_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     links, failed = None, None
     while True:
         pairs = materialize(candidate_pairs(open_), "candidate_pairs")
-        new = materialize(confirmed(docs, texts, pairs.where("sure").select("a", "b")), "links")
-        links = new if links is None else links.unionByName(new)
-        links = links.unionByName(materialize(confirmed(docs, texts, unconnected(pairs.where("NOT sure").select("a", "b"), links)), "links"))
-        wrong = materialize(pairs.where("sure").join(new, ["a", "b"], "left_anti").select("a", "b"), "failed_pairs")
+        sure = pairs.where("sure").select("a", "b")
+        new = confirmed(sure, sets_of_ends(docs, texts, sure))
+        links = with_uncertain(docs, texts, pairs.where("NOT sure").select("a", "b", "share"), new if links is None else links.unionByName(new))
+        wrong = materialize(sure.join(new, ["a", "b"], "left_anti"), "failed_pairs")
         if wrong.isEmpty():
             return links.distinct()
         failed = wrong if failed is None else failed.unionByName(wrong)
