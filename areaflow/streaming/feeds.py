@@ -19,15 +19,15 @@ from areaflow.sources.text import bind_case_feed
 from areaflow.streaming.tables import add_batch, newest, read_batches
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream table ``name`` of ``data_dir``, a few files per micro-batch, with a declared
-    schema.  Deliveries are ``name.parquet`` or ``name<suffix>.parquet``, each a file or a
-    folder of part files; new deliveries are picked up on the next run."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
-    )
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """Stream table ``name`` of ``data_dir`` with a declared schema.
+
+    Deliveries are ``name.parquet`` or ``name<suffix>.parquet``, each a file or a folder of part
+    files; new deliveries are picked up on the next run.  All that has arrived since the last run
+    is one micro-batch: each batch reads the dimension tables and the stored rows that it touches
+    again, so a batch for every file would cost files times areas.
+    """
+    return spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def stream_home(spark: SparkSession, job: str, data_dir: str, root: str | None = None) -> str:

@@ -1,5 +1,7 @@
 """Streaming jobs over a feed split into several files, with late rows and a restart."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +159,19 @@ def test_trips_meet_cases_that_arrive_later(spark, split_feed):
         return df.toDF(*"abcdef").agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
 
     assert digest(got) == digest(whole)
+
+
+@pytest.mark.parametrize("job", ["stream_area_incidence"])
+def test_a_backlog_of_files_is_one_batch(spark, table_dir, tmp_path, job):
+    table_dir("areas", [(1, "Alba", 1, "R"), (2, "Bera", 1, "R")])
+    table_dir("area_codes", [("NA", "Alba"), ("NB", "Bera")])
+    table_dir("area_census", [("1 Alba", "Total", 2019, "100.000"), ("2 Bera", "Total", 2019, "50.000")])
+    cases = [(code, f"2020-03-{d:02d}", d, d, 0, None, 0, 0) for code in ("NA", "NB") for d in range(1, 10)]
+    trips = [(dt.date(2020, 3, d), "Alba", "Bera", 1, 2, 5.0) for d in range(1, 10)]
+    snapshots = [{"snapshot_date": f"{d:02d}/01/2021", "locality_code": "001", "locality_name": "Alba", "active": 1, "recovered": 0, "cases": d, "deceased": 0} for d in range(1, 10)]
+    snapshots = [tuple(r.get(c) for c in TABLES["locality_cases"].fieldNames()) for r in snapshots]
+    for name, rows in (("case_reports", cases), ("trips", trips), ("locality_cases", snapshots)):
+        spark.createDataFrame(rows, TABLES[name]).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert getattr(feeds, job)(spark, str(tmp_path), root=str(tmp_path / "out")).count() > 0
+    for log in (tmp_path / "out").glob("*/*/_checkpoints/*/commits"):
+        assert [f.name for f in log.iterdir() if f.name.isdigit()] == ["0"]
