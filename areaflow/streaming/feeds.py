@@ -87,7 +87,8 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str, root: str | None = No
         (F.col("origin_name") == F.col("destination_name")).alias("internal"),
     )
     bad = rows.where(~known).select(*TRIPS.fieldNames(), F.lit("unknown_area").alias("reason"))
-    q1 = (good.writeStream.format("parquet").partitionBy("date")
+    # Gathered by day, as every task would else write a small file for every day.
+    q1 = (good.hint("rebalance", "date").writeStream.format("parquet").partitionBy("date")
           .option("checkpointLocation", f"{home}/_checkpoints/trips").trigger(availableNow=True).start(f"{home}/trips"))
     q2 = (bad.writeStream.format("parquet").option("checkpointLocation", f"{home}/_checkpoints/quarantine")
           .trigger(availableNow=True).start(f"{home}/quarantine"))
