@@ -44,8 +44,9 @@ def _run(query) -> None:
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_codes(inputs.table(spark, data_dir, "area_codes"), inputs.table(spark, data_dir, "areas"),
-                        strict=False).select("iso_code", "area_id", "region_id")
+    """The area of each code, broadcast: Spark may else send the streamed rows to the driver, or a frequent code's to one task."""
+    return F.broadcast(decode_codes(inputs.table(spark, data_dir, "area_codes"), inputs.table(spark, data_dir, "areas"),
+                                    strict=False).select("iso_code", "area_id", "region_id"))
 
 
 def stream_case_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
