@@ -57,7 +57,7 @@ def stream_case_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     """
     home = stream_home(spark, "case_ingest", data_dir, root)
     src = stream_table(spark, data_dir, "case_reports", CASE_REPORTS)
-    rows = src.join(_decoded(spark, data_dir).drop("region_id"), "iso_code", "left").withColumn(
+    rows = src.join(_decoded(spark, data_dir), "iso_code", "left").drop("region_id").withColumn(
         "date", F.try_to_date("report_date", "yyyy-MM-dd")
     )
     reason = F.when(F.col("area_id").isNull(), F.lit("unknown_code")).when(F.col("date").isNull(), F.lit("bad_date"))

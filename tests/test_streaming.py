@@ -161,7 +161,8 @@ def test_trips_meet_cases_that_arrive_later(spark, split_feed):
     assert digest(got) == digest(whole)
 
 
-@pytest.mark.parametrize("job", ["stream_area_incidence", "stream_trip_ingest", "stream_area_totals", "stream_weekly_region_cases"])
+@pytest.mark.parametrize("job", ["stream_area_incidence", "stream_trip_ingest", "stream_area_totals", "stream_weekly_region_cases",
+                                 "stream_case_ingest"])
 def test_a_backlog_of_files_is_one_batch(spark, table_dir, tmp_path, job):
     table_dir("areas", [(1, "Alba", 1, "R"), (2, "Bera", 1, "R")])
     table_dir("area_codes", [("NA", "Alba"), ("NB", "Bera")])
