@@ -242,8 +242,8 @@ def stream_trip_cases(spark: SparkSession, data_dir: str, root: str | None = Non
         named = per_code.join(names, "iso_code").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("origin_cases", "report_rows")])
         add_batch(named, f"{home}/cases", batch_id)
 
-    q1 = (trips.writeStream.format("parquet").partitionBy("date").option("checkpointLocation", f"{home}/_checkpoints/trips")
-          .trigger(availableNow=True).start(f"{home}/trips"))
+    q1 = (trips.hint("rebalance", "date").writeStream.format("parquet").partitionBy("date")
+          .option("checkpointLocation", f"{home}/_checkpoints/trips").trigger(availableNow=True).start(f"{home}/trips"))
     q2 = (cases.writeStream.foreachBatch(count).option("checkpointLocation", f"{home}/_checkpoints/cases").trigger(availableNow=True).start())
     _run(q1)
     _run(q2)

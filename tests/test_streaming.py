@@ -162,7 +162,7 @@ def test_trips_meet_cases_that_arrive_later(spark, split_feed):
 
 
 @pytest.mark.parametrize("job", ["stream_area_incidence", "stream_trip_ingest", "stream_area_totals", "stream_weekly_region_cases",
-                                 "stream_case_ingest", "stream_locality_weekly_new"])
+                                 "stream_case_ingest", "stream_locality_weekly_new", "stream_trip_cases"])
 def test_a_backlog_of_files_is_one_batch(spark, table_dir, tmp_path, job):
     table_dir("areas", [(1, "Alba", 1, "R"), (2, "Bera", 1, "R")])
     table_dir("area_codes", [("NA", "Alba"), ("NB", "Bera")])
