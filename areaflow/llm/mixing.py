@@ -6,7 +6,8 @@ factor then says how likely its documents are sampled.
 
 Sources may be many, so their factors come from the cells in Spark: given factors for languages
 and topics, each source's factor follows directly.  Only the sums by language and topic reach
-the driver, unless the cells are few: then it rakes them itself.  Topics are clusters of hashed word counts, fitted on a bounded sample.
+the driver, unless the cells are few: then it rakes them itself.  Topics are clusters of the
+hashed word counts of all documents.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from areaflow.llm.texts import mix, slices, word_names
 from areaflow.session import materialize
 
 TOPICS = 8
-TOPIC_SAMPLE = 2_000  # documents that topics are fitted on, chosen by a hash of their ids
+ROUNDS = 20           # of k-means at most
 WIDTH = 512           # hashed words of a topic vector
+UNIT = 2**14          # stands for 1 in a stored topic vector
 POWER = 0.5           # targets are the present shares to this power, which lifts what is rare
 BUDGET = 0.5          # share of all tokens to sample
 FEW = 50_000          # cells that the driver rakes itself, which saves a Spark job a round
@@ -41,24 +43,44 @@ def word_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def topic_centres(docs: DataFrame) -> np.ndarray:
-    """Centres of ``TOPICS`` clusters of documents."""
-    sample = docs.where("text IS NOT NULL").select(F.xxhash64("doc_id", F.length("text")).alias("order"), F.col("text").cast("binary").alias("text"))
+    """Centres of ``TOPICS`` clusters of all documents, by k-means over their word vectors.
+
+    Vectors are stored once, as whole numbers, so their sums don't depend on the order of tasks.
+    Only the sums of each cluster reach the driver.
+    """
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("doc_id", F.length("text")).alias("order"), F.col("text").cast("binary").alias("text"))
 
     def vectors(batches):
         for batch in slices(batches, "text"):
-            found = word_counts(batch.column("text"))[1].astype(np.float32)
+            found = np.rint(word_counts(batch.column("text"))[1] * UNIT).astype(np.int16)
             yield pa.record_batch([batch.column("order"), pa.array([v.tobytes() for v in found], pa.binary())], names=["order", "vector"])
 
-    # A threshold on the hash bounds the sample before any text is read by Python.
-    share = min(1.0, 2 * TOPIC_SAMPLE / max(docs.count(), 1))
-    near = sample.where(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000) + 1).mapInArrow(vectors, "order long, vector binary")
-    rows = near.orderBy("order", "vector").limit(TOPIC_SAMPLE).collect()
-    points = np.frombuffer(b"".join(bytes(r.vector) for r in rows), np.float32).reshape(-1, WIDTH) if rows else np.zeros((1, WIDTH), np.float32)
-    centres = points[:TOPICS]  # in the order of a hash, so any texts
-    for _ in range(20):
-        nearest = (points @ centres.T).argmax(axis=1)
-        sums = np.stack([points[nearest == t].sum(axis=0) if (nearest == t).any() else centres[t] for t in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    stored = materialize(texts.mapInArrow(vectors, "order long, vector binary"), "mixing_vectors")
+    first = stored.orderBy("order", "vector").limit(TOPICS).collect()  # in the order of a hash, so any texts
+    if not first:
+        return np.zeros((1, WIDTH))
+    centres = np.stack([np.frombuffer(bytes(r.vector), np.int16) for r in first]) / UNIT
+
+    def summed(batches):
+        sums = np.zeros((len(centres), WIDTH), np.int64)
+        for batch in batches:
+            points = np.frombuffer(b"".join(v.as_buffer() for v in batch.column("vector")), np.int16).reshape(-1, WIDTH)
+            nearest = (points.astype(np.float32) @ centres.T.astype(np.float32)).argmax(axis=1)
+            for t in range(len(centres)):
+                sums[t] += points[nearest == t].sum(axis=0, dtype=np.int64)
+        at = np.flatnonzero(sums)
+        yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(sums.ravel()[at])], names=["at", "total"])
+
+    for _ in range(ROUNDS):
+        sums = np.zeros(len(centres) * WIDTH)
+        for r in stored.select("vector").mapInArrow(summed, "at int, total long").groupBy("at").agg(F.sum("total").alias("total")).collect():
+            sums[r["at"]] = r.total
+        sums = sums.reshape(-1, WIDTH)
+        sums = np.where(sums.any(axis=1, keepdims=True), sums, centres)
+        moved = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return centres
 
 

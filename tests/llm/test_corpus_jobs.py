@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from areaflow.llm import fingerprints, language, licences, mixing, near_duplicates, page_text, repeated_passages, tokenizing, toxicity, vector_search
@@ -234,3 +235,12 @@ def test_mixing_keeps_rows_and_columns(spark, texts):
     lambda d: toxicity.scored(d, toxicity.fit(d, d.selectExpr("doc_id", "1 AS toxic")))])
 def test_empty_table(spark, job):
     assert job(documents(spark, []).limit(0)).count() == 0
+
+
+def test_topics_come_from_all_documents(spark, monkeypatch):
+    rows = [(i, f"{'river' if i % 1000 else 'comet'} " * 3) for i in range(5001)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(mixing, "TOPICS", 1)
+    common, rare = (mixing.word_counts(pa.array([f"{w} ".encode() * 3]))[1][0] for w in ("river", "comet"))
+    centre = mixing.topic_centres(docs)[0]
+    assert abs((centre @ rare) / (centre @ common) - 6 / 4995) < 1e-6
