@@ -90,7 +90,13 @@ def hot_origins(spark: SparkSession, data_dir: str, area_ids=range(1, 9)) -> lis
 
 
 def reject_repeated_trips(trips: DataFrame) -> None:
-    """Fail when two trips share date, origin and destination, whether or not their areas have panel rows."""
+    """Fail when two trips share date, origin and destination, whether or not their areas have panel rows.
+
+    Equal trips have equal hashes, so the names are compared only if two hashes are equal.
+    """
+    hashes = trips.select(F.xxhash64("trip_date", "origin_name", "destination_name").alias("hash"))
+    if hashes.groupBy("hash").count().where("count > 1").isEmpty():
+        return
     copies = trips.groupBy("trip_date", "origin_name", "destination_name").count()
     copies.agg(F.count(flows.no_repeats(F.col("count")).cast("string"))).collect()
 

@@ -1,12 +1,14 @@
 """Physical-plan properties that matter at scale, read from ``explain``."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
 from areaflow.plans import analytics, area, locality, mobility, quality
+from areaflow.schemas import TABLES
 from tests.conftest import data_root
 
 
@@ -49,3 +51,11 @@ def test_no_cartesian_products(spark, sf, job):
     kwargs = {"log": False} if job is mobility.coverage_report else {}
     plan = plan_of(job(spark, sf, **kwargs))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_only_equal_trips_count_as_repeated(spark):
+    day = dt.date(2020, 3, 1)
+    trips = [(day, "Alba", None, 1, 2, 1.0), (day, None, "Alba", 2, 1, 1.0)]  # equal hashes, as these leave nulls out
+    mobility.reject_repeated_trips(spark.createDataFrame(trips, TABLES["trips"]))
+    with pytest.raises(Exception, match="more than once"):
+        mobility.reject_repeated_trips(spark.createDataFrame([*trips, trips[0]], TABLES["trips"]))
