@@ -37,7 +37,7 @@ def geojson_map_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = out_dir or inputs.scratch_path(spark, "map_files")
     write_map_files(rows.select(F.struct("feature_id", "COD_INE", "name", "snapshot_date", "cases", "incidence_100k").alias("properties"), "geometry"), path)
     p = F.col("properties")
-    return read_geojson(spark, path, "feature_id").select(
+    return read_geojson(spark, path, "feature_id", one_line=True).select(
         F.col("feature_key").cast("long").alias("feature_id"), p["COD_INE"].alias("cod_ine"), p["name"].alias("name"),
         p["snapshot_date"].alias("snapshot_date"), p["cases"].cast("long").alias("cases"),
         p["incidence_100k"].cast("double").alias("incidence_100k"), "geometry")

@@ -26,9 +26,13 @@ FEATURE_COLLECTION = StructType(
 )
 
 
-def read_geojson(spark: SparkSession, path: str, id_property: str) -> DataFrame:
-    """GeoJSON FeatureCollection files to rows of (``feature_key``, properties, geometry)."""
-    docs = spark.read.schema(FEATURE_COLLECTION).option("multiLine", "true").json(path)
+def read_geojson(spark: SparkSession, path: str, id_property: str, one_line: bool = False) -> DataFrame:
+    """GeoJSON FeatureCollection files to rows of (``feature_key``, properties, geometry).
+
+    With ``one_line``, every document takes one line, as Spark writes them.  Spark then has the
+    document's text at hand, while it else opens the file again for the text of each geometry.
+    """
+    docs = spark.read.schema(FEATURE_COLLECTION).option("multiLine", str(not one_line).lower()).json(path)
     feats = docs.select(F.inline("features"))
     return feats.select(
         F.col("properties").getItem(id_property).alias("feature_key"),

@@ -127,6 +127,18 @@ def test_map_files_are_valid_and_keep_every_feature(spark, sf, tmp_path):
     assert all(d["type"] == "FeatureCollection" and f["type"] == "Feature" and "geometry" in f for d in documents for f in d["features"])
 
 
+def test_map_files_are_read_once(spark, sf, tmp_path):
+    rows = maps.geojson_map_files(spark, sf, str(tmp_path / "map"))
+    written = sum(f.stat().st_size for f in (tmp_path / "map").glob("*.json"))
+
+    def bytes_read():
+        return sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    rows.write.format("noop").mode("overwrite").save()
+    assert written <= bytes_read() - before < 2 * written
+
+
 def test_panel_changes(spark):
     schema = "area_id long, date string, cases_new long, incidence_14 long"
     old = spark.createDataFrame([(1, "a", 5, None), (1, "b", 5, 7), (1, "c", 5, None), (2, "a", 1, 1)], schema)
