@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from areaflow.functions import week_ending
 from areaflow.plans import inputs, mobility
+from areaflow.session import materialize
 
 FORECAST_FEATURES = ("incidence_14", "incidence_7", "incidence_14_prev_week", "exposure_14")
 
@@ -36,11 +37,13 @@ def incidence_forecast(spark: SparkSession, data_dir: str, split_date: str = "20
     """Forecast each area's 14-row incidence ``horizon`` days ahead.
 
     A Huber-loss linear model, trained on Spark over rows dated before ``split_date``,
-    predicts the change from today's incidence; rows from ``split_date`` on are scored.
+    predicts the change from today's incidence; rows from ``split_date`` on are scored.  The
+    feature rows, one per area and day, are written once: training and scoring both read them,
+    and without that each would pair all trips with the panel again.
     """
     panel = mobility.shared_panel(spark, data_dir)
     exposure = mobility.exposure_from(mobility.mobility_long_from(panel, inputs.table(spark, data_dir, "trips")))
-    rows = forecast_rows(panel, exposure, horizon).where(F.col("label").isNotNull())
+    rows = materialize(forecast_rows(panel, exposure, horizon).where(F.col("label").isNotNull()), "forecast_rows")
     rows = rows.withColumn("delta", F.col("label").cast("double") - F.col("incidence_14"))
     assembled = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features").transform(rows)
     cut = F.lit(split_date).cast("date")

@@ -95,6 +95,11 @@ def test_distinct_origins_within_five_percent(spark, sf):
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_forecast_pairs_trips_once(spark, sf):
+    files = learning.incidence_forecast(spark, sf).inputFiles()
+    assert files and not [f for f in files if "trips.parquet" in f]
+
+
 def test_forecast_beats_persistence(spark, sf):
     rows = learning.incidence_forecast(spark, sf).toPandas()
     from areaflow.plans import inputs
