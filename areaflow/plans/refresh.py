@@ -67,8 +67,9 @@ def refresh_outputs(spark: SparkSession, data_dir: str, root: str | None = None,
 
     trips = inputs.table(spark, data_dir, "trips")
     panel = step("area_panel", lambda: inputs.panel(spark, data_dir))
-    step("mobility", lambda: mobility.mobility_long_from(panel, trips))
+    pairs = step("mobility", lambda: mobility.mobility_long_from(panel, trips))
     step("localities", lambda: locality.locality_table(spark, data_dir))
-    mobility.log_coverage(mobility.coverage_from(mobility.matrix_keys(panel, trips), materialize=True), log)
+    # The written table holds every matrix row, so the trips aren't paired again to find them.
+    mobility.log_coverage(mobility.coverage_from(pairs, materialize=True), log)
     rows = [Row(output=name, rows=int(counts[name])) for name, _ in OUTPUTS]
     return spark.createDataFrame(rows, RESULT_SCHEMA)

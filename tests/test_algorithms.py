@@ -175,6 +175,15 @@ def test_refresh_restart_publishes_whole_tables(spark, sf, tmp_path):
         assert read_latest(spark, root, name).count() == clean[name]
 
 
+def test_refresh_coverage_reads_the_written_mobility_table(spark, sf, tmp_path, monkeypatch):
+    read, listed, coverage = [], [], mobility.coverage_from
+    monkeypatch.setattr(mobility, "coverage_from", lambda rows, **options: read.extend(rows.inputFiles()) or coverage(rows, **options))
+    monkeypatch.setattr(mobility, "log_coverage", lambda report, log: listed.extend(report.collect()))
+    refresh.refresh_outputs(spark, sf, root=str(tmp_path / "published"))
+    assert read and all("/published/mobility/" in file for file in read)
+    assert sorted(listed) == sorted(mobility.coverage_report(spark, sf, log=False).collect())
+
+
 def test_refresh_names_every_missing_input(spark, tmp_path):
     spark.createDataFrame([(1, "a", 1, "r")], "area_id long, area_name string, region_id int, region_name string") \
         .write.parquet(str(tmp_path / "areas.parquet"))
