@@ -2,8 +2,8 @@
 
 Every table is published atomically (see :mod:`areaflow.sources.publish`).  A run carries
 a run id recorded with each commit; starting the refresh again with the same run id skips
-the tables that run already committed and redoes the rest, so a stop at any point
-neither loses nor doubles rows.
+the tables that run already committed, commits one that it had written whole and redoes the
+rest, so a stop at any point neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from areaflow.plans import inputs, locality, mobility
-from areaflow.sources.publish import commits, new_version, publish, read_version
+from areaflow.sources.publish import commit_written, commits, new_version, publish, read_version
 from areaflow.sources.tables import missing_tables
 
 LOG = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def refresh_outputs(spark: SparkSession, data_dir: str, root: str | None = None,
     counts = {}
 
     def step(name: str, build) -> DataFrame:
-        if _committed(spark, root, name, run_id) is None:
+        if _committed(spark, root, name, run_id) is None and commit_written(spark, root, name, note, hook) is None:
             publish(build(), root, name, note=note, hook=hook)
         done = _committed(spark, root, name, run_id)
         counts[name] = done["rows"]

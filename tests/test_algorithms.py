@@ -175,6 +175,22 @@ def test_refresh_restart_publishes_whole_tables(spark, sf, tmp_path):
         assert read_latest(spark, root, name).count() == clean[name]
 
 
+def test_restarted_refresh_commits_what_was_written(spark, sf, tmp_path):
+    root, run_id, steps = str(tmp_path / "published"), new_version(), []
+
+    def stop(step):
+        if step == "mobility:commit":
+            raise RuntimeError(step)
+
+    with pytest.raises(RuntimeError, match="mobility:commit"):
+        refresh.refresh_outputs(spark, sf, root=root, run_id=run_id, hook=stop)
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, root, "mobility")
+    again = {r["output"]: r["rows"] for r in refresh.refresh_outputs(spark, sf, root=root, run_id=run_id, hook=steps.append).collect()}
+    assert steps == ["mobility:commit", "localities:write", "localities:commit"]
+    assert read_latest(spark, root, "mobility").count() == again["mobility"] > 0
+
+
 def test_refresh_coverage_reads_the_written_mobility_table(spark, sf, tmp_path, monkeypatch):
     read, listed, coverage = [], [], mobility.coverage_from
     monkeypatch.setattr(mobility, "coverage_from", lambda rows, **options: read.extend(rows.inputFiles()) or coverage(rows, **options))
