@@ -8,16 +8,17 @@ Two texts are linked when their sets of 5-word shingles have a Jaccard similarit
    keeps the parity of each bit's count.  The bits in which two bitmaps differ count the samples that are not shared,
    most precisely where texts are most alike (Mitzenmacher, Pagh and Pham, 2014).
 2. Documents with equal sets collapse to the smallest id, so thousands of copies cost one.
-3. Texts that share a band key are compared by sketch inside Spark tasks.  Pairs already known
-   to be connected are skipped, so a large group yields about one link for each member instead
-   of all pairs.
-4. Each remaining pair is confirmed on the full sets, and links become groups.  Where a pair
-   fails that the sketches were sure of, pairs may have been skipped because of it, so the texts
-   around it are compared again without it.
+3. Texts that share a band key are compared by sketch inside Spark tasks.  Texts that are like
+   no other there drop out.
+4. The full sets of the others meet in tasks too, where each pair that the sketches leave open is
+   decided.  Pairs already connected are skipped, so a large group yields about one link for
+   each member instead of all pairs.  Links become groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,9 @@ SIMILARITY = 75       # percent of the union that two sets must share
 BANDS, ROWS = 24, 3   # a pair at the threshold shares no band in (1 - 0.75**3)**24 = 0.0002% of cases
 SAMPLE = 1024         # shingles that a sample has at most; smaller sets are sampled whole
 BITS = 1024           # bits of a sketch
-ABOVE = 0.04, 0.09    # sketches of whole sets, and of samples, are sure of a pair so far above the threshold; the few that fail are made good
-BELOW = 0.06, 0.11    # they reject a pair so far below it: five standard errors
+BELOW = 0.06, 0.11    # sketches of whole sets, and of samples, reject a pair so far below the threshold: five standard errors
 BLOCK = 2048          # a band key with more texts is compared in blocks of this many
+HELD = 1 << 20        # shingles of a bucket that are held at once; more are compared in blocks as well
 
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, level int, own int, next int, sketch binary"
 
@@ -79,105 +80,94 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(sketch, SIGNATURES)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b, sure) that connect all texts whose sketches are, or may be, alike enough.
+def in_buckets(rows: DataFrame, key: str, weight, limit: int) -> DataFrame:
+    """``rows`` with a ``bucket``, so that any two rows of a ``key`` meet in one; lone rows are left out.
 
-    ``texts`` has unique ``doc_id``; its column ``apart`` lists texts that a row is known not to
-    be alike with.  Every pair that shares a band key is considered.  A pair
-    clearly above the threshold is left out only when other such pairs already connect it; an
-    uncertain pair is left out only when its texts are connected, or where an earlier band has
-    it as well.
+    A key whose rows weigh more than ``limit`` in sum is cut into blocks.  Each has a bucket, with
+    ``side`` 0, and shares one with each other block, where their rows have sides -1 and 1.
     """
-    keys = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    members = (
-        keys.join(shared, "key")
-        .select("doc_id", "band", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select("doc_id", "band", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
-        .join(texts.select("doc_id", "n_shingles", "bands", "level", "own", "next", "sketch", "apart"), "doc_id")
-    )
-
-    def compare(batches):
-        held = []
-        for batch in batches:
-            held.append(batch)
-            buckets = batch.column("bucket").to_numpy()
-            if len(buckets) == 0 or sum(b.num_rows for b in held) < 20_000:
-                continue
+    totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_members"), F.sum(weight).alias("_weight")).where("_members > 1")
+    blocks = F.ceil(F.col("_weight") / limit).cast("int")
+    own = F.pmod(F.xxhash64("doc_id", key), blocks).cast("int")
+    dealt = rows.join(totals.drop("_members"), key).withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return dealt.withColumn("bucket", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))).withColumn(
+        "side", F.signum(F.col("_other") - F.col("_own")).cast("int")).drop("_weight", "_own", "_other")
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch], size: int = 16 << 20) -> Iterator[pa.Table]:
+    """Tables of about ``size`` bytes or more that cut no bucket; the batches are sorted by bucket."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes < size:
+            continue
+        last = batch.column("bucket")[-1].as_py()
+        if held[0].column("bucket")[0].as_py() != last:
             table = pa.Table.from_batches(held)
-            last = int(np.searchsorted(table.column("bucket").to_numpy(), buckets[-1]))
-            if last:
-                yield linked(table.slice(0, last))
-                held = table.slice(last).to_batches()
-        if held:
-            yield linked(pa.Table.from_batches(held))
-
-    def linked(table):
-        """Links among the rows of a table sorted by bucket."""
-        ids, bucket = table.column("doc_id").to_numpy(), table.column("bucket").to_numpy()
-        size, level = table.column("n_shingles").to_numpy(), table.column("level").to_numpy()
-        band, bands = table.column("band").to_numpy(), table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
-        sampled = np.stack([table.column("own").to_numpy(), table.column("next").to_numpy()], 1)
-        bitmaps = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), 2, BITS // 64)
-        after = np.searchsorted(bucket, bucket, side="right") - np.arange(len(ids)) - 1  # partners that follow in the bucket
-        known, label = np.unique(ids, return_inverse=True)
-        apart = table.column("apart").combine_chunks()
-        strangers = np.repeat(ids, np.diff(apart.offsets.to_numpy())), apart.flatten().to_numpy()
-        failed = set(zip(*(side.tolist() for side in strangers)))
-        out, unsure = [], []
-
-        def join(left, right):
-            """Merge labels along links; returns the links that connected something."""
-            new = []
-            for i, j in zip(left.tolist(), right.tolist()):
-                a, b = group[i], group[j]
-                if a != b:
-                    group[group == max(a, b)] = min(a, b)
-                    new.append((i, j))
-            return new
-
-        group = np.arange(len(known))
-        bounds = np.concatenate([[0], np.cumsum(after)])
-        row = 0
-        while row < len(ids):
-            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + 200_000, side="right")) - 1)
-            left = np.repeat(np.arange(row, end), after[row:end])
-            right = left + 1 + np.arange(len(left)) - np.repeat(bounds[row:end] - bounds[row], after[row:end])
-            row = end
-            open_ = group[label[left]] != group[label[right]]
-            left, right = left[open_], right[open_]
-            small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-            fits = (100 * small >= SIMILARITY * large) & (np.abs(level[left] - level[right]) < 2)
-            left, right = left[fits], right[fits]
-            if failed:
-                tried = np.array([pair in failed for pair in zip(ids[left].tolist(), ids[right].tolist())], bool)
-                left, right = left[~tried], right[~tried]
-            if len(left) == 0:
-                continue
-            common = np.maximum(level[left], level[right])
-            x, y = (left, common - level[left]), (right, common - level[right])
-            share = similarity(bitmaps[x], bitmaps[y], sampled[x] + sampled[y])
-            off, sampling = share - SIMILARITY / 100, (common > 0).astype(int)
-            sure = off >= np.take(ABOVE, sampling)
-            maybe = ~sure & (off > -np.take(BELOW, sampling))
-            for i, j in join(label[left[sure]], label[right[sure]]):
-                out.append((known[i], known[j]))
-            left, right = left[maybe], right[maybe]
-            earliest = (bands[left] == bands[right]).argmax(axis=1) == band[left]
-            left, right = left[earliest], right[earliest]
-            if len(left):
-                unsure.append(np.unique(np.stack([label[left], label[right]], 1), axis=0))
-        pairs, n_sure = np.array(out, np.int64).reshape(-1, 2), len(out)
-        if unsure:
-            rest = np.unique(np.concatenate(unsure), axis=0)
-            pairs = np.concatenate([pairs, known[rest[group[rest[:, 0]] != group[rest[:, 1]]]]])
-        pairs.sort(axis=1)
-        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.arange(len(pairs)) < n_sure)], names=["a", "b", "sure"])
-
-    found = members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long, sure boolean")
-    return found.groupBy("a", "b").agg(F.max("sure").alias("sure"))
+            cut = int(np.searchsorted(table.column("bucket").to_numpy(), last))
+            yield table.slice(0, cut)
+            held = table.slice(cut).to_batches()
+            held_bytes = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def possible_pairs(table: pa.Table, wanted: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows (left, right) that share a bucket and whose sketches may be alike enough, in parts.
+
+    Two texts meet in the first band that they share only.  ``wanted`` says of each part which
+    pairs still matter.
+    """
+    bucket, band, side = (table.column(c).to_numpy() for c in ("bucket", "band", "side"))
+    rows = len(bucket)
+    size, level = table.column("n_shingles").to_numpy(), table.column("level").to_numpy()
+    bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(rows, BANDS)
+    sampled = np.stack([table.column("own").to_numpy(), table.column("next").to_numpy()], 1)
+    bitmaps = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(rows, 2, BITS // 64)
+    after = np.searchsorted(bucket, bucket, side="right") - np.arange(rows) - 1  # partners that follow in the bucket
+    bounds = np.concatenate([[0], np.cumsum(after)])
+    row = 0
+    while row < rows:
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + 100_000, side="right")) - 1)
+        left = np.repeat(np.arange(row, end), after[row:end])
+        right = left + 1 + np.arange(len(left)) - np.repeat(bounds[row:end] - bounds[row], after[row:end])
+        row = end
+        apart = (side[left] == 0) | (side[left] != side[right])
+        left, right = left[apart], right[apart]
+        small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
+        fits = (100 * small >= SIMILARITY * large) & (np.abs(level[left] - level[right]) < 2) & wanted(left, right)
+        left, right = left[fits], right[fits]
+        common = np.maximum(level[left], level[right])
+        x, y = (left, common - level[left]), (right, common - level[right])
+        share = similarity(bitmaps[x], bitmaps[y], sampled[x] + sampled[y])
+        near = share - SIMILARITY / 100 > -np.take(BELOW, (common > 0).astype(int))
+        left, right = left[near], right[near]
+        first = (bands[left] == bands[right]).argmax(axis=1) == band[left]
+        if first.any():
+            yield left[first], right[first]
+
+
+def candidates(texts: DataFrame) -> DataFrame:
+    """The texts of each bucket that may be alike enough with another text there, by their sketches.
+
+    ``texts`` has unique ``doc_id``.  Every pair that shares a band key is considered.  One row
+    for each text and bucket comes out, however many partners the text has.
+    """
+    keys = in_buckets(texts.select("doc_id", F.posexplode("bands").alias("band", "key")), "key", F.lit(1), BLOCK)
+    members = keys.select("doc_id", "band", "bucket", "side").join(
+        texts.select("doc_id", "n_shingles", "bands", "level", "own", "next", "sketch"), "doc_id")
+
+    def keep(batches):
+        for table in whole_buckets(batches):
+            found = np.zeros(table.num_rows, bool)
+            for left, right in possible_pairs(table, lambda left, right: ~(found[left] & found[right])):
+                found[left] = found[right] = True
+            yield from table.filter(pa.array(found)).to_batches()
+
+    return members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(keep, members.schema)
 
 
 def similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -206,40 +196,45 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         sets, "doc_id long, set_a long, shingles array<long>")
 
 
-def confirmed(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are alike enough."""
-    linked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    ends = texts.select("doc_id", "set_a").join(linked, "doc_id", "left_semi")
-    full = materialize(
-        shingle_sets(docs.join(ends, "doc_id", "left_semi")).join(ends, ["doc_id", "set_a"], "left_semi").dropDuplicates(["doc_id"]),
-        "shingle_sets")
-    both = (
-        pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"),
-                (F.size("of_a") + F.size("of_b")).alias("sizes"))
-    )
-    return both.where(100 * F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select("a", "b")
-
-
-def all_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Confirmed pairs (a, b) that connect all texts alike enough, over as many rounds as it takes."""
-    open_ = texts.withColumn("apart", F.array().cast("array<bigint>"))
-    links, failed = None, None
-    while True:
-        pairs = materialize(candidate_pairs(open_), "candidate_pairs")
-        new = materialize(confirmed(docs, texts, pairs.select("a", "b")), "links")
-        links = new if links is None else links.unionByName(new)
-        wrong = materialize(pairs.where("sure").join(new, ["a", "b"], "left_anti").select("a", "b"), "failed_pairs")
-        if wrong.isEmpty():
-            return links.distinct()
-        failed = wrong if failed is None else failed.unionByName(wrong)
-        # Pairs were skipped only among texts that this round's pairs connect with a failed one.
-        around = connected_components(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), pairs, "doc_id", "a", "b")
-        touched = around.join(wrong.select(F.col("a").alias("doc_id")), "doc_id", "left_semi").select("component").distinct()
-        strangers = failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("apart"))
-        open_ = texts.join(around.join(touched, "component", "left_semi"), "doc_id", "left_semi").join(strangers, "doc_id", "left").withColumn(
-            "apart", F.coalesce("apart", F.array().cast("array<bigint>")))
+def links(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all ``texts`` alike enough, each compared on its full shingle sets.
+
+    The sets of a bucket's candidates meet in one task.  A pair whose texts are connected there
+    already is left out, so a bucket yields fewer links than it has texts.
+    """
+    near = materialize(candidates(texts), "candidates")
+    ends = texts.select("doc_id", "set_a").join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    full = shingle_sets(docs.join(ends, "doc_id", "left_semi")).join(ends, ["doc_id", "set_a"], "left_semi").dropDuplicates(["doc_id"])
+    dealt = in_buckets(near.drop("side").withColumnRenamed("bucket", "near"), "near", F.col("n_shingles"), HELD).drop("near")
+    members = dealt.join(materialize(full.select("doc_id", "shingles"), "shingle_sets"), "doc_id")
+
+    def compare(batches):
+        for table in whole_buckets(batches):
+            ids, size = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
+            known, label = np.unique(ids, return_inverse=True)
+            sets = table.column("shingles").combine_chunks()
+            names, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+            ends = np.concatenate([[0], np.cumsum(size)])
+            group, has, out = np.arange(len(known)), np.zeros(len(names), bool), []
+            for left, right in possible_pairs(table, lambda left, right: group[label[left]] != group[label[right]]):
+                for one, start, end in zip(*np.unique(left, return_index=True), [*np.flatnonzero(np.diff(left)) + 1, len(left)]):
+                    others = right[start:end]
+                    others = others[group[label[others]] != group[label[one]]]
+                    if len(others) == 0:
+                        continue
+                    own = codes[ends[one]:ends[one + 1]]
+                    has[own] = True
+                    common = np.array([np.count_nonzero(has[codes[ends[k]:ends[k + 1]]]) for k in others])
+                    has[own] = False
+                    for other in others[100 * common >= SIMILARITY * (size[one] + size[others] - common)]:
+                        a, b = group[label[one]], group[label[other]]
+                        if a != b:
+                            group[group == max(a, b)] = min(a, b)
+                            out.append(sorted((ids[one], ids[other])))
+            pairs = np.array(out, np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    return members.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -257,8 +252,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Written, so that Spark can split the join below where thousands of copies share a name.
     first = materialize(chosen.where("n_shingles > 0").groupBy(*names).agg(F.min("doc_id").alias("first")), "distinct_sets")
     texts = marked.join(first.withColumnRenamed("first", "doc_id"), ["doc_id", *names], "left_semi").dropDuplicates(["doc_id"])
-    links = all_links(known, texts)
-    groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("first")), links, "first", "a", "b")
+    linked = materialize(links(known, texts), "links")
+    groups = connected_components(linked.select(F.explode(F.array("a", "b")).alias("first")), linked, "first", "a", "b")
     copies = chosen.join(first, names, "left").select("doc_id", F.coalesce("first", "doc_id").alias("first"))
     placed = copies.join(groups, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
     found = marked.join(placed, "doc_id").select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -52,3 +52,22 @@ def test_groups_near_the_threshold(spark, monkeypatch, bias):
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     wanted = groups(texts)
     assert found == wanted and 100 < len(set(wanted.values())) < len(texts) - 100
+
+
+def test_links_of_a_large_group_near_the_threshold(spark):
+    """They grow with the group's texts, not with its pairs, most of which sketches can't decide."""
+    texts = variants(3, 1, 400, 120)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    marked = near_duplicates.signatures(docs)
+    assert near_duplicates.links(docs, marked).count() < 10 * len(texts)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == groups(texts)
+
+
+def test_groups_of_a_key_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    monkeypatch.setattr(near_duplicates, "HELD", 700)
+    texts = variants(4, 6, 30, 120)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == groups(texts)
