@@ -114,26 +114,27 @@ def spread_projection(spark: SparkSession, data_dir: str, transmission: float =
 
 
 def best_lags(max_lag: int, min_days: int):
-    """The lag search run inside tasks on many pairs of areas at once; ships to the workers by value."""
+    """The lag search run inside tasks on some hundred pairs of areas at once; ships to the workers by value."""
 
     def search(batches):
         import numpy as np
-        import pandas as pd
+        import pyarrow as pa
 
         def curves(days, values, first, size):
             """One row for each pair: its values by day, and where there are any."""
-            out, row = np.zeros((len(days), size)), np.repeat(np.arange(len(days)), [len(d) for d in days])
-            known, at = np.zeros((len(days), size), bool), np.concatenate(list(days)) - first
-            out[row, at], known[row, at] = np.concatenate(list(values)), True
+            out, row = np.zeros((len(days), size)), np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
+            known, at = np.zeros((len(days), size), bool), days.flatten().to_numpy() - first
+            out[row, at], known[row, at] = values.flatten().to_numpy(), True
             return out, known
 
         for whole in batches:
-            for start in range(0, len(whole), 2_000):
-                part = whole.iloc[start:start + 2_000]
-                ends = [(min(d), max(d)) for side in (part.o_days, part.d_days) for d in side]
-                first, size = min(e[0] for e in ends), max(e[1] for e in ends) - min(e[0] for e in ends) + 1
-                (origin, o_known), (destination, d_known) = curves(part.o_days, part.o_values, first, size), curves(part.d_days, part.d_values, first, size)
-                found, days = np.full((max_lag + 1, len(part)), np.nan), np.zeros((max_lag + 1, len(part)), int)
+            for start in range(0, whole.num_rows, 250):
+                part = whole.slice(start, 250)
+                o_days, o_values, d_days, d_values = (part.column(c) for c in ("o_days", "o_values", "d_days", "d_values"))
+                every = np.concatenate([o_days.flatten().to_numpy(), d_days.flatten().to_numpy()])
+                first, size = every.min(), int(every.max() - every.min()) + 1
+                (origin, o_known), (destination, d_known) = curves(o_days, o_values, first, size), curves(d_days, d_values, first, size)
+                found, days = np.full((max_lag + 1, part.num_rows), np.nan), np.zeros((max_lag + 1, part.num_rows), int)
                 for lag in range(min(max_lag + 1, size)):
                     both = o_known[:, :size - lag] & d_known[:, lag:]
                     n = both.sum(axis=1)
@@ -146,8 +147,10 @@ def best_lags(max_lag: int, min_days: int):
                 some = ~np.isnan(found).all(axis=0)
                 best = np.nanmax(np.where(some, found, 0.0), axis=0)
                 lag = (found >= best - 1e-9).argmax(axis=0)
-                out = part[["origin_id", "destination_id", "flux"]].assign(lag_days=lag, correlation=best, days=days[lag, np.arange(len(part))])
-                yield out[some]
+                yield pa.record_batch(
+                    [*(part.column(c) for c in ("origin_id", "destination_id", "flux")), pa.array(lag.astype(np.int32)), pa.array(best),
+                     pa.array(days[lag, np.arange(part.num_rows)])],
+                    names=["origin_id", "destination_id", "flux", "lag_days", "correlation", "days"]).filter(pa.array(some))
 
     return search
 
@@ -164,8 +167,8 @@ def epidemic_lead_lag(spark: SparkSession, data_dir: str, max_lag: int = 28, min
     pairs = positive_flows(inputs.table(spark, data_dir, "trips"))
     for side, letter in (("origin_id", "o"), ("destination_id", "d")):
         pairs = pairs.join(curves.select(F.col("area_id").alias(side), F.col("days").alias(f"{letter}_days"), F.col("values").alias(f"{letter}_values")), side)
-    return pairs.mapInPandas(best_lags(max_lag, min_days),
-                             "origin_id long, destination_id long, flux double, lag_days int, correlation double, days long")
+    return pairs.mapInArrow(best_lags(max_lag, min_days),
+                            "origin_id long, destination_id long, flux double, lag_days int, correlation double, days long")
 
 
 def infected_travellers(trips: DataFrame, panel: DataFrame) -> DataFrame:

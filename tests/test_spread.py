@@ -3,9 +3,11 @@
 import datetime
 import json
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from areaflow.plans import inputs, locality, maps, spread
@@ -190,3 +192,22 @@ def test_closure_plan_is_greedy(spark, sf, panel, trips):
         assert math.isclose(r.stopped, sums[r.area_id], rel_tol=1e-9) and math.isclose(r.stopped_share, stopped / total, rel_tol=1e-9)
         left = [row for row in left if r.area_id not in row[:2]]
     assert len(rows) == 6 or not left
+
+
+def test_lag_search_memory_is_that_of_some_hundred_pairs():
+    def peak(pairs, days=120):
+        offsets = pa.array(np.arange(pairs + 1, dtype=np.int32) * days)
+        dates = pa.ListArray.from_arrays(offsets, pa.array(np.tile(np.arange(days, dtype=np.int32), pairs)))
+        values = pa.ListArray.from_arrays(offsets, pa.array(np.random.default_rng(1).random(pairs * days)))
+        ids, flux = pa.array(np.arange(pairs)), pa.array(np.ones(pairs))
+        batch = pa.record_batch([ids, ids, flux, dates, values, dates, values],
+                                names=["origin_id", "destination_id", "flux", "o_days", "o_values", "d_days", "d_values"])
+        tracemalloc.start()
+        rows = sum(found.num_rows for found in spread.best_lags(28, 60)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == pairs
+        return most
+
+    peak(10)  # imports count once
+    assert peak(2_000) < 1.5 * peak(500)
