@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from areaflow.operators import flows
 from areaflow.plans import analytics, area, locality, mobility, quality
 from areaflow.schemas import TABLES
 from tests.conftest import data_root
@@ -59,3 +60,16 @@ def test_only_equal_trips_count_as_repeated(spark):
     mobility.reject_repeated_trips(spark.createDataFrame(trips, TABLES["trips"]))
     with pytest.raises(Exception, match="more than once"):
         mobility.reject_repeated_trips(spark.createDataFrame([*trips, trips[0]], TABLES["trips"]))
+
+
+def test_full_matrix_shuffles_narrow_rows_only(spark):
+    columns = "date date, area_id long, area_name string, region_id int, region_name string, cases_new long, cases_acc long, cases_growth_pct double, " \
+              "incidence_14 long, incidence_7 long, flux_intra double, origin_name string, flux double, origin_incidence_14 long, origin_incidence_7 long"
+    day, fixed = dt.date(2020, 3, 1), (1, "r", 5, 5, None, 7, 6, 9.0)
+    rows = [(day, 2, "Bera", *fixed, "Alba", None, 3, None), (day, 2, "Bera", *fixed, "Coro", 4.0, 8, 1), (day, 1, "Alba", *fixed, "Coro", 2.0, 8, 1)]
+    wide = flows.pivot_all_origins(spark.createDataFrame(rows, columns), ["Alba", "Coro", *map(str, range(20))])
+    assert [tuple(r)[2:17] for r in wide.collect()] == [("Alba", *fixed, None, None, None, 2.0, 8, 1), ("Bera", *fixed, None, 3, None, 4.0, 8, 1)]
+    moved = re.findall(r"\) Exchange\s+Input \[(\d+)\]", plan_of(wide))
+    assert moved and max(map(int, moved)) < 20
+    with pytest.raises(Exception, match="more than once"):
+        flows.pivot_all_origins(spark.createDataFrame([*rows, rows[0]], columns), ["Alba", "Coro"]).collect()
