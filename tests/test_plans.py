@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from areaflow.operators import flows
+from areaflow.operators import flows, graph
 from areaflow.plans import analytics, area, locality, mobility, quality
 from areaflow.schemas import TABLES
 from tests.conftest import data_root
@@ -73,3 +73,9 @@ def test_full_matrix_shuffles_narrow_rows_only(spark):
     assert moved and max(map(int, moved)) < 20
     with pytest.raises(Exception, match="more than once"):
         flows.pivot_all_origins(spark.createDataFrame([*rows, rows[0]], columns), ["Alba", "Coro"]).collect()
+
+
+def test_communities_broadcast_no_nodes(spark):
+    links = spark.createDataFrame([(1, 2, 3.0), (2, 1, 3.0)], "node long, other long, weight double")
+    members = spark.createDataFrame([(1, 1, 3.0), (2, 2, 3.0)], "node long, community long, strength double")
+    assert "Broadcast" not in plan_of(graph._offers(links, members, 6.0))
