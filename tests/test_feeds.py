@@ -76,9 +76,13 @@ def test_geojson_features_keep_geometry_text(spark, tmp_path):
     assert rows["01002"]["geometry"] is None
 
 
-def test_refresh_from_text_writes_labelled_tables(spark, tmp_path):
+def test_refresh_from_text_writes_labelled_tables(spark, tmp_path, monkeypatch, caplog):
+    from areaflow.plans import mobility
     from areaflow.plans.textfeeds import LOCALITY_LABELS, PANEL_LABELS, refresh_from_text
 
+    monkeypatch.setattr(mobility, "matrix_keys", None)  # coverage is counted in the written table, without pairing trips again
+    caplog.set_level("INFO", logger=mobility.__name__)
+
     # A two-area world with made-up names and counts.
     cases = "province iso,date,a,b,c,d,e,f\n" + "".join(
         f"{code},2020-03-{d:02d},1,{d},0,,0,0\n" for code in ("NA", "NB") for d in range(1, 9))
@@ -97,6 +101,7 @@ def test_refresh_from_text_writes_labelled_tables(spark, tmp_path):
     }
     counts = {r["output"]: r["rows"] for r in refresh_from_text(spark, paths, str(tmp_path / "out")).collect()}
     assert counts == {"area_panel": 16, "mobility": 8, "localities": 2}
+    assert [m for m in caplog.messages if m.startswith("Alba")] == ["Alba: 8 "]
     panel = spark.read.option("header", "true").csv(str(tmp_path / "out" / "area_panel"))
     assert panel.columns == list(PANEL_LABELS.values())
     locs = spark.read.option("header", "true").csv(str(tmp_path / "out" / "localities"))
